@@ -47,14 +47,14 @@ def trip_daily_totals(trips: DataFrame, time_column: str = "tpep_pickup_datetime
     )
 
 
-def _label_counters(label: Column) -> list[Column]:
+def label_counters(label: Column) -> list[Column]:
     """One conditional count per possible delay label, plus one for NULL."""
     counters = [F.count_if(label == F.lit(name)).alias(f"n{i}") for i, name in enumerate(DELAY_LABELS)]
     counters.append(F.count_if(label.isNull()).alias(f"n{len(DELAY_LABELS)}"))
     return counters
 
 
-def _unfold_label_counters(df: DataFrame, keys: list[str]) -> DataFrame:
+def unfold_label_counters(df: DataFrame, keys: list[str]) -> DataFrame:
     """Turn the per-label counters into one row per (keys, delay_type) with
     a non-zero count."""
     names = list(DELAY_LABELS) + [None]
@@ -76,15 +76,15 @@ def delay_type_counts(flights: DataFrame) -> DataFrame:
     The label domain is closed (four causes, the fallback, NULL), so the
     count is a single global aggregate of six conditional counters - no
     shuffle of rows at all - unfolded into one row per label present."""
-    counted = flights.agg(*_label_counters(delay_type_column()))
-    return _unfold_label_counters(counted, [])
+    counted = flights.agg(*label_counters(delay_type_column()))
+    return unfold_label_counters(counted, [])
 
 
 def delay_type_by_keys(flights: DataFrame, keys: list[str]) -> DataFrame:
     """Rows per (keys..., delay_type): one shuffle on the keys, with the six
     label counters pre-aggregated map-side."""
-    counted = flights.groupBy(*keys).agg(*_label_counters(delay_type_column()))
-    return _unfold_label_counters(counted, keys)
+    counted = flights.groupBy(*keys).agg(*label_counters(delay_type_column()))
+    return unfold_label_counters(counted, keys)
 
 
 def delay_type_by_carrier_month(flights: DataFrame) -> DataFrame:
@@ -96,10 +96,10 @@ def delay_type_by_origin(flights: DataFrame) -> DataFrame:
 
     The origin total is the sum of that origin's counters, computed in the
     same grouped row, so the share needs no second shuffle or window."""
-    counted = flights.groupBy("Origin").agg(*_label_counters(delay_type_column()))
+    counted = flights.groupBy("Origin").agg(*label_counters(delay_type_column()))
     total = sum((F.col(f"n{i}") for i in range(len(DELAY_LABELS) + 1)), F.lit(0))
     counted = counted.withColumn("origin_rows", total)
-    unfolded = _unfold_label_counters(counted, ["Origin", "origin_rows"])
+    unfolded = unfold_label_counters(counted, ["Origin", "origin_rows"])
     return unfolded.select(
         "Origin",
         "delay_type",
