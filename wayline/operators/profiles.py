@@ -76,17 +76,28 @@ def column_null_profile(df: DataFrame, columns: list[str], marker: str | None =
     return _unfold(one, entries)
 
 
+def column_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fold the columns into rows of (column_name, value as text), plus one
+    NULL-valued row per column so every column appears even on empty input.
+    Integer text identifies the integer, so distinct counts are unchanged."""
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    )
+    folded = df.select(F.inline(pairs))
+    spark = df.sparkSession
+    every_column = spark.createDataFrame([(c, None) for c in columns], "column_name string, value string")
+    return folded.unionByName(every_column)
+
+
 def column_distinct_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: exact number of distinct non-NULL values.
 
-    Spark plans the many distinct counts as one scan that de-duplicates each
-    (column, value) pair map-side before a single shuffle."""
-    one = df.agg(*[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(columns)])
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_count"))
-        for i, c in enumerate(columns)
-    ]
-    return _unfold(one, entries)
+    The columns are folded into (column_name, value) pairs; Spark
+    de-duplicates the pairs map-side, shuffles the survivors once and
+    counts per column - one scan for all columns, no per-column pass."""
+    return column_values(df, columns).groupBy("column_name").agg(
+        F.count_distinct("value").alias("distinct_count")
+    )
 
 
 def approx_distinct_profile(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
@@ -94,17 +105,11 @@ def approx_distinct_profile(df: DataFrame, columns: list[str], rsd: float = 0.01
 
     With ``rsd=0.01`` the standard error is 1%, so an estimate is within 5%
     of the exact count far more often than 95% of the time; small counts are
-    near exact.  Only fixed-size sketches are shuffled."""
-    one = df.agg(
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(columns)]
+    near exact.  One fixed-size sketch per column is built map-side and only
+    sketches are shuffled."""
+    return column_values(df, columns).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
     )
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("distinct_estimate")
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _unfold(one, entries)
 
 
 def approx_distinct_per_group(
