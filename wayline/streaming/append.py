@@ -42,6 +42,12 @@ def _write_load(rows: DataFrame, table: str, load_id: str) -> None:
         replace_partitions(tagged, table)
 
 
+def append_micro_batch(batch: DataFrame, table: str, checkpoint_location: str, batch_id: int) -> None:
+    """Write one micro-batch as the load ``<writer>-<batch_id>``, replacing
+    whatever an earlier attempt of the same batch wrote."""
+    _write_load(batch, table, f"{_writer_id(checkpoint_location)}-{batch_id}")
+
+
 def append_frame(df: DataFrame, table: str, checkpoint_location: str | None = None) -> StreamingQuery | None:
     """Append ``df`` to ``table``: a batch frame is written at once; a
     streaming frame (checkpoint required) starts a query whose micro-batches
@@ -56,10 +62,9 @@ def append_frame(df: DataFrame, table: str, checkpoint_location: str | None = No
         return None
     if not checkpoint_location:
         raise ValueError("a streaming append needs a checkpoint location")
-    writer = _writer_id(checkpoint_location)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_load(batch, table, f"{writer}-{batch_id}")
+        append_micro_batch(batch, table, checkpoint_location, batch_id)
 
     return (
         df.writeStream.foreachBatch(write_batch)
