@@ -10,6 +10,7 @@ from wayline.plans import trip_reference_sql as tsql
 
 CASES = [
     (trip_runs.trip_summary_job, tsql.TRIP_SUMMARY_SQL),
+    (trip_runs.trip_summary_sql, tsql.TRIP_SUMMARY_SQL),
     (trip_runs.trip_summary_reconciliation, tsql.TRIP_SUMMARY_RECONCILIATION_SQL),
     (trip_runs.trip_summary_totals_check, tsql.TRIP_SUMMARY_TOTALS_SQL),
     (trip_runs.trip_summary_test_run, tsql.TRIP_SUMMARY_TEST_RUN_SQL),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wayline.layout import TRIP_COLUMNS
 from wayline.operators import aggregates, diff, profiles
 from wayline.plans import trip_jobs
+from wayline.sources.sql_text import run_sql_over_frames
 from wayline.sources.tables import read_source_table
 from wayline.workspace import fresh_database
 
@@ -133,3 +134,10 @@ def trip_summary_refresh_dates(spark: SparkSession, folder: str) -> DataFrame:
     trip_jobs.store_trips(trips, trips_table)
     trip_jobs.trip_summary_job(trips, summary_table)
     return trip_jobs.refresh_summary_dates(_resend(spark, folder), trips_table, summary_table)
+
+
+def trip_summary_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip summary written as Spark SQL text over the trips frame;
+    Catalyst plans it exactly like the DataFrame version."""
+    trips = _trips(spark, folder).select("tpep_pickup_datetime", "pickup_zip", "trip_distance", "fare_amount")
+    return run_sql_over_frames(spark, "trip_summary", trips=trips)

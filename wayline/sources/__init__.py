@@ -6,7 +6,7 @@ from wayline.sources.flight_csv import (
     read_flight_csv,
     read_flight_csv_with_header,
 )
-from wayline.sources.sql_text import load_sql, run_sql_file
+from wayline.sources.sql_text import load_sql, run_sql_file, run_sql_over_frames
 from wayline.sources.tables import read_source_table, scan_table
 
 __all__ = [
@@ -17,5 +17,6 @@ __all__ = [
     "read_flight_csv_with_header",
     "read_source_table",
     "run_sql_file",
+    "run_sql_over_frames",
     "scan_table",
 ]

@@ -22,3 +22,11 @@ def run_sql_file(spark: SparkSession, name_or_path: str, **params) -> DataFrame:
     else:
         text = load_sql(name_or_path)
     return spark.sql(text, args=params or None)
+
+
+def run_sql_over_frames(spark: SparkSession, name: str, **frames: DataFrame) -> DataFrame:
+    """Run stored SQL text whose ``{name}`` placeholders are DataFrames.
+
+    Spark registers each frame under a private, query-scoped view name, so
+    concurrent callers never share a view."""
+    return spark.sql(load_sql(name), **frames)
