@@ -79,3 +79,13 @@ def test_upsert_keeps_rows_with_null_dates(spark):
     got = sorted((r.trip_id, r.fare_amount) for r in trip_jobs.stored_trips(spark, table).collect())
     assert got == [(1, 5.0), (2, 7.0)]
     assert list(TRIP_COLUMNS) == trip_jobs.stored_trips(spark, table).columns
+
+
+def test_date_ranges_merge_consecutive_days():
+    import datetime as dt
+
+    from wayline.functions.dates import date_ranges
+
+    d = dt.date
+    got = date_ranges([d(2024, 1, 3), d(2024, 1, 1), d(2024, 1, 2), None, d(2024, 1, 9), d(2024, 1, 2)])
+    assert got == [(d(2024, 1, 1), d(2024, 1, 4)), (d(2024, 1, 9), d(2024, 1, 10))]

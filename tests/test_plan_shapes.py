@@ -58,3 +58,8 @@ def test_label_counts_shuffle_no_rows(spark, small_dir):
 def test_origin_shares_use_one_shuffle(spark, small_dir):
     plan = formatted_plan(flight_runs.delay_type_by_origin(spark, small_dir))
     assert count_nodes(plan, "Exchange") == 1 and "Window" not in plan
+
+
+def test_resend_dates_reach_the_trips_scan(spark, small_dir):
+    plan = formatted_plan(trip_runs.trip_resend_diff(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), Or(" in plan or "GreaterThanOrEqual(tpep_pickup_datetime" in plan

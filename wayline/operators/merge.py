@@ -24,6 +24,13 @@ from wayline.operators.tables import (
 MAX_PRUNING_VALUES = 100_000
 
 
+def small_value_set(values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES) -> list | None:
+    """The distinct values of ``column`` when there are at most ``limit`` of
+    them (checked before anything is kept on the driver), else None."""
+    head = values.select(column).distinct().limit(limit + 1).collect()
+    return None if len(head) > limit else [r[0] for r in head]
+
+
 def partition_filter(
     spark: SparkSession, values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES
 ) -> tuple[Column | None, DataFrame]:

@@ -7,13 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.dates import pickup_date
+from wayline.functions.dates import on_dates, pickup_date
 from wayline.layout import TRIP_COLUMNS
 from wayline.operators.aggregates import TRIP_MEASURES, trip_summary
 from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
-from wayline.operators.merge import partition_filter, replace_whole_partitions, upsert_by_key
+from wayline.operators.merge import partition_filter, replace_whole_partitions, small_value_set, upsert_by_key
 from wayline.operators.profiles import key_grain_profile
 from wayline.operators.tables import overwrite_table, reset_table
 from wayline.sources.sql_text import run_sql_file
@@ -189,13 +189,17 @@ def refresh_summary_dates(resend: DataFrame, trips_table: str, summary_table: st
 
 def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
     """Bag diff of the stored trips of the resent dates against the
-    redelivery (diff = stored count - resent count, never 0)."""
-    spark = trips.sparkSession
+    redelivery (diff = stored count - resent count, never 0).
+
+    The resent dates are a small set (checked); they become pickup-time
+    ranges that the trips scan pushes down to Parquet.  Past the size check
+    the trips are semi-joined with the dates instead."""
     dates = resend.select(pickup_date().alias("pickup_date"))
-    predicate, distinct = partition_filter(spark, dates, "pickup_date")
-    dated = trips.select(*TRIP_COLUMNS).withColumn("pickup_date", pickup_date())
-    if predicate is not None:
-        left = dated.where(predicate)
+    values = small_value_set(dates, "pickup_date")
+    if values is not None:
+        time_type = trips.schema["tpep_pickup_datetime"].dataType.simpleString()
+        left = trips.where(on_dates("tpep_pickup_datetime", values, time_type))
     else:
-        left = dated.join(distinct, "pickup_date", "left_semi")
+        dated = trips.withColumn("pickup_date", pickup_date())
+        left = dated.join(dates.distinct(), "pickup_date", "left_semi")
     return bag_diff(left.select(*TRIP_COLUMNS), resend.select(*TRIP_COLUMNS))
