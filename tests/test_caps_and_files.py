@@ -69,3 +69,13 @@ def test_late_files(spark):
     }
     got = [tuple(r) for r in late_files(_landed(spark, files)).collect()]
     assert got == [("late.csv", landed, 1, 4, 19)]
+
+
+def test_candidate_pairs_with_different_bags_are_not_confirmed(spark):
+    from wayline.operators.files import _same_bags
+
+    t = dt.datetime(2024, 3, 1, 10, 0)
+    a, b = flight(FlightNum=1), flight(FlightNum=2)
+    flights = _landed(spark, {"f1.csv": (t, [a, a, b]), "f2.csv": (t, [a, b, b]), "f3.csv": (t, [b, a, a])})
+    pairs = spark.createDataFrame([("f2.csv", "f1.csv"), ("f3.csv", "f1.csv")], "landing_file string, original_file string")
+    assert [r.landing_file for r in _same_bags(flights, pairs, list(FLIGHT_COLUMNS)).collect()] == ["f3.csv"]

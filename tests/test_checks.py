@@ -13,7 +13,9 @@ from wayline.sources.tables import read_source_table
 
 @pytest.fixture(scope="module")
 def trips(spark, small_dir):
-    return read_source_table(spark, small_dir, "taxi_trips").select(*TRIP_COLUMNS).cache()
+    cached = read_source_table(spark, small_dir, "taxi_trips").select(*TRIP_COLUMNS).cache()
+    yield cached
+    cached.unpersist()
 
 
 def _passed(report):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wayline.functions.dates import flight_date
 from wayline.layout import FLIGHT_COLUMNS
+from wayline.operators.small_sets import small_value_set
+from wayline.workspace import work_root
 
 _LOW32 = 0xFFFFFFFF
 
@@ -55,33 +57,63 @@ def row_fingerprint_parts(columns: list[str]) -> list[Column]:
     return parts
 
 
-def replayed_files(flights: DataFrame, columns: tuple[str, ...] = FLIGHT_COLUMNS) -> DataFrame:
-    """Files whose bag of rows equals that of an earlier file, by
-    (landed_at, landing_file), with the earliest such file as original.
-
-    Each file is reduced to a row count plus a 128-bit multiset hash in one
-    grouped pass (map-side partial sums); files are then grouped by that
-    fingerprint.  Only one small row per file is ever shuffled after the
-    first aggregate, however many copies a content has."""
-    cols = list(columns)
-    parts = row_fingerprint_parts(cols)
-    per_file = flights.select(
+def file_fingerprints(flights: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per landing file: first landing time, row count and the four
+    summed hash pieces (its bag-of-rows fingerprint)."""
+    parts = row_fingerprint_parts(columns)
+    return flights.select(
         "landing_file", "landed_at", *[p.alias(f"_p{i}") for i, p in enumerate(parts)]
     ).groupBy("landing_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("rows"),
         *[F.sum(f"_p{i}").alias(f"_s{i}") for i in range(len(parts))],
     )
-    fingerprint = ["rows"] + [f"_s{i}" for i in range(len(parts))]
-    first = per_file.groupBy(*fingerprint).agg(
-        F.min(F.struct("landed_at", "landing_file")).alias("_first")
+
+
+def _same_bags(flights: DataFrame, pairs: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs (landing_file, original_file) whose bags of rows are equal.
+
+    Only the files named in ``pairs`` are read.  Each file is reduced to its
+    distinct rows with multiplicities; a pair holds when every distinct row
+    of the later file occurs equally often in the original (the row counts
+    already agree, so nothing else can be in the original)."""
+    involved = pairs.select(F.col("landing_file").alias("f")).union(pairs.select(F.col("original_file").alias("f")))
+    names = small_value_set(involved, "f")
+    if names is not None:
+        scoped = flights.where(F.col("landing_file").isin(names))
+    else:
+        scoped = flights.join(involved.distinct().withColumnRenamed("f", "landing_file"), "landing_file", "left_semi")
+    bags = scoped.groupBy("landing_file", *columns).agg(F.count(F.lit(1)).alias("n"))
+    later = bags.join(pairs.select("landing_file", "original_file"), "landing_file").alias("l")
+    original = bags.select(F.col("landing_file").alias("original_file"), *columns, F.col("n").alias("n_o")).alias("r")
+    on = [F.col("l.original_file") == F.col("r.original_file")] + [
+        F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns
+    ]
+    matched = later.join(original, on, "left").groupBy(F.col("l.landing_file").alias("landing_file")).agg(
+        F.bool_and(F.coalesce(F.col("l.n") == F.col("r.n_o"), F.lit(False))).alias("same")
     )
-    return (
+    return matched.where("same").select("landing_file")
+
+
+def replayed_files(flights: DataFrame, columns: tuple[str, ...] = FLIGHT_COLUMNS) -> DataFrame:
+    """Files whose bag of rows equals that of an earlier file, by
+    (landed_at, landing_file), with the earliest such file as original.
+
+    Each file is reduced to a row count plus a 128-bit multiset hash in one
+    grouped pass (map-side partial sums) and files are grouped by that
+    fingerprint, so only one small row per file is shuffled however many
+    copies a content has.  The candidate pairs are then confirmed exactly,
+    row by row, reading only the files involved."""
+    cols = list(columns)
+    work_root(flights.sparkSession)  # the candidate list is checkpointed there
+    per_file = file_fingerprints(flights, cols)
+    fingerprint = ["rows"] + [f"_s{i}" for i in range(4)]
+    first = per_file.groupBy(*fingerprint).agg(F.min(F.struct("landed_at", "landing_file")).alias("_first"))
+    candidates = (
         per_file.join(first, fingerprint, "inner")
         .where(F.col("landing_file") != F.col("_first.landing_file"))
-        .select(
-            "landing_file",
-            F.col("_first.landing_file").alias("original_file"),
-            "rows",
-        )
+        .select("landing_file", F.col("_first.landing_file").alias("original_file"), "rows")
+        .checkpoint()
     )
+    confirmed = _same_bags(flights, candidates, cols)
+    return candidates.join(confirmed, "landing_file", "left_semi")

@@ -13,24 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.operators.small_sets import MAX_PRUNING_VALUES, small_value_set
 from wayline.operators.tables import (
     _staging_name,
     quote_table,
     replace_partitions,
 )
 
-# Up to this many distinct partition values are collected and pushed into
-# the scan as a literal IN-list (partition pruning); beyond it, a semi-join.
-MAX_PRUNING_VALUES = 100_000
-
-
-def small_value_set(values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES) -> list | None:
-    """The distinct values of ``column`` when there are at most ``limit`` of
-    them (checked before anything is kept on the driver), else None."""
-    head = values.select(column).distinct().limit(limit + 1).collect()
-    return None if len(head) > limit else [r[0] for r in head]
-
-
 def partition_filter(
     spark: SparkSession, values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES
 ) -> tuple[Column | None, DataFrame]:
@@ -40,13 +29,12 @@ def partition_filter(
     predicate the scan uses to prune partitions; otherwise the distinct
     values are returned for a semi-join and the predicate is None."""
     distinct = values.select(column).distinct()
-    head = distinct.limit(limit + 1).collect()
-    if len(head) > limit:
+    found = small_value_set(values, column, limit)
+    if found is None:
         return None, distinct
-    literals = [r[0] for r in head if r[0] is not None]
-    has_null = any(r[0] is None for r in head)
+    literals = [v for v in found if v is not None]
     predicate = F.col(column).isin(literals) if literals else F.lit(False)
-    if has_null:
+    if len(literals) < len(found):
         predicate = predicate | F.col(column).isNull()
     return predicate, distinct
 

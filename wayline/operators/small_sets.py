@@ -1,0 +1,21 @@
+"""Small value sets that may be kept on the driver.
+
+A set is collected only after checking it is small: at most ``limit``
+distinct values are fetched, and a larger set is reported as None so the
+caller can fall back to a distributed semi-join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Up to this many distinct partition values are collected and pushed into
+# the scan as a literal IN-list (partition pruning); beyond it, a semi-join.
+MAX_PRUNING_VALUES = 100_000
+
+
+def small_value_set(values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES) -> list | None:
+    """The distinct values of ``column`` when there are at most ``limit`` of
+    them (checked before anything is kept on the driver), else None."""
+    head = values.select(column).distinct().limit(limit + 1).collect()
+    return None if len(head) > limit else [r[0] for r in head]

@@ -13,7 +13,8 @@ from wayline.operators.aggregates import TRIP_MEASURES, trip_summary
 from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
-from wayline.operators.merge import partition_filter, replace_whole_partitions, small_value_set, upsert_by_key
+from wayline.operators.merge import partition_filter, replace_whole_partitions, upsert_by_key
+from wayline.operators.small_sets import small_value_set
 from wayline.operators.profiles import key_grain_profile
 from wayline.operators.tables import overwrite_table, reset_table
 from wayline.sources.sql_text import run_sql_file
