@@ -1,6 +1,10 @@
 """Row caps.
 
-``any_rows`` keeps any n rows (Spark stops reading each partition after n).
+``any_rows`` keeps any n rows.  A ``limit`` in the middle of a plan runs
+every scan task and sends up to n rows from each to one task; for a
+bounded cap Spark's incremental ``take`` is used instead - it scans one
+partition, then a growing number, until n rows are found - and only those
+n rows form the result.
 ``smallest_rows`` keeps the n rows that sort first, which makes a cap
 repeatable.  A plain ``orderBy().limit(n)`` sends up to n rows from every
 task to one merging task; on a large table that funnel (n x tasks rows) is
@@ -24,9 +28,15 @@ _CUTOFF_MIN_RATIO = 50
 _SAMPLE_KEYS_BELOW_CUTOFF = 64
 
 
+# Caps up to this many rows are fetched incrementally with ``take``.
+TAKE_LIMIT = 100_000
+
+
 def any_rows(df: DataFrame, n: int) -> DataFrame:
     """Any ``n`` rows (all if fewer); which rows is unspecified."""
-    return df.limit(n)
+    if n > TAKE_LIMIT or df.isStreaming:
+        return df.limit(n)
+    return df.sparkSession.createDataFrame(df.take(n), df.schema)
 
 
 def _sort_columns(order_by: list[str]) -> list[Column]:
