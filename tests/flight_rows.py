@@ -6,7 +6,7 @@ import os
 
 from wayline.layout import FLIGHT_COLUMNS, FLIGHT_LAYOUT
 
-# A plausible on-time flight; tests override the fields they care about.
+# A made-up on-time flight for tests; each test overrides the fields it cares about.
 BASE_ROW = {
     "Year": 1987, "Month": 10, "DayofMonth": 14, "DayOfWeek": 3, "DepTime": "741",
     "CRSDepTime": 730, "ArrTime": "912", "CRSArrTime": 849, "UniqueCarrier": "PS",

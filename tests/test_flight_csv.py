@@ -16,6 +16,7 @@ def test_declared_schema_has_31_typed_columns():
 
 
 def test_permissive_read_of_odd_lines(spark, scratch_dir):
+    # Deliberately malformed lines, made up for this test.
     good = csv_line(flight(FlightNum=1))
     na_in_int = csv_line(flight(FlightNum=2)).replace(",730,", ",NA,", 1)
     empty_field = csv_line(flight(FlightNum=3, DepTime=None))

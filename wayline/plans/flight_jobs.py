@@ -118,8 +118,9 @@ def header_row_quarantine_load(spark: SparkSession, folder: str, table: str, qua
 
 
 def _relative_to(root_uri: str, path: F.Column) -> F.Column:
+    """``path`` below ``root_uri`` as a relative path (unchanged if outside)."""
     prefix = root_uri.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.expr(f"substring(source_file, {len(prefix) + 1})")).otherwise(path)
+    return F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path)
 
 
 def flight_load_reconciliation_by_file(spark: SparkSession, folder: str, table: str) -> DataFrame:
