@@ -3,9 +3,10 @@
 Stored trips are partitioned by pickup date, so a redelivery only rewrites
 the partitions it touches: replacing whole dates is a dynamic partition
 overwrite, and an upsert by key rewrites just the dates that hold either an
-old or a new version of a redelivered key.  The rewritten partitions are
-first written to a staging table, which cuts the lineage back to the table
-being overwritten and keeps a failed run from touching it.
+old or a new version of a redelivered key.  An upsert's rewritten
+partitions are built from the table itself, so they are first written to a
+staging table: that cuts the lineage back to the table being overwritten
+and keeps a failed run from touching it.
 """
 
 from __future__ import annotations
@@ -57,8 +58,12 @@ def _overwrite_from_stage(rows: DataFrame, table: str) -> None:
 
 def replace_whole_partitions(rows: DataFrame, table: str) -> None:
     """Replace every partition present in ``rows`` by exactly ``rows``;
-    partitions absent from ``rows`` stay untouched.  Idempotent."""
-    _overwrite_from_stage(rows, table)
+    partitions absent from ``rows`` stay untouched.  Idempotent.
+
+    ``rows`` must not read ``table`` itself (a redelivery, or rows derived
+    from another table); Spark writes the new partitions to a staging folder
+    and swaps them in only when every task has succeeded."""
+    replace_partitions(rows, table)
 
 
 def upsert_by_key(table: str, updates: DataFrame, key: str, partition_column: str) -> None:

@@ -35,8 +35,7 @@ def trip_summary_job(trips: DataFrame, table: str) -> DataFrame:
     single dates.  A rerun leaves one copy; a failed run leaves the previous
     table readable."""
     summary = trip_summary(trips)
-    # The summary is small (dates x zips); one file per date partition.
-    overwrite_table(summary.repartition("pickup_date"), table, partition_by=["pickup_date"])
+    overwrite_table(summary.hint("rebalance", "pickup_date"), table, partition_by=["pickup_date"])
     return read_summary(trips.sparkSession, table)
 
 
@@ -139,13 +138,13 @@ def daily_trip_refresh(trips: DataFrame, summary_table: str, fare_table: str) ->
 
 # --- redeliveries -----------------------------------------------------------
 
-def store_trips(trips: DataFrame, table: str, files_per_date: int = 4) -> DataFrame:
+def store_trips(trips: DataFrame, table: str) -> DataFrame:
     """Store trips partitioned by pickup date (NULL dates in their own
-    partition).  Rows are spread over ``files_per_date`` hash buckets per
-    date so a busy date is written by several tasks."""
+    partition).  The rows are rebalanced by date before the write: adaptive
+    execution splits a busy date over several tasks and merges quiet ones,
+    so files stay near the advisory size whatever the skew."""
     dated = trips.select(*TRIP_COLUMNS).withColumn("pickup_date", pickup_date())
-    spread = dated.repartition(F.col("pickup_date"), F.pmod(F.xxhash64("trip_id"), F.lit(files_per_date)))
-    overwrite_table(spread, table, partition_by=["pickup_date"])
+    overwrite_table(dated.hint("rebalance", "pickup_date"), table, partition_by=["pickup_date"])
     return stored_trips(trips.sparkSession, table)
 
 
