@@ -18,7 +18,12 @@ from wayline.operators.caps import any_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed
 from wayline.operators.tables import append_table, reset_table
 from wayline.sources.flight_csv import read_flight_csv
-from wayline.workspace import qualified_path
+from wayline.sources.flight_csv import flight_file_stream
+from wayline.streaming.sinks import drain_new_files
+from wayline.workspace import new_folder, qualified_path
+
+# Table property naming the folder that records which files a table has loaded.
+FILE_LOG_PROPERTY = "wayline.loaded_files_log"
 
 RAW_LOAD_CAP = 1_000
 
@@ -44,6 +49,30 @@ def flight_full_load_job(spark: SparkSession, folder: str, table: str) -> DataFr
     return flight_raw_load_job(spark, folder, table, cap=None)
 
 
+def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:t)", args={"t": table}).where(F.col("key") == key).collect()
+    return rows[0]["value"] if rows else None
+
+
+def flight_incremental_load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Append every file of the folder whose path the table has not loaded
+    yet; rerunning adds nothing for files already loaded.
+
+    The unit is the file path: the run is a streaming drain whose
+    checkpoint logs every consumed path, and the table records where that
+    log lives in a table property, so the next run picks it up.  A file
+    redelivered under a new name is a new file; repeated lines stay."""
+    log = _table_property(spark, table, FILE_LOG_PROPERTY) or new_folder(spark, "loaded-files")
+    drain_new_files(flight_file_stream(spark, folder), table, log)
+    spark.sql(
+        f"ALTER TABLE IDENTIFIER(:t) SET TBLPROPERTIES ('{FILE_LOG_PROPERTY}' = :log)",
+        args={"t": table, "log": log},
+    )
+    return read_flights_table(spark, table)
+
+
 def flight_table_reset(spark: SparkSession, table: str) -> None:
     """Create the table's database if missing and drop the table; safe to
     repeat.  A following load starts from an empty table."""
