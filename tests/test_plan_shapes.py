@@ -16,6 +16,7 @@ READ_ONLY_JOBS = [
     flight_runs.flight_column_distinct_profile, flight_runs.approx_flight_distinct_profile,
     flight_runs.flight_deptime_null_profile, flight_runs.flight_deptime_distinct_profile,
     flight_runs.duplicate_flight_rows, flight_runs.late_flight_files, flight_runs.replayed_flight_files,
+    flight_runs.departure_delay_quantiles_by_origin,
 ]
 
 

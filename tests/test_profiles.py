@@ -39,3 +39,23 @@ def test_approx_zips_per_date_within_five_percent(spark, odd_dir):
     approx = {r.pickup_date: r.zip_estimate for r in trip_runs.approx_trip_zips_per_date(spark, odd_dir).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[d] - n) <= 0.05 * max(n, 1) for d, n in exact.items())
+
+
+def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
+    import math
+    import random
+
+    from wayline.operators.aggregates import exact_quantiles_by_group
+
+    rng = random.Random(7)
+    rows = [("HUB", rng.randint(-20, 300)) for _ in range(6000)]  # one group holds most rows
+    rows += [(f"A{i % 7}", rng.randint(-20, 60)) for i in range(700)]
+    rows += [("A1", None), ("EMPTY", None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(8)
+    got = {r.k: (r.values, r.p50, r.p90) for r in exact_quantiles_by_group(df, ["k"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
+    expected = {}
+    for key in {k for k, v in rows if v is not None}:
+        values = sorted(v for k, v in rows if k == key and v is not None)
+        n = len(values)
+        expected[key] = (n, values[math.ceil(n * 0.5) - 1], values[math.ceil(n * 0.9) - 1])
+    assert got == expected

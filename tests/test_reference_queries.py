@@ -40,6 +40,7 @@ CASES = [
     (flight_runs.duplicate_flight_rows, fsql.DUPLICATE_FLIGHT_ROWS_SQL),
     (flight_runs.late_flight_files, fsql.LATE_FLIGHT_FILES_SQL),
     (flight_runs.replayed_flight_files, fsql.REPLAYED_FLIGHT_FILES_SQL),
+    (flight_runs.departure_delay_quantiles_by_origin, fsql.DEPARTURE_DELAY_QUANTILES_BY_ORIGIN_SQL),
 ]
 
 

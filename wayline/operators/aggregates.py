@@ -8,7 +8,7 @@ row per task, never as its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import pickup_date
@@ -106,3 +106,35 @@ def delay_type_by_origin(flights: DataFrame) -> DataFrame:
         "flights",
         (F.col("flights") / F.col("origin_rows")).alias("share"),
     )
+
+
+def exact_quantiles_by_group(
+    df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]
+) -> DataFrame:
+    """Exact nearest-rank quantiles of an integer ``value`` per group: the
+    smallest value whose cumulative count reaches ceil(q * n).  NULL values
+    are ignored; groups with no values are absent.
+
+    A percentile is not decomposable, so computing it over raw rows would
+    gather a hot group's rows in one task.  Instead the rows are reduced to
+    a histogram of (keys, value) -> count with map-side partial counts, and
+    the ranks are found by a running sum over each group's distinct values,
+    whose number is bounded by the value domain, not by the row count."""
+    histogram = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = histogram.select(
+        *keys,
+        value,
+        F.sum("_n").over(running).alias("_cum"),
+        F.sum("_n").over(group).alias("_total"),
+    )
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    return ranked.groupBy(*keys).agg(F.max("_total").alias("values"), *picks)

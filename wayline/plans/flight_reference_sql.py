@@ -115,3 +115,16 @@ ranked AS (
 )
 SELECT landing_file, original_file, rows FROM ranked WHERE landing_file <> original_file
 """
+
+DEPARTURE_DELAY_QUANTILES_BY_ORIGIN_SQL = """
+WITH d AS (SELECT Origin, TRY_CAST(DepDelay AS INTEGER) AS v FROM flight_records),
+r AS (
+  SELECT Origin, v, row_number() OVER (PARTITION BY Origin ORDER BY v) AS rk,
+         count(*) OVER (PARTITION BY Origin) AS n
+  FROM d WHERE v IS NOT NULL
+)
+SELECT Origin, CAST(max(n) AS BIGINT) AS flights,
+       min(v) FILTER (WHERE rk >= ceil(n * 0.5)) AS median_dep_delay,
+       min(v) FILTER (WHERE rk >= ceil(n * 0.9)) AS p90_dep_delay
+FROM r GROUP BY Origin
+"""

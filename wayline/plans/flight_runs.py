@@ -104,3 +104,18 @@ def late_flight_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def replayed_flight_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.replayed_files(_flights(spark, folder))
+
+
+def departure_delay_quantiles_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin airport: flights with a numeric departure delay, and the
+    exact median and 90th percentile of those delays in minutes.  ``NA``,
+    NULL and other non-numeric texts are left out."""
+    flights = _flights(spark, folder).select(
+        "Origin", F.expr("try_cast(DepDelay AS INT)").alias("dep_delay")
+    )
+    quantiles = aggregates.exact_quantiles_by_group(
+        flights, ["Origin"], "dep_delay", {"median_dep_delay": 0.5, "p90_dep_delay": 0.9}
+    )
+    return quantiles.select(
+        "Origin", F.col("values").alias("flights"), "median_dep_delay", "p90_dep_delay"
+    )
