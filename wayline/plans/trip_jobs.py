@@ -4,6 +4,8 @@ the table sinks and returns the written table read back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +52,25 @@ def capped_trips(trips: DataFrame, cap: int = FARE_CAP) -> DataFrame:
     return smallest_rows(trips.select(*TRIP_COLUMNS), cap, list(TRIP_COLUMNS))
 
 
-def fare_filter_job(trips: DataFrame, table: str, cap: int | None = FARE_CAP, bound: float = FARE_BOUND) -> DataFrame:
+def fare_filter_job(
+    trips: DataFrame,
+    table: str,
+    cap: int | None = FARE_CAP,
+    bound: float = FARE_BOUND,
+    view: str | None = None,
+) -> DataFrame:
     """Cap first, then keep cheap fares, and replace ``table``: the result is
-    the cheap trips among the capped rows.  ``cap=None`` filters all trips."""
+    the cheap trips among the capped rows.  ``cap=None`` filters all trips.
+
+    The input is exposed as a session view (``view``, or a unique name so
+    concurrent runs never share one) that is not stored; only the filtered
+    rows are."""
+    spark = trips.sparkSession
     source = capped_trips(trips, cap) if cap is not None else trips.select(*TRIP_COLUMNS)
-    overwrite_table(fare_filter(source, bound), table)
-    return trips.sparkSession.table(table).select(*TRIP_COLUMNS)
+    view = view or f"taxi_raw_{uuid.uuid4().hex[:12]}"
+    source.createOrReplaceTempView(view)
+    overwrite_table(fare_filter(spark.table(view), bound), table)
+    return spark.table(table).select(*TRIP_COLUMNS)
 
 
 def summary_counts(summary: DataFrame) -> DataFrame:
