@@ -89,3 +89,11 @@ def test_date_ranges_merge_consecutive_days():
     d = dt.date
     got = date_ranges([d(2024, 1, 3), d(2024, 1, 1), d(2024, 1, 2), None, d(2024, 1, 9), d(2024, 1, 2)])
     assert got == [(d(2024, 1, 1), d(2024, 1, 4)), (d(2024, 1, 9), d(2024, 1, 10))]
+
+
+def test_large_date_sets_fall_back_to_semi_joins(spark, odd_dir):
+    """With the pruning limit at 0 every date set counts as large."""
+    trips, resend, table, _ = _setup(spark, odd_dir)
+    trip_jobs.upsert_resent_trips(resend, table, pruning_limit=0)
+    assert_same_bag(trip_jobs.stored_trips(spark, table), odd_dir, sql.TRIP_RESEND_UPSERT_SQL)
+    assert_same_bag(trip_jobs.resend_diff(trips, resend, pruning_limit=0), odd_dir, sql.TRIP_RESEND_DIFF_SQL)

@@ -15,11 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators.small_sets import MAX_PRUNING_VALUES, small_value_set
-from wayline.operators.tables import (
-    _staging_name,
-    quote_table,
-    replace_partitions,
-)
+from wayline.operators.tables import quote_table, replace_partitions, staging_name
+
 
 def partition_filter(
     spark: SparkSession, values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES
@@ -42,7 +39,7 @@ def partition_filter(
 
 def _stage(df: DataFrame, table: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
-    staging = _staging_name(table, "stage")
+    staging = staging_name(table, "stage")
     df.write.format("parquet").saveAsTable(staging)
     return spark.table(staging), staging
 
@@ -66,7 +63,13 @@ def replace_whole_partitions(rows: DataFrame, table: str) -> None:
     replace_partitions(rows, table)
 
 
-def upsert_by_key(table: str, updates: DataFrame, key: str, partition_column: str) -> None:
+def upsert_by_key(
+    table: str,
+    updates: DataFrame,
+    key: str,
+    partition_column: str,
+    pruning_limit: int = MAX_PRUNING_VALUES,
+) -> None:
     """Merge ``updates`` into ``table`` by ``key``: every stored row of an
     updated key gives way to the key's update row(s); new keys are inserted;
     other rows stay.  ``updates`` must carry the partition column.
@@ -79,11 +82,12 @@ def upsert_by_key(table: str, updates: DataFrame, key: str, partition_column: st
     keys = updates.select(key).distinct()
     old_versions = stored.join(keys, key, "left_semi").select(partition_column)
     touched = old_versions.unionByName(updates.select(partition_column))
-    predicate, distinct = partition_filter(spark, touched, partition_column)
+    predicate, distinct = partition_filter(spark, touched, partition_column, pruning_limit)
     if predicate is not None:
         scope = stored.where(predicate)
     else:
-        scope = stored.join(distinct, stored[partition_column].eqNullSafe(distinct[partition_column]), "left_semi")
+        same_partition = F.col(f"s.{partition_column}").eqNullSafe(F.col(f"d.{partition_column}"))
+        scope = stored.alias("s").join(distinct.alias("d"), same_partition, "left_semi").select(*stored.columns)
     kept = scope.join(keys, key, "left_anti")
     rewritten = kept.unionByName(updates.select(*stored.columns))
     _overwrite_from_stage(rewritten, table)

@@ -66,7 +66,7 @@ def reset_table(spark: SparkSession, table: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
 
 
-def _staging_name(table: str, tag: str) -> str:
+def staging_name(table: str, tag: str) -> str:
     database, name = split_name(table)
     staged = f"{name}__{tag}_{uuid.uuid4().hex[:10]}"
     return f"{database}.{staged}" if database else staged
@@ -85,14 +85,14 @@ def overwrite_table(
     Partitioned tables are created with dynamic partition overwrite, so a
     later ``replace_partitions`` rewrites only the partitions it carries."""
     spark = df.sparkSession
-    staging = _staging_name(table, "next")
+    staging = staging_name(table, "next")
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.saveAsTable(staging)
     retired = None
     if table_exists(spark, table):
-        retired = _staging_name(table, "old")
+        retired = staging_name(table, "old")
         _rename(spark, table, retired)
     try:
         _rename(spark, staging, table)

@@ -16,7 +16,7 @@ from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
 from wayline.operators.merge import partition_filter, replace_whole_partitions, upsert_by_key
-from wayline.operators.small_sets import small_value_set
+from wayline.operators.small_sets import MAX_PRUNING_VALUES, small_value_set
 from wayline.operators.profiles import key_grain_profile
 from wayline.operators.tables import overwrite_table, reset_table
 from wayline.sources.sql_text import run_sql_file
@@ -179,11 +179,11 @@ def merge_resent_dates(resend: DataFrame, trips_table: str) -> DataFrame:
     return stored_trips(resend.sparkSession, trips_table)
 
 
-def upsert_resent_trips(resend: DataFrame, trips_table: str) -> DataFrame:
+def upsert_resent_trips(resend: DataFrame, trips_table: str, pruning_limit: int = MAX_PRUNING_VALUES) -> DataFrame:
     """Merge the redelivery by trip_id: stored rows of a resent id (repeats
     included) give way to its resent row, new ids are inserted, withdrawn
     trips stay.  Idempotent on replay."""
-    upsert_by_key(trips_table, _dated(resend), "trip_id", "pickup_date")
+    upsert_by_key(trips_table, _dated(resend), "trip_id", "pickup_date", pruning_limit)
     return stored_trips(resend.sparkSession, trips_table)
 
 
@@ -202,7 +202,7 @@ def refresh_summary_dates(resend: DataFrame, trips_table: str, summary_table: st
     return read_summary(spark, summary_table)
 
 
-def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
+def resend_diff(trips: DataFrame, resend: DataFrame, pruning_limit: int = MAX_PRUNING_VALUES) -> DataFrame:
     """Bag diff of the stored trips of the resent dates against the
     redelivery (diff = stored count - resent count, never 0).
 
@@ -210,7 +210,7 @@ def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
     ranges that the trips scan pushes down to Parquet.  Past the size check
     the trips are semi-joined with the dates instead."""
     dates = resend.select(pickup_date().alias("pickup_date"))
-    values = small_value_set(dates, "pickup_date")
+    values = small_value_set(dates, "pickup_date", pruning_limit)
     if values is not None:
         time_type = trips.schema["tpep_pickup_datetime"].dataType.simpleString()
         left = trips.where(on_dates("tpep_pickup_datetime", values, time_type))
