@@ -1,6 +1,10 @@
 """Validators must fail on a dropped, duplicated or altered row."""
 
+from collections import Counter
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wayline.layout import TRIP_COLUMNS
@@ -83,3 +87,21 @@ def test_expectations(spark):
     metrics = spark.createDataFrame([("t", "rows", 10.0)], "table_name string, metric string, actual double")
     got = {r.expectation_id: (r.actual, r.passed) for r in check_expectations(expectations, metrics).collect()}
     assert got == {1: (10.0, True), 2: (10.0, False), 3: (None, False), 4: (None, False), 5: (10.0, False)}
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from([1, 2, None]), st.sampled_from([0.5, -0.25, None]), st.sampled_from(["a", "NA", None])),
+    max_size=8,
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(left=rows_strategy, right=rows_strategy)
+def test_bag_diff_property(spark, left, right):
+    schema = "k int, v double, s string"
+    diff = bag_diff(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()
+    expected = Counter(left)
+    expected.subtract(Counter(right))
+    signed = {row: n for row, n in expected.items() if n}
+    assert {(r.k, r.v, r.s): r.diff for r in diff} == signed
+    assert (len(diff) == 0) == (Counter(left) == Counter(right))
