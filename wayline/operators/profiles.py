@@ -100,20 +100,24 @@ def column_distinct_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def approx_distinct_profile(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
+# HyperLogLog++ precision: rsd 0.02 gives 4,096 registers, a standard error
+# of about 1.6%, so an estimate lands within 5% of the exact count about
+# 99.8% of the time (three standard errors); small counts are near exact.
+APPROX_RSD = 0.02
+
+
+def approx_distinct_profile(df: DataFrame, columns: list[str], rsd: float = APPROX_RSD) -> DataFrame:
     """Per column: HyperLogLog++ estimate of distinct non-NULL values.
 
-    With ``rsd=0.01`` the standard error is 1%, so an estimate is within 5%
-    of the exact count far more often than 95% of the time; small counts are
-    near exact.  One fixed-size sketch per column is built map-side and only
-    sketches are shuffled."""
+    One fixed-size sketch per column is built map-side and only sketches
+    are shuffled."""
     return column_values(df, columns).groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
     )
 
 
 def approx_distinct_per_group(
-    df: DataFrame, group: list, column: str, alias: str, rsd: float = 0.01
+    df: DataFrame, group: list, column: str, alias: str, rsd: float = APPROX_RSD
 ) -> DataFrame:
     """Per group: HyperLogLog++ estimate of distinct non-NULL ``column`` values."""
     return df.groupBy(*group).agg(F.approx_count_distinct(F.col(column), rsd).cast("double").alias(alias))
