@@ -54,6 +54,23 @@ def test_reconciliation_fails_on_a_changed_key(trips):
     assert not _passed(trip_summary_reconciliation(trips, damaged))
 
 
+def test_key_reconciliation_catches_a_renamed_key(trips):
+    from wayline.plans.trip_jobs import trip_summary_key_reconciliation
+
+    summary = trip_summary(trips)
+    assert trip_summary_key_reconciliation(trips, summary).count() == 0
+    first = summary.where("pickup_zip IS NOT NULL AND pickup_date IS NOT NULL").first()
+    renamed = summary.withColumn(
+        "pickup_zip",
+        F.when((F.col("pickup_date") == F.lit(first.pickup_date)) & (F.col("pickup_zip") == F.lit(first.pickup_zip)), F.lit(-7))
+        .otherwise(F.col("pickup_zip")),
+    )
+    # The counts still agree, so only the key check sees the change.
+    assert _passed(trip_summary_reconciliation(trips, renamed))
+    diffs = {(r.pickup_zip, r.diff) for r in trip_summary_key_reconciliation(trips, renamed).collect()}
+    assert diffs == {(-7, 1), (first.pickup_zip, -1)}
+
+
 def test_raise_if_failed(spark):
     good = spark.createDataFrame([("rows", True)], "metric string, passed boolean")
     bad = spark.createDataFrame([("rows", True), ("dt_count", False)], "metric string, passed boolean")

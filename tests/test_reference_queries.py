@@ -13,6 +13,7 @@ CASES = [
     (trip_runs.trip_summary_sql, tsql.TRIP_SUMMARY_SQL),
     (trip_runs.trip_summary_reconciliation, tsql.TRIP_SUMMARY_RECONCILIATION_SQL),
     (trip_runs.trip_summary_totals_check, tsql.TRIP_SUMMARY_TOTALS_SQL),
+    (trip_runs.trip_summary_key_reconciliation, tsql.TRIP_SUMMARY_KEY_RECONCILIATION_SQL),
     (trip_runs.trip_summary_test_run, tsql.TRIP_SUMMARY_TEST_RUN_SQL),
     (trip_runs.fare_filter_job, tsql.FARE_FILTER_JOB_SQL),
     (trip_runs.fare_filter_full, tsql.FARE_FILTER_FULL_SQL),

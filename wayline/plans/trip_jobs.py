@@ -93,6 +93,16 @@ def trip_summary_reconciliation(trips: DataFrame, summary: DataFrame) -> DataFra
     )
 
 
+def trip_summary_key_reconciliation(trips: DataFrame, summary: DataFrame) -> DataFrame:
+    """Summary keys against the source's distinct (pickup_date, pickup_zip)
+    pairs: one row per key whose count differs, with diff = summary rows -
+    1 for a source key (so a missing key gives -1, a doubled one +1, a key
+    absent from the source +1).  Empty when every source key appears once
+    and nothing else does; NULL keys compare equal."""
+    grain = trips.select(pickup_date().alias("pickup_date"), "pickup_zip").distinct()
+    return bag_diff(summary.select("pickup_date", "pickup_zip"), grain)
+
+
 def trip_summary_totals_check(trips: DataFrame, summary: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Distance and fare totals of the summary against the source totals,
     equal within ``tolerance`` relative to the larger magnitude."""

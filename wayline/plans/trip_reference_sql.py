@@ -114,3 +114,8 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pickup_zip,
 FROM ({TRIP_RESEND_MERGE_SQL}) merged
 GROUP BY 1, 2
 """
+
+TRIP_SUMMARY_KEY_RECONCILIATION_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pickup_zip, CAST(0 AS BIGINT) AS diff
+FROM taxi_trips WHERE 1 = 0
+"""

@@ -50,6 +50,13 @@ def trip_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return trip_jobs.raise_if_failed(report, "trip summary reconciliation")
 
 
+def trip_summary_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of a freshly written summary that differ from the source grain
+    (empty on correct code)."""
+    trips, table = _summary_table(spark, folder)
+    return trip_jobs.trip_summary_key_reconciliation(trips, trip_jobs.read_summary(spark, table))
+
+
 def trip_summary_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     trips, table = _summary_table(spark, folder)
     report = trip_jobs.trip_summary_totals_check(trips, trip_jobs.read_summary(spark, table))
