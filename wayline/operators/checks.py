@@ -41,8 +41,8 @@ def compare_metrics(
     lrows = unfold_metrics(left, metrics, key, left_name, cast)
     rrows = unfold_metrics(right, metrics, key, right_name, cast)
     joined = lrows.join(rrows, key, "inner")
-    verdict = passed if passed is not None else F.col(left_name).eqNullSafe(F.col(right_name))
-    return joined.select(key, left_name, right_name, F.coalesce(verdict, F.lit(False)).alias("passed"))
+    holds = passed if passed is not None else F.col(left_name).eqNullSafe(F.col(right_name))
+    return joined.select(key, left_name, right_name, F.coalesce(holds, F.lit(False)).alias("passed"))
 
 
 def raise_if_failed(report: DataFrame, what: str, passed: str = "passed", sample: int = 20) -> DataFrame:
@@ -75,7 +75,7 @@ def check_expectations(expectations: DataFrame, metrics: DataFrame) -> DataFrame
     metric, and then ``passed`` is false, as it is for an unknown operator."""
     joined = expectations.join(metrics, ["table_name", "metric"], "left")
     actual, bound, op = F.col("actual"), F.col("bound"), F.col("op")
-    verdict = (
+    holds = (
         F.when(op == "=", actual == bound)
         .when(op == "<", actual < bound)
         .when(op == "<=", actual <= bound)
@@ -87,5 +87,5 @@ def check_expectations(expectations: DataFrame, metrics: DataFrame) -> DataFrame
         "table_name",
         "metric",
         actual.cast("double").alias("actual"),
-        F.coalesce(verdict, F.lit(False)).alias("passed"),
+        F.coalesce(holds, F.lit(False)).alias("passed"),
     )
