@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import flight_date
 from wayline.layout import FLIGHT_COLUMNS
 from wayline.operators.small_sets import small_value_set
-from wayline.workspace import work_root
+from wayline.workspace import new_folder
 
 _LOW32 = 0xFFFFFFFF
 
@@ -41,17 +41,22 @@ def _null_mask(columns: list[str]) -> Column:
     return reduce(lambda a, b: a + b, bits)
 
 
+def row_hashes(columns: list[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row (positions of NULLs included)."""
+    mask = _null_mask(columns)
+    h1 = F.xxhash64(*[F.col(c) for c in columns], mask)
+    h2 = F.xxhash64(F.lit("second-hash"), *[F.col(c) for c in columns], mask)
+    return h1, h2
+
+
 def row_fingerprint_parts(columns: list[str]) -> list[Column]:
-    """Four 32-bit pieces of two independent 64-bit row hashes.
+    """Four 32-bit pieces of the two row hashes.
 
     Summing the pieces per file gives an order-independent fingerprint of
     the file's bag of rows (a multiset hash); 32-bit pieces keep the sums
     far from overflow."""
-    mask = _null_mask(columns)
-    h1 = F.xxhash64(*[F.col(c) for c in columns], mask)
-    h2 = F.xxhash64(F.lit("second-hash"), *[F.col(c) for c in columns], mask)
     parts = []
-    for h in (h1, h2):
+    for h in row_hashes(columns):
         parts.append(h.bitwiseAND(F.lit(_LOW32)))
         parts.append(F.shiftrightunsigned(h, 32))
     return parts
@@ -73,25 +78,38 @@ def file_fingerprints(flights: DataFrame, columns: list[str]) -> DataFrame:
 def _same_bags(flights: DataFrame, pairs: DataFrame, columns: list[str]) -> DataFrame:
     """Pairs (landing_file, original_file) whose bags of rows are equal.
 
-    Only the files named in ``pairs`` are read.  Each file is reduced to its
-    distinct rows with multiplicities; a pair holds when every distinct row
-    of the later file occurs equally often in the original (the row counts
-    already agree, so nothing else can be in the original)."""
+    Only the files named in ``pairs`` are read.  Every row is numbered
+    among the rows of its file with the same two row hashes (ordered by the
+    columns, so equal rows pair up deterministically).  A pair holds when
+    each row of the later file meets a row of the original with the same
+    hashes and number and equal columns (NULL equal to NULL): the files
+    have the same row count, so a one-to-one match means equal bags.  The
+    join sorts on four narrow keys; wide rows are only compared once
+    matched."""
     involved = pairs.select(F.col("landing_file").alias("f")).union(pairs.select(F.col("original_file").alias("f")))
     names = small_value_set(involved, "f")
     if names is not None:
         scoped = flights.where(F.col("landing_file").isin(names))
     else:
         scoped = flights.join(involved.distinct().withColumnRenamed("f", "landing_file"), "landing_file", "left_semi")
-    bags = scoped.groupBy("landing_file", *columns).agg(F.count(F.lit(1)).alias("n"))
-    later = bags.join(pairs.select("landing_file", "original_file"), "landing_file").alias("l")
-    original = bags.select(F.col("landing_file").alias("original_file"), *columns, F.col("n").alias("n_o")).alias("r")
-    on = [F.col("l.original_file") == F.col("r.original_file")] + [
-        F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns
-    ]
-    matched = later.join(original, on, "left").groupBy(F.col("l.landing_file").alias("landing_file")).agg(
-        F.bool_and(F.coalesce(F.col("l.n") == F.col("r.n_o"), F.lit(False))).alias("same")
+    h1, h2 = row_hashes(columns)
+    same_hashes = Window.partitionBy("landing_file", "_h1", "_h2").orderBy(*columns)
+    numbered = scoped.select("landing_file", h1.alias("_h1"), h2.alias("_h2"), *columns).withColumn(
+        "_k", F.row_number().over(same_hashes)
+    )
+    later = numbered.join(pairs.select("landing_file", "original_file"), "landing_file").alias("l")
+    original = numbered.withColumnRenamed("landing_file", "original_file").alias("r")
+    # (original_file, hashes, number) is unique on the original side, so the
+    # join sorts on these four narrow keys and the columns are compared
+    # afterwards, on the single candidate row each later row meets.
+    keys = ["original_file", "_h1", "_h2", "_k"]
+    met = later.join(original, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys], "left")
+    same_row = F.col("r._k").isNotNull() & reduce(
+        lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns]
     )
+    matched = met.select(F.col("l.landing_file").alias("landing_file"), same_row.alias("_same")).groupBy(
+        "landing_file"
+    ).agg(F.bool_and("_same").alias("same"))
     return matched.where("same").select("landing_file")
 
 
@@ -105,15 +123,19 @@ def replayed_files(flights: DataFrame, columns: tuple[str, ...] = FLIGHT_COLUMNS
     copies a content has.  The candidate pairs are then confirmed exactly,
     row by row, reading only the files involved."""
     cols = list(columns)
-    work_root(flights.sparkSession)  # the candidate list is checkpointed there
+    spark = flights.sparkSession
     per_file = file_fingerprints(flights, cols)
     fingerprint = ["rows"] + [f"_s{i}" for i in range(4)]
     first = per_file.groupBy(*fingerprint).agg(F.min(F.struct("landed_at", "landing_file")).alias("_first"))
-    candidates = (
+    found = (
         per_file.join(first, fingerprint, "inner")
         .where(F.col("landing_file") != F.col("_first.landing_file"))
         .select("landing_file", F.col("_first.landing_file").alias("original_file"), "rows")
-        .checkpoint()
     )
+    # The candidate list (one row per replayed file) is read three times;
+    # writing it once to the shared work folder computes it once.
+    stored = new_folder(spark, "replay-candidates")
+    found.write.parquet(stored)
+    candidates = spark.read.parquet(stored)
     confirmed = _same_bags(flights, candidates, cols)
     return candidates.join(confirmed, "landing_file", "left_semi")
