@@ -22,17 +22,48 @@ class CheckpointMismatch(RuntimeError):
     """A checkpoint does not belong to the table it is aimed at."""
 
 
+# Table property recording the checkpoint that feeds a streamed table.
+CHECKPOINT_PROPERTY = "wayline.stream_checkpoint"
+
+
+def _checkpoint_started(spark: SparkSession, checkpoint_location: str) -> bool:
+    """A query has run on this checkpoint (Spark writes its ``metadata``
+    file when a query first starts, before any batch)."""
+    return path_exists(spark, f"{checkpoint_location.rstrip('/')}/metadata")
+
+
+def _recorded_checkpoint(spark: SparkSession, table: str) -> str | None:
+    rows = (
+        spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:t)", args={"t": table})
+        .where(f"key = '{CHECKPOINT_PROPERTY}'")
+        .collect()
+    )
+    return rows[0]["value"] if rows else None
+
+
 def guard_checkpoint(spark: SparkSession, table: str, checkpoint_location: str) -> None:
-    """Refuse a table/checkpoint pair that would lose or hide rows."""
+    """Refuse a table/checkpoint pair that would lose or hide rows:
+    a fresh checkpoint on a table that already holds streamed rows (its
+    batch ids would be skipped), a checkpoint that belongs to another table
+    or whose table is gone (earlier batches would be missing), and a stream
+    into a table filled by batch loads (those rows would be hidden)."""
     if not checkpoint_location:
         raise ValueError("a checkpoint location is required")
-    has_progress = path_exists(spark, f"{checkpoint_location.rstrip('/')}/commits")
+    location = checkpoint_location.rstrip("/")
+    started = _checkpoint_started(spark, location)
+    if not table_exists(spark, table):
+        if started:
+            raise CheckpointMismatch(f"{location} has progress but {table} does not exist")
+        return
+    recorded = _recorded_checkpoint(spark, table)
+    if recorded is not None and recorded != location:
+        raise CheckpointMismatch(f"{table} is fed through {recorded}, not {location}")
     if is_stream_fed(spark, table):
-        if not has_progress:
+        if not started:
             raise CheckpointMismatch(
                 f"{table} already holds streamed rows; a new checkpoint would skip batches its log has seen"
             )
-    elif table_exists(spark, table) and spark.table(table).limit(1).count():
+    elif spark.table(table).limit(1).count():
         raise CheckpointMismatch(f"{table} holds batch-loaded rows that a streaming sink would hide")
 
 
@@ -44,8 +75,10 @@ def start_table_stream(
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Append every micro-batch of ``df`` to ``table`` (created if missing)
-    and return the running query's handle."""
-    guard_checkpoint(df.sparkSession, table, checkpoint_location)
+    and return the running query's handle.  The table records its
+    checkpoint so later starts can be checked against it."""
+    spark = df.sparkSession
+    guard_checkpoint(spark, table, checkpoint_location)
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
@@ -53,7 +86,12 @@ def start_table_stream(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.toTable(table)
+    query = writer.toTable(table)
+    spark.sql(
+        f"ALTER TABLE IDENTIFIER(:t) SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = :cp)",
+        args={"t": table, "cp": checkpoint_location.rstrip("/")},
+    )
+    return query
 
 
 def drain_new_files(
