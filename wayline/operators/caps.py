@@ -29,7 +29,7 @@ _SAMPLE_KEYS_BELOW_CUTOFF = 64
 
 
 # Caps up to this many rows are fetched incrementally with ``take``.
-TAKE_LIMIT = 100_000
+TAKE_LIMIT = 10_000
 
 
 def any_rows(df: DataFrame, n: int) -> DataFrame:
