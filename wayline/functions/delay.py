@@ -36,6 +36,7 @@ def cause_reported(column: str) -> Column:
 
 
 def any_cause_reported(causes: tuple[str, ...] = CAUSE_PRIORITY) -> Column:
+    """True when any of ``causes`` is reported."""
     return reduce(lambda a, b: a | b, [cause_reported(c) for c in causes])
 
 

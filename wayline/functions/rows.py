@@ -23,4 +23,5 @@ def is_header_row(string_columns: tuple[str, ...] = FLIGHT_STRING_COLUMNS) -> Co
 
 
 def is_numeric_text(column: Column) -> Column:
+    """True for an optionally signed run of ASCII digits."""
     return column.rlike(NUMERIC_TEXT)

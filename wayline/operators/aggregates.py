@@ -88,6 +88,7 @@ def delay_type_by_keys(flights: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def delay_type_by_carrier_month(flights: DataFrame) -> DataFrame:
+    """Rows per (carrier, year, month, delay_type)."""
     return delay_type_by_keys(flights, ["UniqueCarrier", "Year", "Month"])
 
 

@@ -20,6 +20,7 @@ def _unfold(one_row: DataFrame, entries: list) -> DataFrame:
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -25,6 +25,7 @@ class HiddenAppend(RuntimeError):
 
 
 def split_name(table: str) -> tuple[str | None, str]:
+    """Split a qualified table name into (database or None, table)."""
     parts = table.split(".")
     if len(parts) == 1:
         return None, parts[0]
@@ -32,14 +33,17 @@ def split_name(table: str) -> tuple[str | None, str]:
 
 
 def quote_table(table: str) -> str:
+    """Back-quote every part of a qualified table name."""
     return ".".join(quote_identifier(p) for p in table.split("."))
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(table)
 
 
 def table_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table, from its catalog entry."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None
 
@@ -54,6 +58,7 @@ def is_stream_fed(spark: SparkSession, table: str) -> bool:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create the database if it is missing (name bound as a parameter)."""
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
 
 
@@ -67,6 +72,7 @@ def reset_table(spark: SparkSession, table: str) -> None:
 
 
 def staging_name(table: str, tag: str) -> str:
+    """A unique sibling name for a staging or retired copy of ``table``."""
     database, name = split_name(table)
     staged = f"{name}__{tag}_{uuid.uuid4().hex[:10]}"
     return f"{database}.{staged}" if database else staged

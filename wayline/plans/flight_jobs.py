@@ -17,8 +17,7 @@ from wayline.layout import FLIGHT_COLUMNS, FLIGHT_LAYOUT
 from wayline.operators.caps import any_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed
 from wayline.operators.tables import append_table, reset_table
-from wayline.sources.flight_csv import read_flight_csv
-from wayline.sources.flight_csv import flight_file_stream
+from wayline.sources.flight_csv import flight_file_stream, read_flight_csv
 from wayline.streaming.sinks import drain_new_files
 from wayline.workspace import new_folder, qualified_path
 
@@ -29,6 +28,7 @@ RAW_LOAD_CAP = 1_000
 
 
 def read_flights_table(spark: SparkSession, table: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 31 flight columns of ``table`` (then ``extra`` columns), in layout order."""
     return spark.table(table).select(*FLIGHT_COLUMNS, *extra)
 
 

@@ -59,50 +59,62 @@ def reported_delay_causes_preview(spark: SparkSession, folder: str, rows: int =
 
 
 def delay_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per derived delay type, NULL included."""
     return aggregates.delay_type_counts(_flights(spark, folder))
 
 
 def delay_type_by_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per carrier, year, month and delay type."""
     return aggregates.delay_type_by_carrier_month(_flights(spark, folder))
 
 
 def delay_type_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per origin and delay type, with each type's share of the origin."""
     return aggregates.delay_type_by_origin(_flights(spark, folder))
 
 
 def flag_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values of the flag, code and cause columns (cause minutes left out), with counts."""
     return profiles.value_profile(_flights(spark, folder), list(FLAG_PROFILE_COLUMNS), MINUTE_COLUMNS)
 
 
 def flight_column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and exact NA counts per flight column, with the row count."""
     return profiles.column_null_profile(_flights(spark, folder), list(FLIGHT_COLUMNS), marker="NA")
 
 
 def flight_column_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct non-NULL values per flight column."""
     return profiles.column_distinct_profile(_flights(spark, folder), list(FLIGHT_COLUMNS))
 
 
 def approx_flight_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values per flight column."""
     return profiles.approx_distinct_profile(_flights(spark, folder), list(FLIGHT_COLUMNS))
 
 
 def flight_deptime_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a NULL departure time, and all rows."""
     return profiles.null_profile(_flights(spark, folder), "DepTime", "null_deptime_count")
 
 
 def flight_deptime_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-NULL departure-time texts, and all rows."""
     return profiles.distinct_profile(_flights(spark, folder), "DepTime", "deptime_count")
 
 
 def duplicate_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight rows (31 columns) occurring more than once, with their copies."""
     return diff.duplicate_rows(_flights(spark, folder), list(FLIGHT_COLUMNS))
 
 
 def late_flight_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files carrying flights dated more than a week before the file landed."""
     return files.late_files(_flights(spark, folder))
 
 
 def replayed_flight_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files whose rows repeat an earlier file exactly, with that original."""
     return files.replayed_files(_flights(spark, folder))
 
 

@@ -27,6 +27,7 @@ FARE_CAP = 10_000
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
+    """The summary table with its columns in their stated order."""
     return spark.table(table).select(*SUMMARY_COLUMNS)
 
 
@@ -74,6 +75,7 @@ def fare_filter_job(
 
 
 def summary_counts(summary: DataFrame) -> DataFrame:
+    """One row: distinct non-NULL pickup dates and rows of a summary."""
     return summary.agg(
         F.count_distinct("pickup_date").alias("dt_count"),
         F.count(F.lit(1)).alias("rows"),
@@ -174,6 +176,7 @@ def store_trips(trips: DataFrame, table: str) -> DataFrame:
 
 
 def stored_trips(spark: SparkSession, table: str) -> DataFrame:
+    """The seven trip columns of a stored trips table."""
     return spark.table(table).select(*TRIP_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wayline.layout import TRIP_COLUMNS
 from wayline.operators import aggregates, diff, profiles
+from wayline.operators.checks import raise_if_failed
 from wayline.plans import trip_jobs
 from wayline.sources.sql_text import run_sql_over_frames
 from wayline.sources.tables import read_source_table
@@ -45,9 +46,10 @@ def trip_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summary, then compare its distinct dates and rows with the source grain; raises on a mismatch."""
     trips, table = _summary_table(spark, folder)
     report = trip_jobs.trip_summary_reconciliation(trips, trip_jobs.read_summary(spark, table))
-    return trip_jobs.raise_if_failed(report, "trip summary reconciliation")
+    return raise_if_failed(report, "trip summary reconciliation")
 
 
 def trip_summary_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,27 +60,32 @@ def trip_summary_key_reconciliation(spark: SparkSession, folder: str) -> DataFra
 
 
 def trip_summary_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summary, then compare its distance and fare totals with the source totals; raises on a mismatch."""
     trips, table = _summary_table(spark, folder)
     report = trip_jobs.trip_summary_totals_check(trips, trip_jobs.read_summary(spark, table))
-    return trip_jobs.raise_if_failed(report, "trip summary totals")
+    return raise_if_failed(report, "trip summary totals")
 
 
 def trip_summary_test_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset trip_summary, rebuild it and check its date and row counts; raises when a check fails."""
     database = fresh_database(spark, "trips")
     return trip_jobs.trip_summary_test_run(_trips(spark, folder), f"{database}.trip_summary")
 
 
 def fare_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10,000 trips with the smallest trip_id, then fares below 30, stored as filtered_taxis."""
     database = fresh_database(spark, "trips")
     return trip_jobs.fare_filter_job(_trips(spark, folder), f"{database}.filtered_taxis")
 
 
 def fare_filter_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with a fare below 30, stored as filtered_taxis."""
     database = fresh_database(spark, "trips")
     return trip_jobs.fare_filter_job(_trips(spark, folder), f"{database}.filtered_taxis", cap=None)
 
 
 def daily_trip_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild trip_summary, then filtered_taxis, and report both row counts."""
     database = fresh_database(spark, "trips")
     return trip_jobs.daily_trip_refresh(
         _trips(spark, folder), f"{database}.trip_summary", f"{database}.filtered_taxis"
@@ -86,34 +93,41 @@ def daily_trip_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_count_smoke(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the trips with the stored SQL text (table name bound) and check there are more than five."""
     view = f"trips_{uuid.uuid4().hex[:12]}"
     _trips(spark, folder).createOrReplaceTempView(view)
     return trip_jobs.trip_count_smoke(spark, view)
 
 
 def trip_key_grain_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pickup dates and distinct (date, zip) pairs of the trips."""
     return profiles.key_grain_profile(_trips(spark, folder))
 
 
 def trip_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, distance and fare per pickup date."""
     return aggregates.trip_daily_totals(_trips(spark, folder))
 
 
 def trip_column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count per trip column, with the row count."""
     return profiles.column_null_profile(_trips(spark, folder), list(TRIP_COLUMNS))
 
 
 def duplicate_trip_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip ids that occur more than once, with their copies and whether the copies agree."""
     return diff.duplicate_keys(_trips(spark, folder).select(*TRIP_COLUMNS), "trip_id")
 
 
 def approx_trip_zips_per_date(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct pickup zips per pickup date."""
     trips = _trips(spark, folder)
     dated = trips.select(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "pickup_zip")
     return profiles.approx_distinct_per_group(dated, ["pickup_date"], "pickup_zip", "zip_estimate")
 
 
 def trip_resend_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Bag diff of the stored trips of the resent dates against the redelivery."""
     return trip_jobs.resend_diff(_trips(spark, folder), _resend(spark, folder))
 
 
@@ -125,16 +139,19 @@ def _stored_trips_table(spark: SparkSession, folder: str) -> str:
 
 
 def trip_resend_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the trips by date, then merge the redelivery by trip_id."""
     table = _stored_trips_table(spark, folder)
     return trip_jobs.upsert_resent_trips(_resend(spark, folder), table)
 
 
 def trip_resend_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the trips by date, then replace the resent dates by the redelivery."""
     table = _stored_trips_table(spark, folder)
     return trip_jobs.merge_resent_dates(_resend(spark, folder), table)
 
 
 def trip_summary_refresh_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Store trips and summary, apply the redelivery, and rewrite only the resent dates of the summary."""
     database = fresh_database(spark, "trips")
     trips_table, summary_table = f"{database}.trips", f"{database}.trip_summary"
     trips = _trips(spark, folder)

@@ -58,6 +58,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the (possibly remote) file system."""
     fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
