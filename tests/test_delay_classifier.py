@@ -82,3 +82,18 @@ def test_label_never_depends_on_minutes(spark, w, n, s, late):
 def test_null_cause_falls_through(spark, column):
     df = spark.createDataFrame([flight(**{column: None}, IsArrDelayed="YES")], SCHEMA_DDL)
     assert with_delay_type(df).first().delay_type == "UncategorizedDelay"
+
+
+flags = st.one_of(st.none(), st.sampled_from(["YES", "NO", "yes", "YES "]))
+
+
+@settings(max_examples=40, deadline=None)
+@given(w=minutes, n=minutes, s=minutes, late=minutes, arr=flags, dep=flags)
+def test_label_predicate_equals_the_label(spark, w, n, s, late, arr, dep):
+    from wayline.functions.delay import DELAY_LABELS, delay_type_is
+
+    row = flight(WeatherDelay=w, NASDelay=n, SecurityDelay=s, LateAircraftDelay=late, IsArrDelayed=arr, IsDepDelayed=dep)
+    df = spark.createDataFrame([row], SCHEMA_DDL)
+    label = df.select(delay_type_column()).first()[0]
+    holds = df.select(*[delay_type_is(name).alias(name) for name in DELAY_LABELS + ("Other",)]).first()
+    assert {name for name in DELAY_LABELS + ("Other",) if holds[name]} == ({label} if label else set())

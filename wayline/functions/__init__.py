@@ -7,6 +7,7 @@ from wayline.functions.delay import (
     DELAY_LABELS,
     cause_reported,
     delay_type_column,
+    delay_type_is,
     with_delay_type,
     any_cause_reported,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "any_cause_reported",
     "cause_reported",
     "delay_type_column",
+    "delay_type_is",
     "flight_date",
     "is_header_row",
     "is_numeric_text",

@@ -56,3 +56,26 @@ def delay_type_column(
 def with_delay_type(df: DataFrame, name: str = "delay_type") -> DataFrame:
     """Append the delay label to every row (batch or streaming)."""
     return df.withColumn(name, delay_type_column())
+
+
+def delay_type_is(
+    label: str,
+    causes: tuple[str, ...] = CAUSE_PRIORITY,
+    flags: tuple[str, ...] = LATE_FLAGS,
+    fallback: str = FALLBACK_LABEL,
+) -> Column:
+    """``delay_type = label`` restated on the raw columns.
+
+    A cause label holds when that cause is reported and no earlier one is;
+    the fallback holds when no cause is reported and a flag is exactly
+    ``YES``.  Written this way the predicate reaches the file scan (and
+    skips evaluating the CASE for rows that cannot match); it never holds
+    for NULL or an unknown label."""
+    not_reported = [~cause_reported(c) for c in causes]
+    if label in causes:
+        i = causes.index(label)
+        return reduce(lambda a, b: a & b, not_reported[:i] + [cause_reported(label)])
+    if label == fallback:
+        flagged_late = reduce(lambda a, b: a | b, [F.col(f) == F.lit(LATE_VALUE) for f in flags])
+        return reduce(lambda a, b: a & b, not_reported + [F.coalesce(flagged_late, F.lit(False))])
+    return F.lit(False)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.delay import CAUSE_PRIORITY, any_cause_reported, with_delay_type
+from wayline.functions.delay import CAUSE_PRIORITY, any_cause_reported, delay_type_is, with_delay_type
 from wayline.layout import FLIGHT_COLUMNS
 from wayline.operators import aggregates, diff, files, profiles
 from wayline.operators.caps import any_rows
@@ -44,8 +44,9 @@ def delay_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_by_delay_type(spark: SparkSession, folder: str, label: str = "WeatherDelay") -> DataFrame:
-    """Flights whose derived delay_type equals ``label`` exactly."""
-    return with_delay_type(_flights(spark, folder)).where(F.col("delay_type") == F.lit(label))
+    """Flights whose derived delay_type equals ``label`` exactly.  The test
+    is stated on the raw cause and flag columns so the scan can use it."""
+    return _flights(spark, folder).where(delay_type_is(label)).withColumn("delay_type", F.lit(label))
 
 
 def reported_delay_causes(spark: SparkSession, folder: str) -> DataFrame:
