@@ -10,6 +10,7 @@ from wayline.sources.tables import read_source_table
 READ_ONLY_JOBS = [
     trip_runs.trip_key_grain_profile, trip_runs.trip_daily_totals, trip_runs.trip_column_null_profile,
     trip_runs.duplicate_trip_ids, trip_runs.approx_trip_zips_per_date, trip_runs.trip_resend_diff,
+    trip_runs.trip_quality_profile,
     flight_runs.delay_classification, flight_runs.flights_by_delay_type, flight_runs.reported_delay_causes,
     flight_runs.delay_type_counts, flight_runs.delay_type_by_carrier_month, flight_runs.delay_type_by_origin,
     flight_runs.flag_value_profile, flight_runs.flight_column_null_profile,

@@ -22,6 +22,7 @@ CASES = [
     (trip_runs.trip_key_grain_profile, tsql.TRIP_KEY_GRAIN_SQL),
     (trip_runs.trip_daily_totals, tsql.TRIP_DAILY_TOTALS_SQL),
     (trip_runs.trip_column_null_profile, tsql.TRIP_COLUMN_NULL_PROFILE_SQL),
+    (trip_runs.trip_quality_profile, tsql.TRIP_QUALITY_PROFILE_SQL),
     (trip_runs.duplicate_trip_ids, tsql.DUPLICATE_TRIP_IDS_SQL),
     (trip_runs.trip_resend_diff, tsql.TRIP_RESEND_DIFF_SQL),
     (trip_runs.trip_resend_upsert, tsql.TRIP_RESEND_UPSERT_SQL),

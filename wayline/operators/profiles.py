@@ -138,3 +138,18 @@ def value_profile(df: DataFrame, columns: list[str], non_numeric_only: tuple[str
         )
         exploded = exploded.where(keep)
     return exploded.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def trip_quality_profile(trips: DataFrame, time_column: str = "tpep_pickup_datetime") -> DataFrame:
+    """Per pickup date (NULL its own row): trips and the counts of the
+    known defects of the trip feed - NULL and negative fares, zero
+    distances, drop-offs before pickup and missing pickup zips.  One
+    grouped pass of conditional counters, pre-aggregated map-side."""
+    return trips.groupBy(pickup_date(time_column).alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("fare_amount").isNull()).alias("null_fares"),
+        F.count_if(F.col("fare_amount") < 0).alias("negative_fares"),
+        F.count_if(F.col("trip_distance") == 0).alias("zero_distances"),
+        F.count_if(F.col("tpep_dropoff_datetime") < F.col(time_column)).alias("dropoffs_before_pickup"),
+        F.count_if(F.col("pickup_zip").isNull()).alias("missing_pickup_zips"),
+    )

@@ -119,3 +119,15 @@ TRIP_SUMMARY_KEY_RECONCILIATION_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pickup_zip, CAST(0 AS BIGINT) AS diff
 FROM taxi_trips WHERE 1 = 0
 """
+
+TRIP_QUALITY_PROFILE_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE fare_amount IS NULL) AS BIGINT) AS null_fares,
+       CAST(count(*) FILTER (WHERE fare_amount < 0) AS BIGINT) AS negative_fares,
+       CAST(count(*) FILTER (WHERE trip_distance = 0) AS BIGINT) AS zero_distances,
+       CAST(count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS BIGINT) AS dropoffs_before_pickup,
+       CAST(count(*) FILTER (WHERE pickup_zip IS NULL) AS BIGINT) AS missing_pickup_zips
+FROM taxi_trips
+GROUP BY 1
+"""

@@ -165,3 +165,8 @@ def trip_summary_sql(spark: SparkSession, folder: str) -> DataFrame:
     Catalyst plans it exactly like the DataFrame version."""
     trips = _trips(spark, folder).select("tpep_pickup_datetime", "pickup_zip", "trip_distance", "fare_amount")
     return run_sql_over_frames(spark, "trip_summary", trips=trips)
+
+
+def trip_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Known defects of the trip feed counted per pickup date."""
+    return profiles.trip_quality_profile(_trips(spark, folder))
