@@ -68,9 +68,14 @@ def fare_filter_job(
     rows are."""
     spark = trips.sparkSession
     source = capped_trips(trips, cap) if cap is not None else trips.select(*TRIP_COLUMNS)
+    own_view = view is None
     view = view or f"taxi_raw_{uuid.uuid4().hex[:12]}"
     source.createOrReplaceTempView(view)
-    overwrite_table(fare_filter(spark.table(view), bound), table)
+    try:
+        overwrite_table(fare_filter(spark.table(view), bound), table)
+    finally:
+        if own_view:
+            spark.catalog.dropTempView(view)
     return spark.table(table).select(*TRIP_COLUMNS)
 
 
