@@ -96,7 +96,11 @@ def trip_count_smoke(spark: SparkSession, folder: str) -> DataFrame:
     """Count the trips with the stored SQL text (table name bound) and check there are more than five."""
     view = f"trips_{uuid.uuid4().hex[:12]}"
     _trips(spark, folder).createOrReplaceTempView(view)
-    return trip_jobs.trip_count_smoke(spark, view)
+    try:
+        # The result is analyzed when created, so the view can go at once.
+        return trip_jobs.trip_count_smoke(spark, view)
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def trip_key_grain_profile(spark: SparkSession, folder: str) -> DataFrame:
