@@ -8,6 +8,8 @@ Counts are never NULL: an empty input gives zeros.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,17 +79,29 @@ def column_null_profile(df: DataFrame, columns: list[str], marker: str | None =
     return _unfold(one, entries)
 
 
-def column_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fold the columns into rows of (column_name, value as text), plus one
-    NULL-valued row per column so every column appears even on empty input.
-    Integer text identifies the integer, so distinct counts are unchanged."""
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+def _folds_by_type(df: DataFrame, columns: list[str]) -> list[DataFrame]:
+    """Fold the columns into rows of (column_name, value), one fold per
+    column type so values keep their own type (no casts).  Each fold
+    streams 1 x columns rows per input row into a map-side aggregate."""
+    by_type: dict[str, list[str]] = {}
+    for c in columns:
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    folds = []
+    for value_type, cols in by_type.items():
+        pairs = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value")) for c in cols]
+        )
+        folds.append(df.select(F.inline(pairs)))
+    return folds
+
+
+def _every_column(df: DataFrame, columns: list[str], per_column: DataFrame, value: str, zero) -> DataFrame:
+    """Give every column a row (a column with no values, or an empty input,
+    has no group); the frame of names is as small as the column list."""
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(per_column, "column_name", "left").select(
+        "column_name", F.coalesce(F.col(value), F.lit(zero)).alias(value)
     )
-    folded = df.select(F.inline(pairs))
-    spark = df.sparkSession
-    every_column = spark.createDataFrame([(c, None) for c in columns], "column_name string, value string")
-    return folded.unionByName(every_column)
 
 
 def column_distinct_profile(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -96,9 +110,11 @@ def column_distinct_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     The columns are folded into (column_name, value) pairs; Spark
     de-duplicates the pairs map-side, shuffles the survivors once and
     counts per column - one scan for all columns, no per-column pass."""
-    return column_values(df, columns).groupBy("column_name").agg(
-        F.count_distinct("value").alias("distinct_count")
+    counted = reduce(
+        lambda a, b: a.unionByName(b),
+        [f.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_count")) for f in _folds_by_type(df, columns)],
     )
+    return _every_column(df, columns, counted, "distinct_count", 0)
 
 
 # HyperLogLog++ precision: rsd 0.02 gives 4,096 registers, a standard error
@@ -112,9 +128,14 @@ def approx_distinct_profile(df: DataFrame, columns: list[str], rsd: float = APPR
 
     One fixed-size sketch per column is built map-side and only sketches
     are shuffled."""
-    return column_values(df, columns).groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
+    estimated = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            f.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+            for f in _folds_by_type(df, columns)
+        ],
     )
+    return _every_column(df, columns, estimated, "distinct_estimate", 0.0)
 
 
 def approx_distinct_per_group(
