@@ -79,3 +79,15 @@ def test_replace_partitions_refuses_a_table_without_dynamic_mode(spark):
     with pytest.raises(ValueError):
         replace_partitions(spark.createDataFrame([(9, 1)], "id long, p long"), table)
     assert spark.table(table).count() == 3
+
+
+def test_catalog_qualified_names(spark):
+    table = f"spark_catalog.qualified_{uuid.uuid4().hex[:6]}.flights"
+    reset_table(spark, table)
+    append_table(spark.range(3), table)
+    append_table(spark.range(2), table)
+    assert spark.table(table).count() == 5
+    overwrite_table(spark.range(1), table)
+    assert spark.table(table).count() == 1
+    reset_table(spark, table)
+    assert not spark.catalog.tableExists(table)

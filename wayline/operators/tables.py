@@ -113,7 +113,9 @@ def overwrite_table(
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a table; for a partitioned table, re-sync the partition list
     with the moved folder (some catalogs keep the old partition paths)."""
-    spark.sql(f"ALTER TABLE {quote_table(source)} RENAME TO {quote_table(target)}")
+    # The new name stays in the same catalog and may not name it.
+    new_name = ".".join(target.split(".")[-2:])
+    spark.sql(f"ALTER TABLE {quote_table(source)} RENAME TO {quote_table(new_name)}")
     if any(c.isPartition for c in spark.catalog.listColumns(target)):
         spark.sql(f"REPAIR TABLE {quote_table(target)} SYNC PARTITIONS")
 
