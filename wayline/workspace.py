@@ -43,9 +43,8 @@ def fresh_database(spark: SparkSession, stem: str = "wayline") -> str:
     """Create a uniquely named database located under the work root."""
     name = f"{stem}_{uuid.uuid4().hex[:12]}"
     location = f"{work_root(spark)}/warehouse/{name}.db"
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {quote_identifier(name)} LOCATION '{location}'"
-    )
+    literal = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(name)} LOCATION '{literal}'")
     return name
 
 
