@@ -8,6 +8,8 @@ row per task, never as its raw rows.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,8 +136,10 @@ def exact_quantiles_by_group(
         F.sum("_n").over(running).alias("_cum"),
         F.sum("_n").over(group).alias("_total"),
     )
-    picks = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value))).alias(name)
-        for name, q in quantiles.items()
-    ]
+    picks = []
+    for name, q in quantiles.items():
+        # ceil(q * n) in exact integer arithmetic, q as a fraction num / den.
+        share = Fraction(q).limit_denominator(1_000_000)
+        rank = F.expr(f"(_total * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+        picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
     return ranked.groupBy(*keys).agg(F.max("_total").alias("values"), *picks)
