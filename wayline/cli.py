@@ -2,7 +2,7 @@
 
     spark-submit wayline/cli.py trip_summary_job /data/tables
     spark-submit wayline/cli.py delay_type_by_origin /data/tables --output /data/reports/by_origin
-    python -m wayline.cli --list
+    python -m wayline --list
 
 Every function of ``wayline.plans.trip_runs`` and ``wayline.plans.flight_runs``
 is a job.  Without ``--output`` the row count and the first rows are
