@@ -28,7 +28,11 @@ RAW_LOAD_CAP = 1_000
 
 
 def read_flights_table(spark: SparkSession, table: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The 31 flight columns of ``table`` (then ``extra`` columns), in layout order."""
+    """The 31 flight columns of ``table`` (then ``extra`` columns), in layout order.
+
+    The table is refreshed first: a stream's micro-batches are written from
+    the stream's own session, so this session may hold an old file list."""
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*FLIGHT_COLUMNS, *extra)
 
 

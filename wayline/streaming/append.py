@@ -53,7 +53,9 @@ def append_frame(df: DataFrame, table: str, checkpoint_location: str | None = No
     streaming frame (checkpoint required) starts a query whose micro-batches
     are appended idempotently, and its handle is returned.  An append into a
     table fed by a streaming file sink is refused, since readers would never
-    see it."""
+    see it.  Micro-batches are written from the stream's own session, so a
+    reader in this session refreshes the table (``spark.catalog.refreshTable``)
+    before reading it."""
     spark = df.sparkSession
     if is_stream_fed(spark, table):
         raise HiddenAppend(f"{table} is fed by a streaming file sink; appended rows would be hidden")
