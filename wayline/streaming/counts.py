@@ -19,7 +19,8 @@ def start_delay_type_counts(
     The label domain is closed, so the running state is one row of six
     counters - a keyless streaming aggregate kept in the checkpoint's state
     store, which survives restarts.  Each trigger replaces the small result
-    table with the unfolded counts."""
+    table with the unfolded counts, from the stream's own session; a reader
+    in this session refreshes the table before reading it."""
     if not checkpoint_location:
         raise ValueError("a checkpoint location is required")
     counters = flights.agg(*label_counters(delay_type_column()))
