@@ -1,9 +1,10 @@
 """Column profiles: row, NULL, marker and distinct counts.
 
-Profiles of many columns are computed in one scan as one global aggregate
-and then unfolded into one row per column, so the work is a single pass
-with map-side partial aggregation; only per-task partial states move.
-Counts are never NULL: an empty input gives zeros.
+Counts over many columns are computed in one scan: NULL and marker counts
+as one global aggregate unfolded into one row per column; distinct counts
+by folding the columns into (column, value) pairs that are de-duplicated
+or sketched map-side before a single shuffle.  Only per-task partial
+states move.  Counts are never NULL: an empty input gives zeros.
 """
 
 from __future__ import annotations
