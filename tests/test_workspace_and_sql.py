@@ -34,3 +34,44 @@ def test_sql_over_frames_uses_private_views(spark, small_dir):
     summary = run_sql_over_frames(spark, "trip_summary", trips=trips)
     assert summary.columns == ["pickup_date", "pickup_zip", "trip_distance", "fare_amount"]
     assert not [t for t in spark.catalog.listTables() if t.name == "trips"]
+
+
+class _Context:
+    """A stand-in SparkContext holding only what work_root reads."""
+
+    def __init__(self, master, directory=None):
+        self.master, self.directory = master, directory
+
+    def getCheckpointDir(self):
+        return self.directory
+
+    def setCheckpointDir(self, path):
+        self.directory = path + "/uuid"
+
+
+class _Conf:
+    def __init__(self, value=None):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" and self.value else default
+
+
+class _Session:
+    def __init__(self, master, directory=None, setting=None):
+        self.sparkContext, self.conf = _Context(master, directory), _Conf(setting)
+
+
+def test_work_root_prefers_the_session_setting():
+    assert work_root(_Session("yarn", directory="hdfs:///shared/ck/abc")) == "hdfs:///shared/ck/abc"
+    assert work_root(_Session("yarn", setting="hdfs:///shared/other/")) == "hdfs:///shared/other"
+
+
+def test_work_root_falls_back_only_in_local_mode():
+    import pytest
+
+    local = _Session("local[4]")
+    root = work_root(local)
+    assert root.endswith("/uuid") and os.path.isdir(root[: -len("/uuid")])
+    with pytest.raises(RuntimeError):
+        work_root(_Session("yarn"))
