@@ -60,16 +60,19 @@ def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
-def flight_incremental_load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def flight_incremental_load(
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Append every file of the folder whose path the table has not loaded
     yet; rerunning adds nothing for files already loaded.
 
     The unit is the file path: the run is a streaming drain whose
     checkpoint logs every consumed path, and the table records where that
     log lives in a table property, so the next run picks it up.  A file
-    redelivered under a new name is a new file; repeated lines stay."""
+    redelivered under a new name is a new file; repeated lines stay.  With
+    ``max_files_per_trigger`` a large backlog is taken in bounded batches."""
     log = _table_property(spark, table, FILE_LOG_PROPERTY) or new_folder(spark, "loaded-files")
-    drain_new_files(flight_file_stream(spark, folder), table, log)
+    drain_new_files(flight_file_stream(spark, folder, max_files_per_trigger), table, log)
     spark.sql(
         f"ALTER TABLE IDENTIFIER(:t) SET TBLPROPERTIES ('{FILE_LOG_PROPERTY}' = :log)",
         args={"t": table, "log": log},
