@@ -91,3 +91,16 @@ def test_catalog_qualified_names(spark):
     assert spark.table(table).count() == 1
     reset_table(spark, table)
     assert not spark.catalog.tableExists(table)
+
+
+def test_overwrites_leave_no_staging_tables_behind(spark):
+    database = f"clean_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    table = f"{database}.summary"
+    overwrite_table(spark.range(3), table)
+    overwrite_table(spark.range(2).withColumn("p", F.col("id") % 2), table, partition_by=["p"])
+    failing = spark.range(10).select((F.lit(1) / (F.col("id") - 7)).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        overwrite_table(failing, table)
+    assert [t.name for t in spark.catalog.listTables(database)] == ["summary"]
+    assert spark.table(table).count() == 2
