@@ -97,3 +97,9 @@ def test_large_date_sets_fall_back_to_semi_joins(spark, odd_dir):
     trip_jobs.upsert_resent_trips(resend, table, pruning_limit=0)
     assert_same_bag(trip_jobs.stored_trips(spark, table), odd_dir, sql.TRIP_RESEND_UPSERT_SQL)
     assert_same_bag(trip_jobs.resend_diff(trips, resend, pruning_limit=0), odd_dir, sql.TRIP_RESEND_DIFF_SQL)
+
+
+def test_upsert_leaves_only_the_stored_table(spark, small_dir):
+    _, resend, table, database = _setup(spark, small_dir)
+    trip_jobs.upsert_resent_trips(resend, table)
+    assert [t.name for t in spark.catalog.listTables(database)] == ["trips"]
