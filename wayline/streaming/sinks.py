@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.operators.tables import is_stream_fed, table_exists
-from wayline.workspace import path_exists
+from wayline.workspace import path_exists, qualified_path
 
 
 class CheckpointMismatch(RuntimeError):
@@ -49,7 +49,7 @@ def guard_checkpoint(spark: SparkSession, table: str, checkpoint_location: str)
     into a table filled by batch loads (those rows would be hidden)."""
     if not checkpoint_location:
         raise ValueError("a checkpoint location is required")
-    location = checkpoint_location.rstrip("/")
+    location = qualified_path(spark, checkpoint_location)
     started = _checkpoint_started(spark, location)
     if not table_exists(spark, table):
         if started:
@@ -89,7 +89,7 @@ def start_table_stream(
     query = writer.toTable(table)
     spark.sql(
         f"ALTER TABLE IDENTIFIER(:t) SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = :cp)",
-        args={"t": table, "cp": checkpoint_location.rstrip("/")},
+        args={"t": table, "cp": qualified_path(spark, checkpoint_location)},
     )
     return query
 
