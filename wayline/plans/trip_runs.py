@@ -45,11 +45,11 @@ def trip_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return trip_jobs.trip_summary_job(_trips(spark, folder), f"{database}.trip_summary")
 
 
-def trip_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def trip_summary_reconciliation(spark: SparkSession, folder: str, fail: bool = True) -> DataFrame:
     """Write the summary, then compare its distinct dates and rows with the source grain; raises on a mismatch."""
     trips, table = _summary_table(spark, folder)
     report = trip_jobs.trip_summary_reconciliation(trips, trip_jobs.read_summary(spark, table))
-    return raise_if_failed(report, "trip summary reconciliation")
+    return raise_if_failed(report, "trip summary reconciliation") if fail else report
 
 
 def trip_summary_key_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +59,11 @@ def trip_summary_key_reconciliation(spark: SparkSession, folder: str) -> DataFra
     return trip_jobs.trip_summary_key_reconciliation(trips, trip_jobs.read_summary(spark, table))
 
 
-def trip_summary_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+def trip_summary_totals_check(spark: SparkSession, folder: str, fail: bool = True) -> DataFrame:
     """Write the summary, then compare its distance and fare totals with the source totals; raises on a mismatch."""
     trips, table = _summary_table(spark, folder)
     report = trip_jobs.trip_summary_totals_check(trips, trip_jobs.read_summary(spark, table))
-    return raise_if_failed(report, "trip summary totals")
+    return raise_if_failed(report, "trip summary totals") if fail else report
 
 
 def trip_summary_test_run(spark: SparkSession, folder: str) -> DataFrame:
