@@ -7,7 +7,7 @@ append (the table is created when missing) and return the table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.delay import with_delay_type
@@ -153,7 +153,7 @@ def header_row_quarantine_load(spark: SparkSession, folder: str, table: str, qua
     return read_flights_table(spark, table)
 
 
-def _relative_to(root_uri: str, path: F.Column) -> F.Column:
+def _relative_to(root_uri: str, path: Column) -> Column:
     """``path`` below ``root_uri`` as a relative path (unchanged if outside)."""
     prefix = root_uri.rstrip("/") + "/"
     return F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path)
