@@ -6,10 +6,14 @@ returns one row per document, texts reduced to digests and spans.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.llm.byte_pairs import decode, encode, rank_lines
 from wayline.llm.exact_duplicates import exact_duplicates
+from wayline.llm.language_id import identify_languages, learn_languages
 from wayline.llm.near_duplicates import near_duplicates
 from wayline.llm.secrets_ledger import BASE, scan_secrets
 from wayline.llm.shards import assign_shards
@@ -47,3 +51,28 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(_span_text(base), 256).alias("base_sha256"), _span_text(F.col("findings")).alias("spans")
     )
+
+
+def _part(parts: int) -> Column:
+    """A fixed part of the documents, from the checksum of the id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, sf_dir)
+    model = learn_languages(docs.where(_part(4) != 2))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    ranks = rank_lines(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = decode(encode(documents(spark, sf_dir), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
