@@ -14,8 +14,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Hash buckets of the n-grams.
@@ -110,34 +111,36 @@ def learn_languages(documents: DataFrame, text_col: str = "text", lang_col: str
     return LanguageModel(tuple(r["lang"] for r in rows), codes, weights, len(trust) * trust / trust.sum())
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every row's whole text.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred``, ``score`` (belief in it, 0 to 1) and ``ambiguous`` for a text column.
 
-    Returns the id, ``lang_pred``, ``score`` (belief in it, 0 to 1) and
-    ``ambiguous`` (the next language has at least half of that belief). A text
-    that is missing or has no letters is ``und`` with score 0, as is any text
-    when the model knows no language. Repeated rows and rows without an id are
-    treated like any other.
+    Ambiguous means that the next language has at least half of the belief. A
+    text that is missing or has no letters is ``und`` with score 0, as is any
+    text when the model knows no language.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    def identify(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            ambiguous = np.zeros(len(texts), dtype=bool)
-            lettered = [i for i, t in enumerate(texts) if t and known.languages and any(map(str.isalpha, t))]
-            for start in range(0, len(lettered), _TEXTS_AT_ONCE):
-                at = lettered[start : start + _TEXTS_AT_ONCE]
-                best, first, second = known.decide(np.stack([ngram_counts(texts[i].encode()) for i in at]))
-                scores[at], ambiguous[at] = first, second >= first / 2
-                for i, language in zip(at, best):
-                    languages[i] = known.languages[language]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(languages, pa.string()), pa.array(scores), pa.array(ambiguous)],
-                [id_col, "lang_pred", "score", "ambiguous"],
-            )
-
-    rows = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(run, f"`{id_col}` long, lang_pred string, score double, ambiguous boolean")
+        languages, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        ambiguous = np.zeros(len(texts), dtype=bool)
+        texts = texts.tolist()
+        lettered = [i for i, t in enumerate(texts) if t and known.languages and any(map(str.isalpha, t))]
+        for start in range(0, len(lettered), _TEXTS_AT_ONCE):
+            at = lettered[start : start + _TEXTS_AT_ONCE]
+            best, first, second = known.decide(np.stack([ngram_counts(texts[i].encode()) for i in at]))
+            scores[at], ambiguous[at] = first, second >= first / 2
+            languages[at] = np.array(known.languages, dtype=object)[best]
+        return pd.DataFrame({"lang_pred": languages, "score": scores, "ambiguous": ambiguous})
+
+    return identify(text.cast("string"))
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id of every row with the fields of ``language_of`` for its whole text.
+
+    Repeated rows and rows without an id are treated like any other.
+    """
+    found = documents.select(F.col(id_col), language_of(F.col(text_col), model).alias("language"))
+    return found.select(id_col, "language.*")

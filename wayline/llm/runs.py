@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm.byte_pairs import decode, encode, rank_lines
+from wayline.llm.decontamination import find_leaks
 from wayline.llm.exact_duplicates import exact_duplicates
 from wayline.llm.language_id import identify_languages, learn_languages
 from wayline.llm.near_duplicates import near_duplicates
@@ -76,3 +77,8 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    return find_leaks(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
