@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.llm import maxent_lm
 from wayline.llm.byte_pairs import decode, encode, rank_lines
 from wayline.llm.decontamination import find_leaks
 from wayline.llm.exact_duplicates import exact_duplicates
@@ -82,3 +83,10 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item."""
     return find_leaks(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = documents(spark, sf_dir)
+    scores = maxent_lm.score(docs, maxent_lm.learn(docs.where(_part(10) != 0)))
+    return scores.withColumn("held_out", _part(10) == 0)

@@ -76,6 +76,12 @@ def words(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     return hashes, offsets, data, ends
 
 
+def ending_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the last two bytes of words that ``words`` has returned."""
+    with np.errstate(over="ignore"):
+        return mix(_LETTERS[data[ends - 1]] * np.uint64(3) + _LETTERS[data[ends - 2]])
+
+
 def shingle_sets(texts: Sequence[bytes | None], size: int = 5) -> list[np.ndarray]:
     """Per text, the sorted distinct hashes of its runs of ``size`` words.
 
