@@ -11,13 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import maxent_lm
+from wayline.llm import maxent_lm, personal_data, secrets_ledger
 from wayline.llm.byte_pairs import decode, encode, rank_lines
 from wayline.llm.decontamination import find_leaks
 from wayline.llm.exact_duplicates import exact_duplicates
 from wayline.llm.language_id import identify_languages, learn_languages
+from wayline.llm.licences import find_licences
 from wayline.llm.near_duplicates import near_duplicates
-from wayline.llm.secrets_ledger import BASE, scan_secrets
+from wayline.llm.secrets_ledger import scan_secrets
 from wayline.llm.shards import assign_shards
 from wayline.workspace import new_folder
 
@@ -45,16 +46,20 @@ def _span_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in every document, scanned into a new ledger: counts and positions by kind."""
-    found = scan_secrets(documents(spark, sf_dir), new_folder(spark, "secret-ledger"))
-    base = F.filter("findings", lambda f: f["kind"].isin(*BASE))
-    counts = [F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
+def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the base kinds, a digest of their positions, and the positions of all findings."""
+    base = F.filter("findings", lambda f: f["kind"].isin(*kinds))
+    counts = [F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select(
         "doc_id", *counts, F.sha2(_span_text(base), 256).alias("base_sha256"), _span_text(F.col("findings")).alias("spans")
     )
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, scanned into a new ledger: counts and positions by kind."""
+    return _span_digests(scan_secrets(documents(spark, sf_dir), new_folder(spark, "secret-ledger")), secrets_ledger.BASE)
+
+
 def _part(parts: int) -> Column:
     """A fixed part of the documents, from the checksum of the id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -90,3 +95,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir)
     scores = maxent_lm.score(docs, maxent_lm.learn(docs.where(_part(10) != 0)))
     return scores.withColumn("held_out", _part(10) == 0)
+
+
+def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds and the positions of all spans."""
+    found = personal_data.find_personal_data(documents(spark, sf_dir))
+    return _span_digests(found, personal_data.BASE)
+
+
+def licence_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences named or quoted in every document."""
+    found = find_licences(documents(spark, sf_dir))
+    return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
