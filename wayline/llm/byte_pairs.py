@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Largest accepted rank file, as every Python worker holds one.
 LARGEST_RANK_FILE = 64 << 20
-_REMEMBERED = 300_000
+#: Bytes below which halving a piece does not pay.
+LEAF = 8
+_REMEMBERED = 500_000
 
 
 class BytePairs:
@@ -42,6 +44,23 @@ class BytePairs:
 
     def merged(self, data: bytes) -> tuple[int, ...]:
         """Tokens of ``data`` by merging the neighbours of lowest rank, leftmost first."""
+        return self._merged_short(data) if len(data) <= 32 else self._merged_long(data)
+
+    def _merged_short(self, data: bytes) -> tuple[int, ...]:
+        rank, none = self.ranks.get, len(self.tokens)
+        parts = [data[i : i + 1] for i in range(len(data))]
+        pairs = [rank(data[i : i + 2], none) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+        return tuple(map(self.ranks.__getitem__, parts))
+
+    def _merged_long(self, data: bytes) -> tuple[int, ...]:
         n, ranks = len(data), self.ranks
         end, before = dict(zip(range(n), range(1, n + 1))), dict(zip(range(1, n + 1), range(n)))
         heap = [(ranks[data[i : i + 2]], i, i + 2) for i in range(n - 1) if data[i : i + 2] in ranks]
@@ -83,18 +102,16 @@ class BytePairs:
             i, j = i if left_holds else 2 * i, j if right_holds else 2 * j
 
     def reduced(self, data: bytes) -> tuple[int, ...]:
-        """The encoding of ``data`` from those of its halves."""
-        if len(data) < 2:
-            return (self.ranks[data],) if data else ()
-        known = self._parts.get(data)
-        if known is None:
-            middle = len(data) // 2
-            known = self.join(self.reduced(data[:middle]), self.reduced(data[middle:]))
-            if len(data) <= 16:
+        """The encoding of ``data`` from those of its halves; a few bytes are merged at once."""
+        if len(data) <= LEAF:
+            known = self._parts.get(data)
+            if known is None:
                 if len(self._parts) >= _REMEMBERED:
                     self._parts.clear()
-                self._parts[data] = known
-        return known
+                known = self._parts[data] = self.merged(data)
+            return known
+        middle = len(data) // 2
+        return self.join(self.reduced(data[:middle]), self.reduced(data[middle:]))
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Tokens of one piece; a piece that is itself a token is never split."""
@@ -167,7 +184,8 @@ def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)[0]
         for batch in batches:
-            texts = [codec.decode(tokens or []) for tokens in map(lambda x: x.as_py(), batch.column(1))]
+            tokens, bounds = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            texts = [codec.decode(tokens[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], [id_col, "tokens", "decoded"]
             )

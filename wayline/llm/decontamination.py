@@ -93,11 +93,16 @@ class Segments:
         segment, place = self.owner[hits], self.place[hits]
         width = self.edits[segment] + 1
         band = (np.repeat(at, high - low) - place + len(data)) // width  # a segment may begin before the text
-        segment, place, band = np.tile(segment, 2), np.tile(place, 2), np.concatenate([band, band - 1])
-        found = np.unique(np.stack([segment, band, place]), axis=1) if len(segment) else np.empty((3, 0), np.int64)
-        bands, counts = np.unique(found[:2], axis=1, return_counts=True) if found.size else (np.empty((2, 0), np.int64), np.empty(0))
-        enough = counts >= self.shared[bands[0]]
-        segment, band = bands[:, enough]
+        bands, longest = 2 * len(data) + 2, max(map(len, self.texts))
+        both = np.concatenate([band, band - 1])
+        keys = (np.tile(segment, 2) * bands + both) * longest + np.tile(place, 2)
+        keys.sort()
+        found = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]] // longest
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+        found, counts = found[first], np.diff(np.append(first, len(found)))
+        segment, band = found // bands, found % bands
+        enough = counts >= self.shared[segment]
+        segment, band = segment[enough], band[enough]
         return segment, band * (self.edits[segment] + 1) - len(data)
 
     def aligned(self, data: bytes, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:

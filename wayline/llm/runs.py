@@ -49,7 +49,8 @@ def _span_text(findings: Column) -> Column:
 def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of the base kinds, a digest of their positions, and the positions of all findings."""
     base = F.filter("findings", lambda f: f["kind"].isin(*kinds))
-    counts = [F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    found_kinds = F.transform("findings", lambda f: f["kind"])
+    counts = [(F.size("findings") - F.size(F.array_remove(found_kinds, k))).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select(
         "doc_id", *counts, F.sha2(_span_text(base), 256).alias("base_sha256"), _span_text(F.col("findings")).alias("spans")
     )
