@@ -28,7 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LARGEST_RANK_FILE = 64 << 20
 #: Bytes below which halving a piece does not pay.
 LEAF = 8
-_REMEMBERED = 500_000
+#: Entries of each table of known results; every Python worker keeps its own.
+_REMEMBERED = 150_000
+_ROWS_AT_ONCE = 1000
 
 
 class BytePairs:
@@ -163,14 +165,13 @@ def encode(documents: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _codec(shared.value)[1].__getitem__
         split = regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ROWS_AT_ONCE)):
             found = [
                 np.fromiter(chain.from_iterable(map(pieces, split(text or ""))), np.int32)
                 for text in batch.column(1).to_pylist()
             ]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            values = np.concatenate(found) if found else np.empty(0, np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], [id_col, "tokens"])
 
     rows = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
@@ -183,7 +184,7 @@ def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)[0]
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, _ROWS_AT_ONCE)):
             tokens, bounds = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
             texts = [codec.decode(tokens[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
