@@ -154,6 +154,18 @@ def _train(contexts: DataFrame, updates: int) -> list[np.ndarray]:
     return best
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most FREQUENT of them: all with counts from some bound on."""
+    level = F.floor(F.log2("n") * 16)
+    bound, total = None, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        total += row["words"]
+        if total > FREQUENT:
+            break
+        bound = row["level"]
+    return counts.where(level >= F.lit(bound))
+
+
 @dataclass(frozen=True)
 class MaxentModel:
     """What scoring needs: small tables for every task, and the table of all word counts."""
@@ -179,7 +191,7 @@ def learn(documents: DataFrame, text_col: str = "text", updates: int = 20) -> Ma
     sizes = np.zeros((_CLASSES, 2))
     for row in counts.groupBy(in_class.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         sizes[row["class"]] = row["n"], row["words"]
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
+    top = _frequent(counts).toPandas().sort_values("word")
     return MaxentModel(
         counts,
         class_log_probabilities(weights, np.arange(CONTEXTS)) / np.log(10),
