@@ -6,13 +6,14 @@ import os
 
 from wayline.layout import FLIGHT_COLUMNS, FLIGHT_LAYOUT
 
-# A made-up on-time flight for tests; each test overrides the fields it cares about.
+# A flight invented for the tests, on time and between airports that do not exist;
+# each test overrides the fields it cares about.
 BASE_ROW = {
-    "Year": 1987, "Month": 10, "DayofMonth": 14, "DayOfWeek": 3, "DepTime": "741",
-    "CRSDepTime": 730, "ArrTime": "912", "CRSArrTime": 849, "UniqueCarrier": "PS",
-    "FlightNum": 1451, "TailNum": "NA", "ActualElapsedTime": "91", "CRSElapsedTime": 79,
-    "AirTime": "NA", "ArrDelay": "23", "DepDelay": "11", "Origin": "SAN", "Dest": "SFO",
-    "Distance": "447", "TaxiIn": "NA", "TaxiOut": "NA", "Cancelled": 0,
+    "Year": 2024, "Month": 5, "DayofMonth": 6, "DayOfWeek": 1, "DepTime": "1502",
+    "CRSDepTime": 1505, "ArrTime": "1648", "CRSArrTime": 1650, "UniqueCarrier": "QQ",
+    "FlightNum": 88, "TailNum": "N0TEST", "ActualElapsedTime": "106", "CRSElapsedTime": 105,
+    "AirTime": "84", "ArrDelay": "-2", "DepDelay": "-3", "Origin": "XXA", "Dest": "XXB",
+    "Distance": "600", "TaxiIn": "8", "TaxiOut": "14", "Cancelled": 0,
     "CancellationCode": "NA", "Diverted": 0, "CarrierDelay": "NA", "WeatherDelay": "NA",
     "NASDelay": "NA", "SecurityDelay": "NA", "LateAircraftDelay": "NA",
     "IsArrDelayed": "NO", "IsDepDelayed": "NO",
@@ -34,7 +35,7 @@ def csv_line(row: tuple) -> str:
 def write_file(folder: str, relative: str, lines: list[str], trailing_newline: bool = False) -> str:
     path = os.path.join(folder, relative)
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = path + ".tmp"
+    tmp = os.path.join(os.path.dirname(path), "." + os.path.basename(path))  # readers skip hidden files
     with open(tmp, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + ("\n" if trailing_newline else ""))
     os.rename(tmp, path)  # land the file whole, as a mover would

@@ -18,7 +18,7 @@ def test_declared_schema_has_31_typed_columns():
 def test_permissive_read_of_odd_lines(spark, scratch_dir):
     # Deliberately malformed lines, made up for this test.
     good = csv_line(flight(FlightNum=1))
-    na_in_int = csv_line(flight(FlightNum=2)).replace(",730,", ",NA,", 1)
+    na_in_int = csv_line(flight(FlightNum=2)).replace(",1505,", ",NA,", 1)
     empty_field = csv_line(flight(FlightNum=3, DepTime=None))
     short = ",".join(good.split(",")[:10])
     long = good + ",extra,fields"
@@ -28,10 +28,10 @@ def test_permissive_read_of_odd_lines(spark, scratch_dir):
     rows = {r.FlightNum: r for r in df.collect()}
     assert df.count() == 5  # the blank line is skipped
     assert rows[2].CRSDepTime is None  # NA in an int column becomes NULL
-    assert rows[2].DepTime == "741"
+    assert rows[2].DepTime == "1502"
     assert rows[3].DepTime is None  # an empty field is NULL
-    assert rows[1].TailNum == "NA"  # NA text is kept as text
-    short_row = [r for r in df.collect() if r.FlightNum == 1451 or r.TailNum is None]
+    assert rows[2].WeatherDelay == "NA"  # NA text is kept as text
+    short_row = [r for r in df.collect() if r.TailNum is None]
     assert short_row, "a short row is padded with NULLs"
 
 
@@ -72,3 +72,46 @@ def test_schema_check_flags_a_wrong_type(spark):
     df.write.mode("overwrite").saveAsTable("schema_probe")
     report = {r.position: r.passed for r in flight_schema_check(spark, "schema_probe").collect()}
     assert report[1] is False and all(report[i] for i in range(2, 32))
+
+
+def test_files_of_any_name_are_read(spark, scratch_dir):
+    import gzip
+
+    write_file(scratch_dir, "part-00000", [csv_line(flight(FlightNum=1))])
+    write_file(scratch_dir, "b.CSV", [csv_line(flight(FlightNum=2))])
+    with gzip.open(f"{scratch_dir}/c.csv.gz", "wt") as file:
+        file.write(csv_line(flight(FlightNum=3)))
+    assert {r.FlightNum for r in read_flight_csv(spark, scratch_dir).collect()} == {1, 2, 3}
+    assert {r.FlightNum for r in read_flight_csv(spark, scratch_dir, name_pattern="part-*").collect()} == {1}
+
+
+def test_integers_beyond_64_bits_are_inferred_as_double(spark, scratch_dir):
+    write_file(scratch_dir, "a.csv", ["n", "1" * 25, "2"])
+    assert inferred_flight_layout(spark, scratch_dir).first()["inferred_type"] == "double"
+
+
+def test_file_reconciliation_in_a_folder_with_blanks_and_plus_signs(spark, scratch_dir):
+    from wayline.plans.flight_jobs import flight_load_reconciliation_by_file, flight_stamped_load
+
+    folder = f"{scratch_dir}/my land+ing"
+    write_file(folder, "a b+c.csv", [csv_line(flight())])
+    flight_stamped_load(spark, folder, "stamped_probe")
+    assert [(r.landing_file, r.passed) for r in flight_load_reconciliation_by_file(spark, folder, "stamped_probe").collect()] == [("a b+c.csv", True)]
+
+
+def test_a_line_break_after_digits_is_no_number(spark):
+    from pyspark.sql import functions as F
+    from wayline.functions.rows import is_numeric_text
+
+    df = spark.createDataFrame([("12",), ("12\n",), ("-3",)], "v string")
+    assert [r[0] for r in df.select(is_numeric_text(F.col("v"))).collect()] == [True, False, True]
+
+
+def test_quarantine_and_loaded_rows_add_up_to_the_folder(spark, scratch_dir):
+    from wayline.plans.flight_jobs import header_row_quarantine_load
+
+    header = ",".join(FLIGHT_COLUMNS)
+    write_file(scratch_dir, "a.csv", [header, csv_line(flight(FlightNum=1)), header])
+    loaded = header_row_quarantine_load(spark, scratch_dir, "clean_probe", "quarantine_probe")
+    assert [r.FlightNum for r in loaded.collect()] == [1]
+    assert [r.DepTime for r in spark.table("quarantine_probe").collect()] == ["DepTime", "DepTime"]

@@ -81,22 +81,58 @@ def test_upsert_keeps_rows_with_null_dates(spark):
     assert list(TRIP_COLUMNS) == trip_jobs.stored_trips(spark, table).columns
 
 
-def test_date_ranges_merge_consecutive_days():
+TRIPS = (
+    "trip_id long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "trip_distance double, fare_amount double, pickup_zip int, dropoff_zip int"
+)
+
+
+def _trip(trip_id, day, fare=5.0):
     import datetime as dt
 
-    from wayline.functions.dates import date_ranges
+    start = None if day is None else dt.datetime(2010, 1, 1, 9) + dt.timedelta(days=day)
+    return (trip_id, start, None, 1.0, fare, 1, 1)
 
-    d = dt.date
-    got = date_ranges([d(2024, 1, 3), d(2024, 1, 1), d(2024, 1, 2), None, d(2024, 1, 9), d(2024, 1, 2)])
-    assert got == [(d(2024, 1, 1), d(2024, 1, 4)), (d(2024, 1, 9), d(2024, 1, 10))]
 
+def test_a_trip_that_leaves_its_date_empty_is_stored_once(spark, scratch_dir):
+    table = f"{fresh_database(spark)}.trips"
+    trip_jobs.store_trips(spark.createDataFrame([_trip(1, 0), _trip(2, None), _trip(3, 4)], TRIPS), table)
+    resend = spark.createDataFrame([_trip(1, 7, 6.0), _trip(2, 7, 7.0)], TRIPS)
+    for _ in range(2):
+        trip_jobs.upsert_resent_trips(resend, table)
+        assert sorted((r.trip_id, r.fare_amount) for r in spark.table(table).collect()) == [(1, 6.0), (2, 7.0), (3, 5.0)]
 
-def test_large_date_sets_fall_back_to_semi_joins(spark, odd_dir):
-    """With the pruning limit at 0 every date set counts as large."""
-    trips, resend, table, _ = _setup(spark, odd_dir)
-    trip_jobs.upsert_resent_trips(resend, table, pruning_limit=0)
-    assert_same_bag(trip_jobs.stored_trips(spark, table), odd_dir, sql.TRIP_RESEND_UPSERT_SQL)
-    assert_same_bag(trip_jobs.resend_diff(trips, resend, pruning_limit=0), odd_dir, sql.TRIP_RESEND_DIFF_SQL)
+
+def test_thousands_of_separate_dates(spark):
+    trips = spark.createDataFrame([_trip(i, 2 * i) for i in range(4000)] + [_trip(9000, 3)], TRIPS)
+    resend = spark.createDataFrame([_trip(i, 2 * i, 5.0 + (i == 7)) for i in range(4000)], TRIPS)
+    assert sorted((r.trip_id, r.fare_amount, r["diff"]) for r in trip_jobs.resend_diff(trips, resend).collect()) == [(7, 5.0, 1), (7, 6.0, -1)]
+
+
+def test_a_resent_missing_date_refreshes_its_summary_row(spark):
+    database = fresh_database(spark)
+    trips = spark.createDataFrame([_trip(1, None), _trip(2, 1)], TRIPS)
+    trip_jobs.store_trips(trips, f"{database}.trips")
+    trip_jobs.trip_summary_job(trips, f"{database}.summary")
+    resend = spark.createDataFrame([_trip(1, None, 50.0)], TRIPS)
+    summary = trip_jobs.refresh_summary_dates(resend, f"{database}.trips", f"{database}.summary")
+    assert sorted(r.fare_amount for r in summary.collect()) == [5.0, 50.0]
+
+
+def test_a_merge_from_many_tasks_writes_few_files_a_date(spark):
+    table = f"{fresh_database(spark)}.trips"
+    trip_jobs.store_trips(spark.createDataFrame([_trip(1, 0)], TRIPS), table)
+    resend = spark.createDataFrame([_trip(i, i % 2) for i in range(160)], TRIPS).repartition(16)
+    trip_jobs.merge_resent_dates(resend, table)
+    assert len(spark.table(table).inputFiles()) <= 4
+
+
+def test_negative_zero_differs_from_zero(spark):
+    from wayline.operators.diff import bag_diff, duplicate_keys
+
+    left, right = (spark.createDataFrame([(1, x)], "k int, x double") for x in (0.0, -0.0))
+    assert sorted((str(r.x), r["diff"]) for r in bag_diff(left, right).collect()) == [("-0.0", -1), ("0.0", 1)]
+    assert duplicate_keys(left.union(right), "k").first()["identical"] is False
 
 
 def test_upsert_leaves_only_the_stored_table(spark, small_dir):

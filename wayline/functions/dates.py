@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,27 +22,11 @@ def flight_date(year: str = "Year", month: str = "Month", day: str = "DayofMonth
     return ts.cast("date")
 
 
-def date_ranges(dates) -> list[tuple[dt.date, dt.date]]:
-    """Sorted, merged [start, end) day ranges covering ``dates``."""
-    ranges: list[tuple[dt.date, dt.date]] = []
-    for day in sorted(set(d for d in dates if d is not None)):
-        if ranges and ranges[-1][1] == day:
-            ranges[-1] = (ranges[-1][0], day + dt.timedelta(days=1))
-        else:
-            ranges.append((day, day + dt.timedelta(days=1)))
-    return ranges
-
-
-def on_dates(column: str, dates, timestamp_type: str = "timestamp_ntz") -> Column:
-    """Rows whose calendar date of the timestamp ``column`` is one of
-    ``dates``, written as timestamp ranges (consecutive days merged) so the
-    Parquet scan can skip row groups by their min/max statistics."""
-    c = F.col(column)
-    ranges = date_ranges(dates)
-    if not ranges:
+def within_days(column: str, first: dt.date | None, last: dt.date | None, timestamp_type: str = "timestamp_ntz") -> Column:
+    """Rows whose timestamp ``column`` falls on a day from ``first`` to
+    ``last``, written as a time range so the Parquet scan can skip row groups
+    by their statistics. No row when there are no days."""
+    if first is None or last is None:
         return F.lit(False)
-    terms = [
-        (c >= F.lit(start.isoformat()).cast(timestamp_type)) & (c < F.lit(end.isoformat()).cast(timestamp_type))
-        for start, end in ranges
-    ]
-    return reduce(lambda a, b: a | b, terms)
+    start, end = first.isoformat(), (last + dt.timedelta(days=1)).isoformat()
+    return (F.col(column) >= F.lit(start).cast(timestamp_type)) & (F.col(column) < F.lit(end).cast(timestamp_type))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayline.layout import FLIGHT_STRING_COLUMNS
 
 # An optionally signed run of ASCII digits, the shape of a minutes value.
-NUMERIC_TEXT = r"^[+-]?[0-9]+$"
+NUMERIC_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def is_header_row(string_columns: tuple[str, ...] = FLIGHT_STRING_COLUMNS) -> Column:

@@ -1,73 +1,36 @@
 """Row caps.
 
-``any_rows`` keeps any n rows.  A ``limit`` in the middle of a plan runs
-every scan task and sends up to n rows from each to one task; for a
-bounded cap Spark's incremental ``take`` is used instead - it scans one
-partition, then a growing number, until n rows are found - and only those
-n rows form the result.
-``smallest_rows`` keeps the n rows that sort first, which makes a cap
-repeatable.  A plain ``orderBy().limit(n)`` sends up to n rows from every
-task to one merging task; on a large table that funnel (n x tasks rows) is
-the bottleneck.  So, when the table is much larger than n, the first sort
-key is bounded first: a small random sample of keys gives a cutoff whose
-rank is comfortably above n, a pushed-down count confirms at least n rows
-fall at or below it (widening the cutoff if not), and only those rows go
-into the final top-n.  The result is exactly the plain top-n.
+``any_rows`` keeps any n rows, ``smallest_rows`` the n rows that sort first,
+which makes a cap repeatable. A plain top-n sends up to n rows from every task to
+one merging task; here an approximate quantile first bounds the sort key, so the
+merge sees little more than n rows in all.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this many rows per kept row the plain top-n is already cheap.
-_CUTOFF_MIN_RATIO = 50
-# Expected number of sampled keys at or below the first cutoff guess.
-_SAMPLE_KEYS_BELOW_CUTOFF = 64
-
-
-# Caps up to this many rows are fetched incrementally with ``take``.
-TAKE_LIMIT = 10_000
+# The approximate quantile is off by at most one row in so many.
+_ACCURACY = 100_000
 
 
 def any_rows(df: DataFrame, n: int) -> DataFrame:
     """Any ``n`` rows (all if fewer); which rows is unspecified."""
-    if n > TAKE_LIMIT or df.isStreaming:
-        return df.limit(n)
-    return df.sparkSession.createDataFrame(df.take(n), df.schema)
-
-
-def _sort_columns(order_by: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in order_by]
+    return df.limit(n)
 
 
-def smallest_rows(df: DataFrame, n: int, order_by: list[str], seed: int = 17) -> DataFrame:
+def smallest_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
     """The ``n`` rows that sort first by ``order_by`` (NULLs last), repeats
-    counted separately; all rows if there are fewer."""
-    ordered = _sort_columns(order_by)
-    total = df.count()
-    if total <= n * _CUTOFF_MIN_RATIO:
-        return df.orderBy(*ordered).limit(n)
-    key = order_by[0]
-    keys = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-    # Aim for a cutoff whose expected rank is 4n: pick the j-th smallest
-    # sampled key with j = 4n * fraction, fraction sized so j is about 64.
-    fraction = min(1.0, _SAMPLE_KEYS_BELOW_CUTOFF / (4.0 * n))
-    rank_in_sample = max(1, math.ceil(4 * n * fraction))
-    cutoff = None
-    for attempt in range(6):
-        sample = keys.sample(fraction=fraction, seed=seed + attempt)
-        row = sample.orderBy("k").limit(rank_in_sample).agg(F.max("k").alias("c"), F.count(F.lit(1)).alias("m")).first()
-        candidate = row["c"] if row is not None and row["m"] >= rank_in_sample else None
-        if candidate is not None and df.where(F.col(key) <= F.lit(candidate)).count() >= n:
-            cutoff = candidate
-            break
-        fraction = min(1.0, fraction * 4)
-        rank_in_sample = max(1, math.ceil(4 * n * fraction))
-        if fraction >= 1.0:
-            break
-    if cutoff is None:
-        return df.orderBy(*ordered).limit(n)
-    return df.where(F.col(key) <= F.lit(cutoff)).orderBy(*ordered).limit(n)
+    counted separately; all rows if there are fewer.
+
+    The first column of ``order_by`` must be numeric. Its quantile is taken and
+    compared as a double, which keeps the order of large integers."""
+    key = F.col(order_by[0]).cast("double")
+    known = df.agg(F.count(order_by[0])).first()[0]
+    share = min(1.0, (n + 1) / max(known, 1) + 2 / _ACCURACY)
+    bound = df.agg(F.percentile_approx(key, share, _ACCURACY)).first()[0]
+    below = key <= F.lit(bound)
+    if known < n:
+        below = F.coalesce(below, F.lit(True))
+    return df.where(below).orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)

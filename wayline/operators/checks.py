@@ -46,14 +46,16 @@ def compare_metrics(
 
 
 def raise_if_failed(report: DataFrame, what: str, passed: str = "passed", sample: int = 20) -> DataFrame:
-    """Raise ``CheckFailed`` when any row of ``report`` did not pass; only
-    up to ``sample`` failing rows are brought back for the message."""
-    failing = report.where(~F.coalesce(F.col(passed), F.lit(False)))
-    rows = failing.limit(sample).collect()
-    if rows:
-        shown = "; ".join(str(r.asDict()) for r in rows)
+    """Return ``report``, or raise ``CheckFailed`` when a row of it did not pass.
+
+    The report has one row per metric. It is computed once: its rows are
+    fetched, looked at and returned as they are."""
+    rows = report.collect()
+    failing = [r for r in rows if not r[passed]]
+    if failing:
+        shown = "; ".join(str(r.asDict()) for r in failing[:sample])
         raise CheckFailed(f"{what} failed: {shown}")
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def relative_close(a: Column, b: Column, tolerance: float) -> Column:

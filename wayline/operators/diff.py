@@ -8,7 +8,7 @@ tolerance); NULL equals NULL because grouping treats NULLs as one value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,26 @@ def _check_same_schema(left: DataFrame, right: DataFrame, columns: list[str]) ->
             raise SchemaMismatch(f"column {c!r}: {lt[c.lower()]} vs {rt[c.lower()]}")
 
 
+def _sign_flags(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """For every floating-point column, whether it holds -0.0, which grouping takes for 0.0."""
+    floats = {f.name.lower() for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    return {
+        c: F.when(F.col(c) == 0, F.col(c).cast("string").startswith("-")).otherwise(False)
+        for c in columns
+        if c.lower() in floats
+    }
+
+
+def _group_exact(df: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per distinct row over ``columns``, with -0.0 and 0.0 apart."""
+    flags = _sign_flags(df, columns)
+    names = {c: f"_negative_zero_{i}" for i, c in enumerate(flags)}
+    grouped = df.withColumns({names[c]: flag for c, flag in flags.items()}) if flags else df
+    grouped = grouped.groupBy(*columns, *names.values()).agg(*aggregates)
+    restored = {c: F.when(F.col(n), F.lit(-0.0).cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, n in names.items()}
+    return (grouped.withColumns(restored) if restored else grouped).drop(*names.values())
+
+
 def bag_diff(left: DataFrame, right: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows whose count differs between ``left`` and ``right``, with
     ``diff`` = left count - right count (never 0).  Empty means equal bags."""
@@ -35,8 +55,7 @@ def bag_diff(left: DataFrame, right: DataFrame, columns: list[str] | None = None
         right.select(*columns, F.lit(-1).cast("bigint").alias("_side"))
     )
     return (
-        tagged.groupBy(*columns)
-        .agg(F.sum("_side").alias("diff"))
+        _group_exact(tagged, columns, F.sum("_side").alias("diff"))
         .where(F.col("diff") != 0)
     )
 
@@ -45,8 +64,7 @@ def duplicate_rows(df: DataFrame, columns: list[str], alias: str = "copies") ->
     """Distinct rows (over ``columns``) occurring at least twice, with their
     number of occurrences."""
     return (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias(alias))
+        _group_exact(df, columns, F.count(F.lit(1)).alias(alias))
         .where(F.col(alias) >= 2)
     )
 
@@ -59,7 +77,7 @@ def duplicate_keys(df: DataFrame, key: str, columns: list[str] | None = None) ->
     number of distinct variants is counted, so a hot key never gathers its
     raw rows in one task."""
     columns = list(columns or df.columns)
-    variants = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    variants = _group_exact(df, columns, F.count(F.lit(1)).alias("_n"))
     return (
         variants.groupBy(key)
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.dates import flight_date
 from wayline.layout import FLIGHT_COLUMNS
-from wayline.operators.small_sets import small_value_set
+from wayline.operators.matching import rows_with_values
 from wayline.workspace import new_folder
 
 _LOW32 = 0xFFFFFFFF
@@ -86,12 +86,8 @@ def _same_bags(flights: DataFrame, pairs: DataFrame, columns: list[str]) -> Data
     have the same row count, so a one-to-one match means equal bags.  The
     join sorts on four narrow keys; wide rows are only compared once
     matched."""
-    involved = pairs.select(F.col("landing_file").alias("f")).union(pairs.select(F.col("original_file").alias("f")))
-    names = small_value_set(involved, "f")
-    if names is not None:
-        scoped = flights.where(F.col("landing_file").isin(names))
-    else:
-        scoped = flights.join(involved.distinct().withColumnRenamed("f", "landing_file"), "landing_file", "left_semi")
+    involved = pairs.select("landing_file").union(pairs.select("original_file"))
+    scoped = rows_with_values(flights, involved, "landing_file")
     h1, h2 = row_hashes(columns)
     same_hashes = Window.partitionBy("landing_file", "_h1", "_h2").orderBy(*columns)
     numbered = scoped.select("landing_file", h1.alias("_h1"), h2.alias("_h2"), *columns).withColumn(

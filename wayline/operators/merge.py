@@ -11,30 +11,18 @@ and keeps a failed run from touching it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators.small_sets import MAX_PRUNING_VALUES, small_value_set
+from wayline.operators.matching import rows_with_values
 from wayline.operators.tables import quote_table, replace_partitions, staging_name
+from wayline.workspace import quote_identifier
 
 
-def partition_filter(
-    spark: SparkSession, values: DataFrame, column: str, limit: int = MAX_PRUNING_VALUES
-) -> tuple[Column | None, DataFrame]:
-    """A filter on ``column`` matching the distinct values in ``values``.
-
-    When the value set is small (it is a set of dates) it becomes a literal
-    predicate the scan uses to prune partitions; otherwise the distinct
-    values are returned for a semi-join and the predicate is None."""
-    distinct = values.select(column).distinct()
-    found = small_value_set(values, column, limit)
-    if found is None:
-        return None, distinct
-    literals = [v for v in found if v is not None]
-    predicate = F.col(column).isin(literals) if literals else F.lit(False)
-    if len(literals) < len(found):
-        predicate = predicate | F.col(column).isNull()
-    return predicate, distinct
+def _gathered(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` gathered by the table's partitions, so a small partition gets one file."""
+    columns = [c.name for c in rows.sparkSession.catalog.listColumns(table) if c.isPartition]
+    return rows.hint("rebalance", *columns)
 
 
 def _stage(df: DataFrame, table: str) -> tuple[DataFrame, str]:
@@ -44,13 +32,29 @@ def _stage(df: DataFrame, table: str) -> tuple[DataFrame, str]:
     return spark.table(staging), staging
 
 
-def _overwrite_from_stage(rows: DataFrame, table: str) -> None:
+def _overwrite_from_stage(rows: DataFrame, table: str, touched: DataFrame, column: str) -> None:
+    """Make ``rows`` the whole content of the ``touched`` partitions of ``table``.
+
+    A partition overwrite only replaces partitions that still have rows; those
+    left without any are dropped afterwards."""
     spark = rows.sparkSession
-    staged, staging = _stage(rows, table)
+    emptied_name = staging_name(table, "emptied")
+    staged, staging = _stage(_gathered(rows, table), table)
     try:
-        replace_partitions(staged, table)
+        kept = staged.select(F.col(column).alias("_kept")).distinct()
+        emptied = touched.select(column).distinct().join(kept, F.col(column).eqNullSafe(F.col("_kept")), "left_anti")
+        emptied.write.format("parquet").saveAsTable(emptied_name)
+        replace_partitions(_gathered(staged, table), table)
+        for row in spark.table(emptied_name).select(F.col(column).cast("string")).toLocalIterator():
+            _drop_partition(spark, table, column, row[0])
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(staging)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_table(emptied_name)}")
+
+
+def _drop_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+    literal = "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS PARTITION ({quote_identifier(column)} = {literal})")
 
 
 def replace_whole_partitions(rows: DataFrame, table: str) -> None:
@@ -60,7 +64,7 @@ def replace_whole_partitions(rows: DataFrame, table: str) -> None:
     ``rows`` must not read ``table`` itself (a redelivery, or rows derived
     from another table); Spark writes the new partitions to a staging folder
     and swaps them in only when every task has succeeded."""
-    replace_partitions(rows, table)
+    replace_partitions(_gathered(rows, table), table)
 
 
 def upsert_by_key(
@@ -68,7 +72,6 @@ def upsert_by_key(
     updates: DataFrame,
     key: str,
     partition_column: str,
-    pruning_limit: int = MAX_PRUNING_VALUES,
 ) -> None:
     """Merge ``updates`` into ``table`` by ``key``: every stored row of an
     updated key gives way to the key's update row(s); new keys are inserted;
@@ -82,12 +85,7 @@ def upsert_by_key(
     keys = updates.select(key).distinct()
     old_versions = stored.join(keys, key, "left_semi").select(partition_column)
     touched = old_versions.unionByName(updates.select(partition_column))
-    predicate, distinct = partition_filter(spark, touched, partition_column, pruning_limit)
-    if predicate is not None:
-        scope = stored.where(predicate)
-    else:
-        same_partition = F.col(f"s.{partition_column}").eqNullSafe(F.col(f"d.{partition_column}"))
-        scope = stored.alias("s").join(distinct.alias("d"), same_partition, "left_semi").select(*stored.columns)
-    kept = scope.join(keys, key, "left_anti")
+    scope = rows_with_values(stored, touched, partition_column)
+    kept = scope.join(keys, key, "left_anti").select(*stored.columns)
     rewritten = kept.unionByName(updates.select(*stored.columns))
-    _overwrite_from_stage(rewritten, table)
+    _overwrite_from_stage(rewritten, table, touched, partition_column)

@@ -18,7 +18,7 @@ from wayline.operators.caps import any_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed
 from wayline.operators.tables import append_table, reset_table
 from wayline.sources.flight_csv import flight_file_stream, read_flight_csv
-from wayline.streaming.sinks import drain_new_files
+from wayline.streaming.sinks import CHECKPOINT_PROPERTY, drain_new_files
 from wayline.workspace import new_folder, qualified_path
 
 # Table property naming the folder that records which files a table has loaded.
@@ -71,7 +71,12 @@ def flight_incremental_load(
     log lives in a table property, so the next run picks it up.  A file
     redelivered under a new name is a new file; repeated lines stay.  With
     ``max_files_per_trigger`` a large backlog is taken in bounded batches."""
-    log = _table_property(spark, table, FILE_LOG_PROPERTY) or new_folder(spark, "loaded-files")
+    # a first run that broke off has recorded the checkpoint, but not yet the log
+    log = (
+        _table_property(spark, table, FILE_LOG_PROPERTY)
+        or _table_property(spark, table, CHECKPOINT_PROPERTY)
+        or new_folder(spark, "loaded-files")
+    )
     drain_new_files(flight_file_stream(spark, folder, max_files_per_trigger), table, log)
     spark.sql(
         f"ALTER TABLE IDENTIFIER(:t) SET TBLPROPERTIES ('{FILE_LOG_PROPERTY}' = :log)",
@@ -156,6 +161,7 @@ def header_row_quarantine_load(spark: SparkSession, folder: str, table: str, qua
 def _relative_to(root_uri: str, path: Column) -> Column:
     """``path`` below ``root_uri`` as a relative path (unchanged if outside)."""
     prefix = root_uri.rstrip("/") + "/"
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # file paths are encoded, but keep their plus signs
     return F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path)
 
 

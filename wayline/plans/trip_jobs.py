@@ -9,14 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.dates import on_dates, pickup_date
+from wayline.functions.dates import pickup_date, within_days
 from wayline.layout import TRIP_COLUMNS
 from wayline.operators.aggregates import TRIP_MEASURES, trip_summary
 from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
-from wayline.operators.merge import partition_filter, replace_whole_partitions, upsert_by_key
-from wayline.operators.small_sets import MAX_PRUNING_VALUES, small_value_set
+from wayline.operators.matching import rows_with_values
+from wayline.operators.merge import replace_whole_partitions, upsert_by_key
 from wayline.operators.profiles import key_grain_profile
 from wayline.operators.tables import overwrite_table, reset_table
 from wayline.sources.sql_text import run_sql_file
@@ -197,11 +197,11 @@ def merge_resent_dates(resend: DataFrame, trips_table: str) -> DataFrame:
     return stored_trips(resend.sparkSession, trips_table)
 
 
-def upsert_resent_trips(resend: DataFrame, trips_table: str, pruning_limit: int = MAX_PRUNING_VALUES) -> DataFrame:
+def upsert_resent_trips(resend: DataFrame, trips_table: str) -> DataFrame:
     """Merge the redelivery by trip_id: stored rows of a resent id (repeats
     included) give way to its resent row, new ids are inserted, withdrawn
     trips stay.  Idempotent on replay."""
-    upsert_by_key(trips_table, _dated(resend), "trip_id", "pickup_date", pruning_limit)
+    upsert_by_key(trips_table, _dated(resend), "trip_id", "pickup_date")
     return stored_trips(resend.sparkSession, trips_table)
 
 
@@ -210,29 +210,21 @@ def refresh_summary_dates(resend: DataFrame, trips_table: str, summary_table: st
     summary partitions of the resent dates from the merged trips."""
     spark = resend.sparkSession
     merge_resent_dates(resend, trips_table)
-    predicate, distinct = partition_filter(spark, _dated(resend), "pickup_date")
-    merged = spark.table(trips_table)
-    if predicate is not None:
-        scope = merged.where(predicate)
-    else:
-        scope = merged.join(distinct, "pickup_date", "left_semi")
+    scope = rows_with_values(spark.table(trips_table), _dated(resend), "pickup_date")
     replace_whole_partitions(trip_summary(scope), summary_table)
     return read_summary(spark, summary_table)
 
 
-def resend_diff(trips: DataFrame, resend: DataFrame, pruning_limit: int = MAX_PRUNING_VALUES) -> DataFrame:
+def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
     """Bag diff of the stored trips of the resent dates against the
     redelivery (diff = stored count - resent count, never 0).
 
-    The resent dates are a small set (checked); they become pickup-time
-    ranges that the trips scan pushes down to Parquet.  Past the size check
-    the trips are semi-joined with the dates instead."""
-    dates = resend.select(pickup_date().alias("pickup_date"))
-    values = small_value_set(dates, "pickup_date", pruning_limit)
-    if values is not None:
-        time_type = trips.schema["tpep_pickup_datetime"].dataType.simpleString()
-        left = trips.where(on_dates("tpep_pickup_datetime", values, time_type))
-    else:
-        dated = trips.withColumn("pickup_date", pickup_date())
-        left = dated.join(dates.distinct(), "pickup_date", "left_semi")
+    The first and last resent date bound the trips scan; a semi-join then
+    keeps the resent dates."""
+    dates = resend.select(pickup_date().alias("pickup_date")).distinct()
+    first, last = dates.agg(F.min("pickup_date"), F.max("pickup_date")).first()
+    time_type = trips.schema["tpep_pickup_datetime"].dataType.simpleString()
+    bounded = trips.where(within_days("tpep_pickup_datetime", first, last, time_type) | F.col("tpep_pickup_datetime").isNull())
+    dated = bounded.withColumn("_date", pickup_date())
+    left = dated.join(dates, F.col("_date").eqNullSafe(F.col("pickup_date")), "left_semi")
     return bag_diff(left.select(*TRIP_COLUMNS), resend.select(*TRIP_COLUMNS))

@@ -5,7 +5,8 @@ layout.  They are read by position with the declared schema: ``NA`` stays
 text, empty fields and unparsable integers become NULL, blank lines are
 skipped, short rows are padded and long rows cut (Spark's permissive
 mode).  Files may sit in nested date folders, so the folder is listed
-recursively; only ``*.csv`` files are read.
+recursively.  Every file counts whatever its name, compressed ones included;
+``name_pattern`` (a glob such as ``*.csv``) narrows a read to some of them.
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ _READ_OPTIONS = {
     "header": "false",
     "mode": "PERMISSIVE",
     "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
 }
 
 
-def read_flight_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def _named(name_pattern: str | None) -> dict[str, str]:
+    return {"pathGlobFilter": name_pattern} if name_pattern else {}
+
+
+def read_flight_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, name_pattern: str | None = None
+) -> DataFrame:
     """Batch read of a flight folder with the declared schema (no inference)."""
-    return spark.read.format("csv").options(**_READ_OPTIONS).schema(schema or flight_schema()).load(path)
+    return spark.read.format("csv").options(**_READ_OPTIONS, **_named(name_pattern)).schema(schema or flight_schema()).load(path)
 
 
 def flight_file_stream(
@@ -34,17 +40,18 @@ def flight_file_stream(
     path: str,
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
+    name_pattern: str | None = None,
 ) -> DataFrame:
     """Incremental file source: reads the files already present, then each
     new file exactly once (progress is kept by the sink's checkpoint)."""
-    reader = spark.readStream.format("csv").options(**_READ_OPTIONS).schema(schema or flight_schema())
+    reader = spark.readStream.format("csv").options(**_READ_OPTIONS, **_named(name_pattern)).schema(schema or flight_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
 
 
 def read_flight_csv_with_header(
-    spark: SparkSession, path: str, sampling_ratio: float = 1.0
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, name_pattern: str | None = None
 ) -> DataFrame:
     """Read files whose first line names the columns, inferring the types.
 
@@ -56,7 +63,7 @@ def read_flight_csv_with_header(
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .options(**_named(name_pattern))
         .load(path)
     )
 
@@ -66,7 +73,7 @@ def _type_label(data_type: T.DataType) -> str:
         return "int"
     if isinstance(data_type, T.LongType):
         return "bigint"
-    if isinstance(data_type, T.DoubleType):
+    if isinstance(data_type, (T.DoubleType, T.DecimalType)):  # integers beyond 64 bits are inferred as decimals
         return "double"
     if isinstance(data_type, T.BooleanType):
         return "boolean"

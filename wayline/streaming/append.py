@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,15 +22,31 @@ from wayline.operators.tables import (
     HiddenAppend,
     append_table,
     is_stream_fed,
+    quote_table,
     replace_partitions,
     table_exists,
 )
+from wayline.streaming.sinks import CheckpointMismatch, checkpoint_started
+from wayline.workspace import qualified_path
 
 LOAD_COLUMN = "load_id"
 
 
-def _writer_id(checkpoint_location: str) -> str:
-    return "stream-" + hashlib.sha1(checkpoint_location.rstrip("/").encode()).hexdigest()[:12]
+def _writer_id(spark: SparkSession, checkpoint_location: str) -> str:
+    location = qualified_path(spark, checkpoint_location)
+    return "stream-" + hashlib.sha1(location.encode()).hexdigest()[:12]
+
+
+def _guard_streamed_loads(spark: SparkSession, table: str, checkpoint_location: str) -> None:
+    """Refuse a checkpoint without progress on a table that holds streamed loads.
+
+    It would read files again that are already in the table, and a recreated
+    one would also count its batches from 0 and overwrite earlier loads."""
+    if not table_exists(spark, table) or checkpoint_started(spark, qualified_path(spark, checkpoint_location)):
+        return
+    loads = spark.sql(f"SHOW PARTITIONS {quote_table(table)}").where(F.col("partition").contains(f"{LOAD_COLUMN}=stream-"))
+    if loads.limit(1).count():
+        raise CheckpointMismatch(f"{table} already holds streamed loads, but {checkpoint_location} has no progress")
 
 
 def _write_load(rows: DataFrame, table: str, load_id: str) -> None:
@@ -45,7 +61,7 @@ def _write_load(rows: DataFrame, table: str, load_id: str) -> None:
 def append_micro_batch(batch: DataFrame, table: str, checkpoint_location: str, batch_id: int) -> None:
     """Write one micro-batch as the load ``<writer>-<batch_id>``, replacing
     whatever an earlier attempt of the same batch wrote."""
-    _write_load(batch, table, f"{_writer_id(checkpoint_location)}-{batch_id}")
+    _write_load(batch, table, f"{_writer_id(batch.sparkSession, checkpoint_location)}-{batch_id}")
 
 
 def append_frame(df: DataFrame, table: str, checkpoint_location: str | None = None) -> StreamingQuery | None:
@@ -64,6 +80,7 @@ def append_frame(df: DataFrame, table: str, checkpoint_location: str | None = No
         return None
     if not checkpoint_location:
         raise ValueError("a streaming append needs a checkpoint location")
+    _guard_streamed_loads(spark, table, checkpoint_location)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         append_micro_batch(batch, table, checkpoint_location, batch_id)

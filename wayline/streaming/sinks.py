@@ -26,7 +26,7 @@ class CheckpointMismatch(RuntimeError):
 CHECKPOINT_PROPERTY = "wayline.stream_checkpoint"
 
 
-def _checkpoint_started(spark: SparkSession, checkpoint_location: str) -> bool:
+def checkpoint_started(spark: SparkSession, checkpoint_location: str) -> bool:
     """A query has run on this checkpoint (Spark writes its ``metadata``
     file when a query first starts, before any batch)."""
     return path_exists(spark, f"{checkpoint_location.rstrip('/')}/metadata")
@@ -50,7 +50,7 @@ def guard_checkpoint(spark: SparkSession, table: str, checkpoint_location: str)
     if not checkpoint_location:
         raise ValueError("a checkpoint location is required")
     location = qualified_path(spark, checkpoint_location)
-    started = _checkpoint_started(spark, location)
+    started = checkpoint_started(spark, location)
     if not table_exists(spark, table):
         if started:
             raise CheckpointMismatch(f"{location} has progress but {table} does not exist")
