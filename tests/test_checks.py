@@ -65,8 +65,9 @@ def test_key_reconciliation_catches_a_renamed_key(trips):
         F.when((F.col("pickup_date") == F.lit(first.pickup_date)) & (F.col("pickup_zip") == F.lit(first.pickup_zip)), F.lit(-7))
         .otherwise(F.col("pickup_zip")),
     )
-    # The counts still agree, so only the key check sees the change.
-    assert _passed(trip_summary_reconciliation(trips, renamed))
+    # The counts still agree, so only the keys show the change.
+    report = {r.metric: r.passed for r in trip_summary_reconciliation(trips, renamed).collect()}
+    assert report == {"dt_count": True, "rows": True, "shared_keys": False}
     diffs = {(r.pickup_zip, r.diff) for r in trip_summary_key_reconciliation(trips, renamed).collect()}
     assert diffs == {(-7, 1), (first.pickup_zip, -1)}
 
@@ -74,7 +75,7 @@ def test_key_reconciliation_catches_a_renamed_key(trips):
 def test_raise_if_failed(spark):
     good = spark.createDataFrame([("rows", True)], "metric string, passed boolean")
     bad = spark.createDataFrame([("rows", True), ("dt_count", False)], "metric string, passed boolean")
-    assert raise_if_failed(good, "probe") is good
+    assert raise_if_failed(good, "probe").collect() == good.collect()
     with pytest.raises(CheckFailed, match="dt_count"):
         raise_if_failed(bad, "probe")
 
@@ -122,3 +123,13 @@ def test_bag_diff_property(spark, left, right):
     signed = {row: n for row, n in expected.items() if n}
     assert {(r.k, r.v, r.s): r.diff for r in diff} == signed
     assert (len(diff) == 0) == (Counter(left) == Counter(right))
+
+
+def test_totals_check_sees_a_dropped_row_without_sums(spark):
+    import datetime as dt
+
+    columns = "tpep_pickup_datetime timestamp_ntz, pickup_zip int, trip_distance double, fare_amount double"
+    trips = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1, 2.0, 3.0), (dt.datetime(2024, 1, 2), None, None, None)], columns)
+    summary = trip_summary(trips)
+    assert _passed(trip_summary_totals_check(trips, summary))
+    assert not _passed(trip_summary_totals_check(trips, summary.where("pickup_zip = 1")))

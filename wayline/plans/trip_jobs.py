@@ -88,16 +88,28 @@ def summary_counts(summary: DataFrame) -> DataFrame:
 
 
 def trip_summary_reconciliation(trips: DataFrame, summary: DataFrame) -> DataFrame:
-    """Dates and rows of a stored summary against its source: distinct
-    non-NULL dates, and rows against distinct (date, zip) pairs."""
-    return compare_metrics(
-        summary_counts(summary),
-        key_grain_profile(trips),
-        ["dt_count", "rows"],
-        key="metric",
-        left_name="summary_value",
-        right_name="source_value",
+    """A stored summary against its source: distinct non-NULL dates, rows
+    against distinct (date, zip) pairs, and the pairs that both have, which
+    tells a summary row with a wrong key.  NULL keys are equal."""
+    source = trips.select(pickup_date().alias("pickup_date"), "pickup_zip", F.lit(0).alias("stored"), F.lit(1).alias("known"))
+    stored = summary.select("pickup_date", "pickup_zip", F.lit(1).alias("stored"), F.lit(0).alias("known"))
+    keys = source.unionByName(stored).groupBy("pickup_date", "pickup_zip").agg(
+        F.sum("stored").alias("stored"), F.max("known").alias("known")
+    )
+    in_summary, in_source, pairs = F.col("stored") > 0, F.col("known") > 0, F.count_if(F.col("known") > 0)
+    values = {
+        "dt_count": (
+            F.count_distinct(F.when(in_summary, F.col("pickup_date"))),
+            F.count_distinct(F.when(in_source, F.col("pickup_date"))),
+        ),
+        "rows": (F.coalesce(F.sum("stored"), F.lit(0)), pairs),
+        "shared_keys": (F.count_if(in_summary & in_source), pairs),
+    }
+    one_row = keys.agg(
+        *[F.struct(s.alias("summary_value"), t.alias("source_value")).alias(name) for name, (s, t) in values.items()]
     )
+    rows = F.array(*[F.struct(F.lit(name).alias("metric"), f"{name}.summary_value", f"{name}.source_value") for name in values])
+    return one_row.select(F.inline(rows)).withColumn("passed", F.col("summary_value") == F.col("source_value"))
 
 
 def trip_summary_key_reconciliation(trips: DataFrame, summary: DataFrame) -> DataFrame:
@@ -112,19 +124,22 @@ def trip_summary_key_reconciliation(trips: DataFrame, summary: DataFrame) -> Dat
 
 def trip_summary_totals_check(trips: DataFrame, summary: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Distance and fare totals of the summary against the source totals,
-    equal within ``tolerance`` relative to the larger magnitude."""
+    equal within ``tolerance`` relative to the larger magnitude, and its rows
+    against the source's distinct (date, zip) pairs, which must be equal."""
     measures = list(TRIP_MEASURES)
-    source = trips.agg(*[F.sum(m).alias(m) for m in measures])
-    stored = summary.agg(*[F.sum(m).alias(m) for m in measures])
+    pair = F.struct(pickup_date().alias("pickup_date"), "pickup_zip")
+    source = trips.agg(*[F.sum(m).alias(m) for m in measures], F.count_distinct(pair).alias("rows"))
+    stored = summary.agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("rows"))
+    left, right = F.col("summary_total"), F.col("source_total")
     return compare_metrics(
         stored,
         source,
-        measures,
+        [*measures, "rows"],
         key="measure",
         left_name="summary_total",
         right_name="source_total",
         cast="double",
-        passed=relative_close(F.col("summary_total"), F.col("source_total"), tolerance),
+        passed=F.when(F.col("measure") == "rows", left == right).otherwise(relative_close(left, right, tolerance)),
     ).select("measure", "source_total", "summary_total", "passed")
 
 

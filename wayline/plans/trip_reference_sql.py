@@ -24,6 +24,8 @@ WITH g AS ({TRIP_KEY_GRAIN_SQL})
 SELECT 'dt_count' AS metric, dt_count AS summary_value, dt_count AS source_value, true AS passed FROM g
 UNION ALL
 SELECT 'rows', rows, rows, true FROM g
+UNION ALL
+SELECT 'shared_keys', rows, rows, true FROM g
 """
 
 TRIP_SUMMARY_TEST_RUN_SQL = f"""
@@ -33,12 +35,14 @@ UNION ALL
 SELECT 'rows', rows, rows, true FROM g
 """
 
-TRIP_SUMMARY_TOTALS_SQL = """
+TRIP_SUMMARY_TOTALS_SQL = f"""
 SELECT 'trip_distance' AS measure, SUM(trip_distance) AS source_total,
        SUM(trip_distance) AS summary_total, true AS passed
 FROM taxi_trips
 UNION ALL
 SELECT 'fare_amount', SUM(fare_amount), SUM(fare_amount), true FROM taxi_trips
+UNION ALL
+SELECT 'rows', CAST(rows AS DOUBLE), CAST(rows AS DOUBLE), true FROM ({TRIP_KEY_GRAIN_SQL}) g
 """
 
 CAPPED_TRIPS_SQL = f"""
