@@ -27,7 +27,7 @@ def test_trip_jobs_on_no_trips(spark, small_dir):
     assert all(r.passed for r in report.collect())
     totals = {r.measure: (r.source_total, r.summary_total, r.passed) for r in
               trip_jobs.trip_summary_totals_check(trips, trip_jobs.read_summary(spark, f"{database}.trip_summary")).collect()}
-    assert totals == {"trip_distance": (None, None, True), "fare_amount": (None, None, True)}
+    assert totals == {"trip_distance": (None, None, True), "fare_amount": (None, None, True), "rows": (0.0, 0.0, True)}
     assert trip_daily_totals(trips).count() == 0
 
 

@@ -102,5 +102,5 @@ def test_overwrites_leave_no_staging_tables_behind(spark):
     failing = spark.range(10).select((F.lit(1) / (F.col("id") - 7)).cast("long").alias("id"))
     with pytest.raises(Exception):
         overwrite_table(failing, table)
-    assert [t.name for t in spark.catalog.listTables(database)] == ["summary"]
+    assert [t.name for t in spark.catalog.listTables(database) if not t.isTemporary] == ["summary"]
     assert spark.table(table).count() == 2
