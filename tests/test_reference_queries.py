@@ -43,6 +43,8 @@ CASES = [
     (flight_runs.late_flight_files, fsql.LATE_FLIGHT_FILES_SQL),
     (flight_runs.replayed_flight_files, fsql.REPLAYED_FLIGHT_FILES_SQL),
     (flight_runs.departure_delay_quantiles_by_origin, fsql.DEPARTURE_DELAY_QUANTILES_BY_ORIGIN_SQL),
+    (flight_runs.flight_route_delay_daily, fsql.FLIGHT_ROUTE_DELAY_DAILY_SQL),
+    (flight_runs.delay_minutes_by_cause, fsql.DELAY_MINUTES_BY_CAUSE_SQL),
 ]
 
 

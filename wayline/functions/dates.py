@@ -15,11 +15,16 @@ def pickup_date(column: str = "tpep_pickup_datetime") -> Column:
 
 
 def flight_date(year: str = "Year", month: str = "Month", day: str = "DayofMonth") -> Column:
-    """The flight date, or NULL when a part is NULL or the date is invalid."""
+    """The flight date, or NULL when a part is NULL or they name no date of the years 1 to 9999."""
     ts = F.try_make_timestamp_ntz(
         F.col(year), F.col(month), F.col(day), F.lit(0), F.lit(0), F.lit(0)
     )
-    return ts.cast("date")
+    return F.when(F.col(year).between(1, 9999), ts.cast("date"))
+
+
+def hour_start(column: str) -> Column:
+    """The start of the clock hour of a wall-clock time, without any time-zone shift."""
+    return F.to_date(F.col(column)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(F.col(column)))
 
 
 def within_days(column: str, first: dt.date | None, last: dt.date | None, timestamp_type: str = "timestamp_ntz") -> Column:

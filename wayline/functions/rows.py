@@ -25,3 +25,9 @@ def is_header_row(string_columns: tuple[str, ...] = FLIGHT_STRING_COLUMNS) -> Co
 def is_numeric_text(column: Column) -> Column:
     """True for an optionally signed run of ASCII digits."""
     return column.rlike(NUMERIC_TEXT)
+
+
+def whole_number(column: str) -> Column:
+    """The 32-bit number that a text states with digits alone after an optional sign; NULL for any other text."""
+    text = F.col(column)
+    return F.when(is_numeric_text(text), text.try_cast("int"))

@@ -13,11 +13,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.functions.dates import pickup_date
+from wayline.functions.dates import flight_date, pickup_date
 from wayline.functions.delay import DELAY_LABELS, delay_type_column
+from wayline.functions.rows import whole_number
 
 TRIP_MEASURES: tuple[str, ...] = ("trip_distance", "fare_amount")
 
+# The columns that state delay minutes per cause.
+CAUSE_MINUTES: tuple[str, ...] = ("CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")
+
+# Report columns of the label counters, in the order of DELAY_LABELS, then the rows without a label.
+LABEL_COUNT_COLUMNS: tuple[str, ...] = ("weather", "nas", "security", "late_aircraft", "uncategorized", "unlabelled")
+
 
 def trip_summary(
     trips: DataFrame,
@@ -56,6 +63,12 @@ def label_counters(label: Column) -> list[Column]:
     return counters
 
 
+def label_count_columns(label: Column) -> list[Column]:
+    """The row count as ``flights``, then the label counters as one named column each."""
+    counters = [F.count_if(label == F.lit(name)) for name in DELAY_LABELS] + [F.count_if(label.isNull())]
+    return [F.count(F.lit(1)).alias("flights"), *[c.alias(n) for c, n in zip(counters, LABEL_COUNT_COLUMNS)]]
+
+
 def unfold_label_counters(df: DataFrame, keys: list[str]) -> DataFrame:
     """Turn the per-label counters into one row per (keys, delay_type) with
     a non-zero count."""
@@ -143,3 +156,43 @@ def exact_quantiles_by_group(
         rank = F.expr(f"(_total * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
         picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
     return ranked.groupBy(*keys).agg(F.max("_total").alias("values"), *picks)
+
+
+def route_delays_by_day(flights: DataFrame) -> DataFrame:
+    """Flights, delay labels and departure-delay percentiles per flight date and route.
+
+    Spark's ``percentile`` is exact and interpolates between neighbours. Its
+    state is a count per distinct delay, merged map-side, so a busy route
+    reaches the shuffle as one small histogram per task."""
+    delays = F.percentile("_delay", F.array(F.lit(0.5), F.lit(0.9)))
+    rows = flights.select(
+        flight_date().alias("flight_date"), "Origin", "Dest", delay_type_column().alias("_label"), whole_number("DepDelay").alias("_delay")
+    )
+    grouped = rows.groupBy("flight_date", "Origin", "Dest").agg(*label_count_columns(F.col("_label")), delays.alias("_delays"))
+    return grouped.select(
+        "flight_date",
+        "Origin",
+        "Dest",
+        "flights",
+        *LABEL_COUNT_COLUMNS,
+        F.col("_delays")[0].alias("dep_delay_p50"),
+        F.col("_delays")[1].alias("dep_delay_p90"),
+    )
+
+
+def delay_minutes_by_cause(flights: DataFrame) -> DataFrame:
+    """Stated delay minutes per carrier, month and cause, with each cause's share.
+
+    A flight counts under every cause whose minutes it states, unlike a delay
+    label, which names only the first. All five causes are summed in one
+    grouped row and then unfolded; causes that no flight states are left out."""
+    keys = ["UniqueCarrier", "Year", "Month"]
+    minutes = flights.select(*keys, *[whole_number(c).alias(c) for c in CAUSE_MINUTES])
+    totals = minutes.groupBy(*keys).agg(
+        *[F.struct(F.lit(c).alias("cause"), F.count(c).alias("flights"), F.sum(c).alias("minutes")).alias(c) for c in CAUSE_MINUTES]
+    )
+    everything = sum((F.coalesce(F.col(f"{c}.minutes"), F.lit(0)) for c in CAUSE_MINUTES), F.lit(0))
+    unfolded = totals.select(*keys, everything.alias("_all"), F.inline(F.array(*CAUSE_MINUTES)))
+    return unfolded.where("flights > 0").select(
+        *keys, "cause", "flights", "minutes", F.try_divide(F.col("minutes"), F.col("_all")).alias("share")
+    )

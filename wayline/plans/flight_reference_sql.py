@@ -128,3 +128,41 @@ SELECT Origin, CAST(max(n) AS BIGINT) AS flights,
        min(v) FILTER (WHERE rk >= ceil(n * 0.9)) AS p90_dep_delay
 FROM r GROUP BY Origin
 """
+
+LABEL_COUNTS = """CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE delay_type = 'WeatherDelay') AS BIGINT) AS weather,
+       CAST(count(*) FILTER (WHERE delay_type = 'NASDelay') AS BIGINT) AS nas,
+       CAST(count(*) FILTER (WHERE delay_type = 'SecurityDelay') AS BIGINT) AS security,
+       CAST(count(*) FILTER (WHERE delay_type = 'LateAircraftDelay') AS BIGINT) AS late_aircraft,
+       CAST(count(*) FILTER (WHERE delay_type = 'UncategorizedDelay') AS BIGINT) AS uncategorized,
+       CAST(count(*) FILTER (WHERE delay_type IS NULL) AS BIGINT) AS unlabelled"""
+
+FLIGHT_DATE = """CASE WHEN Year BETWEEN 1 AND 9999 THEN CAST(try_strptime(
+    lpad(CAST(Year AS VARCHAR), 4, '0') || '-' || CAST(Month AS VARCHAR) || '-' || CAST(DayofMonth AS VARCHAR),
+    '%Y-%m-%d') AS DATE) END"""
+
+
+def whole_number(column: str) -> str:
+    return f"CASE WHEN regexp_full_match({column}, '[+-]?[0-9]+') THEN TRY_CAST({column} AS INTEGER) END"
+
+
+FLIGHT_ROUTE_DELAY_DAILY_SQL = f"""
+SELECT {FLIGHT_DATE} AS flight_date, Origin, Dest, {LABEL_COUNTS},
+       quantile_cont(CAST({whole_number("DepDelay")} AS DOUBLE), 0.5) AS dep_delay_p50,
+       quantile_cont(CAST({whole_number("DepDelay")} AS DOUBLE), 0.9) AS dep_delay_p90
+FROM ({LABELLED_SQL}) l GROUP BY 1, 2, 3
+"""
+
+_STATED_MINUTES = " UNION ALL ".join(
+    f"SELECT UniqueCarrier, Year, Month, '{c}' AS cause, {whole_number(c)} AS minutes FROM flight_records"
+    for c in ("CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")
+)
+
+DELAY_MINUTES_BY_CAUSE_SQL = f"""
+WITH stated AS (SELECT * FROM ({_STATED_MINUTES}) s WHERE minutes IS NOT NULL),
+causes AS (
+  SELECT UniqueCarrier, Year, Month, cause, CAST(count(*) AS BIGINT) AS flights, CAST(sum(minutes) AS BIGINT) AS minutes
+  FROM stated GROUP BY 1, 2, 3, 4
+)
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY UniqueCarrier, Year, Month), 0) AS share FROM causes
+"""

@@ -132,3 +132,13 @@ def departure_delay_quantiles_by_origin(spark: SparkSession, folder: str) -> Dat
     return quantiles.select(
         "Origin", F.col("values").alias("flights"), "median_dep_delay", "p90_dep_delay"
     )
+
+
+def flight_route_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay labels and exact departure-delay percentiles per flight date and route."""
+    return aggregates.route_delays_by_day(_flights(spark, folder))
+
+
+def delay_minutes_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay minutes each cause brought per carrier and month, with its share of that month's minutes."""
+    return aggregates.delay_minutes_by_cause(_flights(spark, folder))
