@@ -28,6 +28,8 @@ CASES = [
     (trip_runs.trip_resend_upsert, tsql.TRIP_RESEND_UPSERT_SQL),
     (trip_runs.trip_resend_merge, tsql.TRIP_RESEND_MERGE_SQL),
     (trip_runs.trip_summary_refresh_dates, tsql.TRIP_SUMMARY_REFRESH_DATES_SQL),
+    (trip_runs.trip_redelivery_run, tsql.TRIP_REDELIVERY_RUN_SQL),
+    (trip_runs.stream_trip_demand, tsql.STREAM_TRIP_DEMAND_SQL),
     (flight_runs.delay_classification, fsql.DELAY_CLASSIFICATION_SQL),
     (flight_runs.flights_by_delay_type, fsql.FLIGHTS_BY_DELAY_TYPE_SQL),
     (flight_runs.reported_delay_causes, fsql.REPORTED_DELAY_CAUSES_SQL),
@@ -44,6 +46,7 @@ CASES = [
     (flight_runs.replayed_flight_files, fsql.REPLAYED_FLIGHT_FILES_SQL),
     (flight_runs.departure_delay_quantiles_by_origin, fsql.DEPARTURE_DELAY_QUANTILES_BY_ORIGIN_SQL),
     (flight_runs.flight_route_delay_daily, fsql.FLIGHT_ROUTE_DELAY_DAILY_SQL),
+    (flight_runs.flight_clean_job, fsql.FLIGHT_CLEAN_SQL),
     (flight_runs.delay_minutes_by_cause, fsql.DELAY_MINUTES_BY_CAUSE_SQL),
 ]
 

@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.delay import with_delay_type
-from wayline.functions.rows import is_header_row
+from wayline.functions.dates import flight_date
+from wayline.functions.delay import delay_type_column, with_delay_type
+from wayline.functions.rows import is_header_row, whole_number
 from wayline.functions.stamps import add_metadata_columns
 from wayline.layout import FLIGHT_COLUMNS, FLIGHT_LAYOUT
+from wayline.operators.aggregates import CAUSE_MINUTES
 from wayline.operators.caps import any_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed
-from wayline.operators.tables import append_table, reset_table
+from wayline.operators.matching import rows_with_values
+from wayline.operators.tables import append_table, reset_table, table_exists
 from wayline.sources.flight_csv import flight_file_stream, read_flight_csv
 from wayline.streaming.sinks import CHECKPOINT_PROPERTY, drain_new_files
 from wayline.workspace import new_folder, qualified_path
@@ -206,3 +209,41 @@ def flight_schema_check(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "position int, column_name string, expected_type string, actual_type string, passed boolean"
     )
+
+
+# Text columns that the clean table keeps as whole numbers.
+CLEAN_NUMBERS: tuple[str, ...] = (
+    "DepTime", "ArrTime", "ActualElapsedTime", "AirTime", "ArrDelay", "DepDelay", "Distance", "TaxiIn", "TaxiOut",
+    *CAUSE_MINUTES,
+)
+
+
+def typed_flights(flights: DataFrame) -> DataFrame:
+    """The 31 flight columns with numbers as int, then ``flight_date`` and the
+    ``delay_type`` judged on the raw text."""
+    columns = [whole_number(c).alias(c) if c in CLEAN_NUMBERS else F.col(c) for c in FLIGHT_COLUMNS]
+    return flights.select(*columns, flight_date().alias("flight_date"), delay_type_column().alias("delay_type"))
+
+
+def flight_clean_job(flights: DataFrame, clean_table: str, rejected_table: str) -> DataFrame:
+    """Add landed flights to the typed table that reports read, each distinct
+    flight once; rows without a flight date go to ``rejected_table`` unchanged.
+
+    Both appends add only what the table lacks, so a rerun adds nothing, a run
+    over the new files alone is enough, and a run that broke off between the
+    two tables is mended by the next one. The clean table is partitioned by
+    flight date; only the dates of the incoming flights are compared."""
+    spark = flights.sparkSession
+    dated = flight_date().isNotNull()
+    clean = typed_flights(flights.where(dated))
+    if table_exists(spark, clean_table):
+        stored = spark.table(clean_table).select(*clean.columns)
+        clean = clean.subtract(rows_with_values(stored, clean, "flight_date"))
+    else:
+        clean = clean.distinct()
+    append_table(clean.hint("rebalance", "flight_date"), clean_table, partition_by=["flight_date"])
+    rejected = flights.where(~dated)
+    if table_exists(spark, rejected_table):
+        rejected = rejected.exceptAll(spark.table(rejected_table).select(*rejected.columns))
+    append_table(rejected, rejected_table)
+    return read_flights_table(spark, clean_table, ("flight_date", "delay_type"))

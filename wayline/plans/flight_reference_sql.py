@@ -166,3 +166,15 @@ causes AS (
 )
 SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY UniqueCarrier, Year, Month), 0) AS share FROM causes
 """
+
+
+_CLEAN_NUMBERS = (
+    "DepTime", "ArrTime", "ActualElapsedTime", "AirTime", "ArrDelay", "DepDelay", "Distance", "TaxiIn", "TaxiOut",
+    "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
+)
+_CLEAN_COLS = ", ".join(f"{whole_number(c)} AS {c}" if c in _CLEAN_NUMBERS else c for c in FLIGHT_COLUMNS)
+
+FLIGHT_CLEAN_SQL = f"""
+SELECT DISTINCT * FROM (SELECT {_CLEAN_COLS}, {FLIGHT_DATE} AS flight_date, delay_type FROM ({LABELLED_SQL}) l) c
+WHERE flight_date IS NOT NULL
+"""

@@ -14,7 +14,9 @@ from wayline.functions.delay import CAUSE_PRIORITY, any_cause_reported, delay_ty
 from wayline.layout import FLIGHT_COLUMNS
 from wayline.operators import aggregates, diff, files, profiles
 from wayline.operators.caps import any_rows
+from wayline.plans import flight_jobs
 from wayline.sources.tables import read_source_table
+from wayline.workspace import fresh_database
 
 # The flag and code columns whose raw values are profiled; for the cause
 # columns only values that are not plain minutes are listed.
@@ -142,3 +144,9 @@ def flight_route_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
 def delay_minutes_by_cause(spark: SparkSession, folder: str) -> DataFrame:
     """Delay minutes each cause brought per carrier and month, with its share of that month's minutes."""
     return aggregates.delay_minutes_by_cause(_flights(spark, folder))
+
+
+def flight_clean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the typed, labelled flight table, each flight once, from all landed rows."""
+    database = fresh_database(spark, "flights")
+    return flight_jobs.flight_clean_job(_flights(spark, folder), f"{database}.flights_clean", f"{database}.flights_rejected")

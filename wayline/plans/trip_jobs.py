@@ -13,7 +13,7 @@ from wayline.functions.dates import pickup_date, within_days
 from wayline.layout import TRIP_COLUMNS
 from wayline.operators.aggregates import TRIP_MEASURES, trip_summary
 from wayline.operators.caps import smallest_rows
-from wayline.operators.checks import compare_metrics, raise_if_failed, relative_close
+from wayline.operators.checks import CheckFailed, compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
 from wayline.operators.matching import rows_with_values
 from wayline.operators.merge import replace_whole_partitions, upsert_by_key
@@ -243,3 +243,57 @@ def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
     dated = bounded.withColumn("_date", pickup_date())
     left = dated.join(dates, F.col("_date").eqNullSafe(F.col("pickup_date")), "left_semi")
     return bag_diff(left.select(*TRIP_COLUMNS), resend.select(*TRIP_COLUMNS))
+
+
+def summary_faults(trips: DataFrame, summary: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Keys at which a summary disagrees with its trips: missing, doubled or unknown keys, and wrong sums.
+
+    Both sides go into one grouped pass over (date, zip). Sums may differ by
+    ``tolerance`` of the summed magnitudes, since refunds can cancel fares."""
+    keys = ["pickup_date", "pickup_zip"]
+    source = trips.select(pickup_date().alias("pickup_date"), "pickup_zip", *TRIP_MEASURES, F.lit(False).alias("_summed"))
+    both = source.unionByName(summary.select(*keys, *TRIP_MEASURES, F.lit(True).alias("_summed")))
+    summed = F.col("_summed")
+    agree = (F.col("summary_rows") == 1) & (F.col("trips") > 0)
+    totals = []
+    for m in TRIP_MEASURES:
+        own = F.when(~summed, F.col(m))
+        totals += [F.sum(own).alias(f"trips_{m}"), F.sum(F.abs(own)).alias(f"_size_{m}")]
+        totals += [F.sum(F.when(summed, F.col(m))).alias(f"summary_{m}")]
+        ours, theirs = F.col(f"trips_{m}"), F.col(f"summary_{m}")
+        agree &= ours.eqNullSafe(theirs) | F.coalesce(F.abs(ours - theirs) <= tolerance * F.col(f"_size_{m}"), F.lit(False))
+    grouped = both.groupBy(*keys).agg(F.count_if(~summed).alias("trips"), F.count_if(summed).alias("summary_rows"), *totals)
+    return grouped.where(~agree).drop(*[f"_size_{m}" for m in TRIP_MEASURES])
+
+
+def _key_totals(rows: DataFrame, prefix: str) -> DataFrame:
+    """Trips, distance and fare per (date, zip) of dated trip rows."""
+    return rows.groupBy("pickup_date", "pickup_zip").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_trips"),
+        F.sum("trip_distance").alias(f"{prefix}_distance"),
+        F.sum("fare_amount").alias(f"{prefix}_fare"),
+    )
+
+
+def trip_redelivery_run(resend: DataFrame, trips_table: str, summary_table: str, report_table: str) -> DataFrame:
+    """Take in a redelivery: replace its dates in the stored trips, bring the
+    summary up to date, and report the totals of every (date, zip) on those
+    dates before and after.
+
+    The old totals are stored before anything changes. The run raises
+    ``CheckFailed`` when the summary disagrees with the stored trips. Taking
+    in the same redelivery again leaves both tables as they are, and its
+    report shows equal totals."""
+    spark = resend.sparkSession
+    dates = _dated(resend)
+    overwrite_table(_key_totals(rows_with_values(spark.table(trips_table), dates, "pickup_date"), "old"), report_table)
+    refresh_summary_dates(resend, trips_table, summary_table)
+    faults = summary_faults(stored_trips(spark, trips_table), read_summary(spark, summary_table)).take(20)
+    if faults:
+        raise CheckFailed(f"{summary_table} disagrees with {trips_table}: " + "; ".join(str(f.asDict()) for f in faults))
+    new = _key_totals(rows_with_values(spark.table(trips_table), dates, "pickup_date"), "new")
+    both = spark.table(report_table).unionByName(new, allowMissingColumns=True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("old_trips", "new_trips")]
+    sums = [F.max(c).alias(c) for c in ("old_distance", "new_distance", "old_fare", "new_fare")]
+    overwrite_table(both.groupBy("pickup_date", "pickup_zip").agg(*counts, *sums), report_table)
+    return spark.table(report_table)

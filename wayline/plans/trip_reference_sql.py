@@ -135,3 +135,22 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
 FROM taxi_trips
 GROUP BY 1
 """
+
+
+_KEY_TOTALS = """SELECT CAST(tpep_pickup_datetime AS DATE) AS d, pickup_zip AS z, count(*) AS trips,
+         sum(trip_distance) AS distance, sum(fare_amount) AS fare FROM"""
+
+TRIP_REDELIVERY_RUN_SQL = f"""
+WITH o AS ({_KEY_TOTALS} taxi_trips WHERE CAST(tpep_pickup_datetime AS DATE) IN ({RESENT_DATES_SQL}) GROUP BY 1, 2),
+n AS ({_KEY_TOTALS} trip_resend GROUP BY 1, 2)
+SELECT coalesce(o.d, n.d) AS pickup_date, coalesce(o.z, n.z) AS pickup_zip,
+       CAST(coalesce(o.trips, 0) AS BIGINT) AS old_trips, CAST(coalesce(n.trips, 0) AS BIGINT) AS new_trips,
+       o.distance AS old_distance, n.distance AS new_distance, o.fare AS old_fare, n.fare AS new_fare
+FROM o FULL JOIN n ON o.d IS NOT DISTINCT FROM n.d AND o.z IS NOT DISTINCT FROM n.z
+"""
+
+STREAM_TRIP_DEMAND_SQL = f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, pickup_zip,
+       CAST(count(*) AS BIGINT) AS trips, sum(fare_amount) AS fare_amount
+FROM (SELECT DISTINCT {TRIP_COLS} FROM taxi_trips) t GROUP BY 1, 2
+"""

@@ -19,8 +19,9 @@ from wayline.operators import aggregates, diff, profiles
 from wayline.operators.checks import raise_if_failed
 from wayline.plans import trip_jobs
 from wayline.sources.sql_text import run_sql_over_frames
-from wayline.sources.tables import read_source_table
-from wayline.workspace import fresh_database
+from wayline.sources.tables import read_source_table, stream_source_table
+from wayline.streaming import start_trip_demand
+from wayline.workspace import fresh_database, new_folder
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,3 +175,22 @@ def trip_summary_sql(spark: SparkSession, folder: str) -> DataFrame:
 def trip_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Known defects of the trip feed counted per pickup date."""
     return profiles.trip_quality_profile(_trips(spark, folder))
+
+
+def trip_redelivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Store trips and summary, take in the redelivery, and report the totals of its dates before and after."""
+    database = fresh_database(spark, "trips")
+    trips_table, summary_table = f"{database}.trips", f"{database}.trip_summary"
+    trips = _trips(spark, folder)
+    trip_jobs.store_trips(trips, trips_table)
+    trip_jobs.trip_summary_job(trips, summary_table)
+    return trip_jobs.trip_redelivery_run(_resend(spark, folder), trips_table, summary_table, f"{database}.redelivery_report")
+
+
+def stream_trip_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly trips and fares per pickup zip, kept by a stream over the trips table."""
+    table = f"{fresh_database(spark, 'trips')}.trip_demand"
+    trips = stream_source_table(spark, folder, "taxi_trips")
+    start_trip_demand(trips, table, new_folder(spark, "demand-ckpt"), {"availableNow": True}).awaitTermination()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -7,7 +7,7 @@ from wayline.sources.flight_csv import (
     read_flight_csv_with_header,
 )
 from wayline.sources.sql_text import load_sql, run_sql_file, run_sql_over_frames
-from wayline.sources.tables import read_source_table, scan_table
+from wayline.sources.tables import read_source_table, scan_table, stream_source_table
 
 __all__ = [
     "flight_file_stream",
@@ -19,4 +19,5 @@ __all__ = [
     "run_sql_file",
     "run_sql_over_frames",
     "scan_table",
+    "stream_source_table",
 ]
