@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from wayline.functions.dates import flight_date
 from wayline.functions.delay import delay_type_column, with_delay_type
 from wayline.functions.rows import is_header_row, whole_number
-from wayline.functions.stamps import add_metadata_columns
+from wayline.functions.stamps import add_metadata_columns, with_source_file
 from wayline.layout import FLIGHT_COLUMNS, FLIGHT_LAYOUT
-from wayline.operators.aggregates import CAUSE_MINUTES
+from wayline.operators.aggregates import CAUSE_MINUTES, LABEL_COUNT_COLUMNS, label_count_columns
 from wayline.operators.caps import any_rows
 from wayline.operators.checks import compare_metrics, raise_if_failed
+from wayline.operators.files import replayed_files
 from wayline.operators.matching import rows_with_values
-from wayline.operators.tables import append_table, reset_table, table_exists
+from wayline.operators.tables import append_table, overwrite_table, reset_table, table_exists
 from wayline.sources.flight_csv import flight_file_stream, read_flight_csv
+from wayline.streaming.append import LOAD_COLUMN, append_frame, merged_loads
 from wayline.streaming.sinks import CHECKPOINT_PROPERTY, drain_new_files
 from wayline.workspace import new_folder, qualified_path
 
@@ -39,21 +41,23 @@ def read_flights_table(spark: SparkSession, table: str, extra: tuple[str, ...] =
     return spark.table(table).select(*FLIGHT_COLUMNS, *extra)
 
 
-def flight_raw_load_job(spark: SparkSession, folder: str, table: str, cap: int | None = RAW_LOAD_CAP) -> DataFrame:
+def flight_raw_load_job(
+    spark: SparkSession, folder: str, table: str, cap: int | None = RAW_LOAD_CAP, fmt: str = "parquet"
+) -> DataFrame:
     """Append ``cap`` rows of the folder (any rows; all of them when
     ``cap`` is None) to ``table``, read by position with the declared
     schema.  Nothing is de-duplicated, labelled or stamped; a rerun appends
-    another batch."""
+    another batch.  A missing table is created in format ``fmt``."""
     rows = read_flight_csv(spark, folder)
     if cap is not None:
         rows = any_rows(rows, cap)
-    append_table(rows, table)
+    append_table(rows, table, fmt=fmt)
     return read_flights_table(spark, table)
 
 
-def flight_full_load_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def flight_full_load_job(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Append every row of the folder to ``table``."""
-    return flight_raw_load_job(spark, folder, table, cap=None)
+    return flight_raw_load_job(spark, folder, table, cap=None, fmt=fmt)
 
 
 def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
@@ -64,7 +68,7 @@ def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def flight_incremental_load(
-    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Append every file of the folder whose path the table has not loaded
     yet; rerunning adds nothing for files already loaded.
@@ -80,7 +84,7 @@ def flight_incremental_load(
         or _table_property(spark, table, CHECKPOINT_PROPERTY)
         or new_folder(spark, "loaded-files")
     )
-    drain_new_files(flight_file_stream(spark, folder, max_files_per_trigger), table, log)
+    drain_new_files(flight_file_stream(spark, folder, max_files_per_trigger), table, log, fmt)
     spark.sql(
         f"ALTER TABLE IDENTIFIER(:t) SET TBLPROPERTIES ('{FILE_LOG_PROPERTY}' = :log)",
         args={"t": table, "log": log},
@@ -247,3 +251,53 @@ def flight_clean_job(flights: DataFrame, clean_table: str, rejected_table: str)
         rejected = rejected.exceptAll(spark.table(rejected_table).select(*rejected.columns))
     append_table(rejected, rejected_table)
     return read_flights_table(spark, clean_table, ("flight_date", "delay_type"))
+
+
+def flight_label_audit(spark: SparkSession, folder: str, table: str, checkpoint_location: str) -> DataFrame:
+    """Stream the new files of the folder and keep rows and delay labels per
+    file in ``table``; return the counts of all files so far.
+
+    A file is never split between micro-batches, so each batch counts its own
+    files for good and the stream keeps no state. A repeated batch replaces
+    what its first attempt wrote, so no file counts twice."""
+    labelled = with_source_file(with_delay_type(flight_file_stream(spark, folder))).select("source_file", "delay_type")
+
+    def per_file(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("source_file").agg(*label_count_columns(F.col("delay_type")))
+
+    append_frame(labelled, table, checkpoint_location, shape=per_file, trigger={"availableNow": True}).awaitTermination()
+    spark.catalog.refreshTable(table)
+    landing_file = _relative_to(qualified_path(spark, folder), F.col("source_file")).alias("landing_file")
+    return spark.table(table).select(landing_file, "flights", *LABEL_COUNT_COLUMNS)
+
+
+def flight_traced_load(
+    spark: SparkSession, folder: str, table: str, checkpoint_location: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Stream the new files of the folder into ``table``, each row with its source file."""
+    rows = with_source_file(flight_file_stream(spark, folder, max_files_per_trigger))
+    append_frame(rows, table, checkpoint_location, trigger={"availableNow": True}).awaitTermination()
+
+
+def flight_table_maintenance(spark: SparkSession, folder: str, table: str, arrivals: DataFrame) -> DataFrame:
+    """Remove the rows of files that repeat an earlier file, and merge small data files.
+
+    ``arrivals`` tells when each file landed (landing_file, landed_at), which
+    decides whose copy stays; a file it does not list counts as landed first. The table is the one that ``flight_traced_load``
+    feeds, with no load running meanwhile. It is written anew beside the old
+    one and swapped in, so a failed run leaves it as it was. Loads are merged
+    apart from the newest of each stream, which a restart may write again. The
+    streams' checkpoints still list the removed files, so they are not loaded
+    again. With no repeated file and nothing left to merge, nothing is written."""
+    spark.catalog.refreshTable(table)
+    named = _relative_to(qualified_path(spark, folder), F.col("source_file"))
+    stored = spark.table(table).withColumn("landing_file", named)
+    landed = arrivals.groupBy("landing_file").agg(F.min("landed_at").alias("landed_at"))
+    replays = replayed_files(stored.join(landed, "landing_file", "left"))
+    merged = merged_loads(spark, table)
+    if merged is not None or replays.limit(1).count():
+        kept = stored.join(replays, "landing_file", "left_anti").drop("landing_file")
+        if merged is not None:
+            kept = kept.withColumn(LOAD_COLUMN, merged)
+        overwrite_table(kept.hint("rebalance", LOAD_COLUMN), table, partition_by=[LOAD_COLUMN])
+    return spark.table(table).select(*FLIGHT_COLUMNS, named.alias("landing_file"))

@@ -22,6 +22,9 @@ class CheckpointMismatch(RuntimeError):
     """A checkpoint does not belong to the table it is aimed at."""
 
 
+# Formats that Spark's file sink writes. Readers of such a table trust the sink's log and see no other rows.
+FILE_SINK_FORMATS: tuple[str, ...] = ("parquet", "orc", "avro", "json", "csv", "text")
+
 # Table property recording the checkpoint that feeds a streamed table.
 CHECKPOINT_PROPERTY = "wayline.stream_checkpoint"
 
@@ -41,12 +44,14 @@ def _recorded_checkpoint(spark: SparkSession, table: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
-def guard_checkpoint(spark: SparkSession, table: str, checkpoint_location: str) -> None:
+def guard_checkpoint(spark: SparkSession, table: str, checkpoint_location: str, fmt: str = "parquet") -> None:
     """Refuse a table/checkpoint pair that would lose or hide rows:
     a fresh checkpoint on a table that already holds streamed rows (its
     batch ids would be skipped), a checkpoint that belongs to another table
     or whose table is gone (earlier batches would be missing), and a stream
-    into a table filled by batch loads (those rows would be hidden)."""
+    into a table filled by batch loads (those rows would be hidden). In a
+    format that is not written by the file sink, batch rows stay visible, so
+    only a checkpoint without progress on an already streamed table is refused."""
     if not checkpoint_location:
         raise ValueError("a checkpoint location is required")
     location = qualified_path(spark, checkpoint_location)
@@ -58,12 +63,12 @@ def guard_checkpoint(spark: SparkSession, table: str, checkpoint_location: str)
     recorded = _recorded_checkpoint(spark, table)
     if recorded is not None and recorded != location:
         raise CheckpointMismatch(f"{table} is fed through {recorded}, not {location}")
-    if is_stream_fed(spark, table):
+    if is_stream_fed(spark, table) or (recorded is not None and fmt not in FILE_SINK_FORMATS):
         if not started:
             raise CheckpointMismatch(
                 f"{table} already holds streamed rows; a new checkpoint would skip batches its log has seen"
             )
-    elif spark.table(table).limit(1).count():
+    elif fmt in FILE_SINK_FORMATS and spark.table(table).limit(1).count():
         raise CheckpointMismatch(f"{table} holds batch-loaded rows that a streaming sink would hide")
 
 
@@ -78,7 +83,7 @@ def start_table_stream(
     and return the running query's handle.  The table records its
     checkpoint so later starts can be checked against it."""
     spark = df.sparkSession
-    guard_checkpoint(spark, table, checkpoint_location)
+    guard_checkpoint(spark, table, checkpoint_location, fmt)
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
