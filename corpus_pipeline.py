@@ -31,8 +31,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts that are missing or have no letters go."""
-    language = language_of(F.col("text"), learn_languages(docs))
+    """Documents in a language; texts that are missing or have no letters go.
+
+    Where no row names its language none can be learned, and every text with letters stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language = language_of(F.col("text"), model)
     return docs.where(language["lang_pred"] != UNDETERMINED)
 
 

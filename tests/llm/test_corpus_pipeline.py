@@ -24,3 +24,10 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, small_dir, scratch
     assert kept == [{1, 2, 3, 7, 8, None}, {2, 3, 7, 8, None}, {2, 7, 8, None}, {2, 8, None}]
     tokens = corpus_pipeline.run(spark, scratch_dir)
     assert {r["doc_id"] for r in tokens.where("n_tokens = size(tokens) AND n_tokens > 0").collect()} == {2, 8, None}
+
+
+def test_texts_stay_when_no_row_names_its_language(spark, scratch_dir):
+    rows = [(1, "one two", None), (2, "été", None), (3, None, None), (4, "", None), (5, "123 456", None), (None, "字", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identified(spark, docs, scratch_dir)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, None}
