@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from wayline.llm import decontamination as dc
 
 SCHEMA = "doc_id long, text string, item_id string"
@@ -10,15 +11,17 @@ def made_up(rng, n):
     return " ".join("".join(rng.choices(LETTERS, k=n)).split())
 
 
-def plain_edits(segment, text):
-    """Least edits between the segment and any part of the text."""
-    row = [0] * (len(text) + 1)
-    for i, a in enumerate(segment, 1):
-        new = [i]
-        for j, b in enumerate(text, 1):
-            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
-        row = new
-    return min(row)
+def plain_edits(item, text, length):
+    """Least edits between any ``length`` bytes of the item, or all of a shorter one, and any part of the text."""
+    length = min(length, len(item))
+    passages = np.array([list(item[a : a + length]) for a in range(len(item) - length + 1)])
+    letters, places = np.array(list(text), dtype=int), np.arange(len(text) + 1)
+    row = np.zeros((len(passages), len(text) + 1), dtype=int)
+    for i in range(length):
+        new = row + 1
+        new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (letters != passages[:, i : i + 1]))
+        row = np.minimum.accumulate(new - places, axis=1) + places
+    return row.min()
 
 
 def edited(rng, text, edits):
@@ -29,23 +32,37 @@ def edited(rng, text, edits):
     return "".join(letters)
 
 
-def test_matches_a_plain_alignment():
+def test_matches_a_plain_alignment_of_every_passage():
     rng = random.Random(4)
-    items = [made_up(rng, n) for n in (30, 50, 70, 100, 150, 260)]
+    items = [made_up(rng, n) for n in (30, 50, 70, 100, 150, 330)]
     segments = dc.Segments.of([i.encode() for i in items], 96, 48, 8)
-    texts, expected = [], set()
+    texts, expected = [], {}
     for k in range(90):
         item = rng.choice(items[1:])
-        start = rng.choice([0, 0, len(item) // 4])
-        texts.append(made_up(rng, rng.choice([0, 5, 200])) + edited(rng, item[start:], rng.randrange(14)) + made_up(rng, rng.choice([0, 90])))
+        start = rng.choice([0, 0, rng.randrange(max(1, len(item) - 90))])
+        quote = edited(rng, item[start : start + rng.choice([96, 100, 120, 400])], rng.randrange(14))
+        texts.append(made_up(rng, rng.choice([0, 5, 100])) + quote + made_up(rng, rng.choice([0, 90])))
     for number, text in enumerate(texts):
-        for segment, item, edits in zip(segments.texts, segments.items, segments.edits):
-            if plain_edits(segment, dc.normalised(text)) <= edits:
-                expected.add((number, int(item)))
-    assert {(n, i) for n, i, _ in segments.search(texts)} == expected
+        for item, wording in enumerate(items[1:], start=1):
+            edits = plain_edits(wording.encode(), dc.normalised(text), 96)
+            if edits <= min(96, len(wording)) * 8 // 100:
+                expected[number, item] = edits
+    found = {}
+    for number, item, edits in segments.search(texts):
+        found[number, item] = min(edits, found.get((number, item), edits))
+    assert found == expected
     assert 20 < len(expected) < 90 * 5
 
 
+def test_finds_a_quote_from_anywhere_in_an_item():
+    rng = random.Random(5)
+    item = made_up(rng, 300)
+    segments = dc.Segments.of([item.encode()], 96, 48, 8)
+    # a blank at the end of a text does not count, which costs a quote up to two edits
+    quotes = [item[a : a + 96] for a in range(len(item) - 95)]
+    assert {n for n, _, edits in segments.search(quotes) if edits <= 2} == set(range(len(quotes)))
+
+
 def test_documents(spark, monkeypatch):
     rng = random.Random(6)
     items = [made_up(rng, 200) for _ in range(5)]

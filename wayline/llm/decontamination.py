@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, also with small edits.
 
-A benchmark item is cut into overlapping segments. A region of a text that holds
-a segment with at most e edits shares at least ``length + 1 - q * (e + 1)`` of its
-character q-grams with it (the q-gram lemma), on diagonals that lie no more than e
-apart. So the shared q-grams are counted in overlapping bands of diagonals, and
-only regions that reach the bound are aligned, within their band.
+A benchmark item is cut into overlapping segments, so that each of its passages lies
+whole in one of them. A region of a text that holds a passage with at most e edits
+shares at least ``length + 1 - q * (e + 1)`` of its character q-grams with it (the
+q-gram lemma), on diagonals that lie no more than e apart. So the q-grams shared with
+a segment are counted in overlapping bands of diagonals, and only for regions that
+reach the bound are the passages of the segment aligned, within their band.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BLOCK_BYTES = 8 << 20
 _SLICE = 1 << 21
 _GAP = b"\n" * Q  # occurs in no normalised text
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Passages of a segment are aligned at these distances, the later ones only where the earlier leave a chance.
+_STRIDES = (32, 8, 1)
 
 
 def normalised(text: str | None) -> bytes:
@@ -46,8 +49,9 @@ class Segments:
 
     items: np.ndarray  # item number by segment
     texts: list[bytes]
-    edits: np.ndarray  # edit budget by segment
-    shared: np.ndarray  # least number of shared q-grams by segment
+    sizes: np.ndarray  # length of a passage by segment
+    edits: np.ndarray  # edit budget of a passage by segment
+    shared: np.ndarray  # least number of q-grams shared with a passage by segment
     grams: np.ndarray  # sorted
     owner: np.ndarray  # segment of each gram
     place: np.ndarray  # its position in the segment
@@ -55,16 +59,18 @@ class Segments:
 
     @classmethod
     def of(cls, items: list[bytes], length: int, least: int, edit_percent: int) -> Segments:
-        owners, texts = [], []
+        owners, texts, lengths = [], [], []
         for number, item in enumerate(items):
             if len(item) < least:
                 continue
-            last = max(0, len(item) - length)
-            for start in sorted({*range(0, last, length // 2), last}):
+            size = min(length, len(item))
+            for start in range(0, len(item) - size + 1, size):
                 owners.append(number)
-                texts.append(item[start : start + length])
-        edits = np.array([len(t) * edit_percent // 100 for t in texts], dtype=np.int64)
-        shared = np.array([len(t) + 1 for t in texts], dtype=np.int64) - Q * (edits + 1)
+                texts.append(item[start : start + 2 * size - 1])
+                lengths.append(size)
+        passages = np.array(lengths, dtype=np.int64)
+        edits = passages * edit_percent // 100
+        shared = passages + 1 - Q * (edits + 1)
         if len(texts) and shared.min() < 1:
             raise ValueError("so many edits leave no shared q-gram")
         sizes = [max(0, len(t) + 1 - Q) for t in texts]
@@ -75,14 +81,14 @@ class Segments:
         may[(grams * _SPREAD) >> np.uint64(64 - bits)] = True
         owner = np.repeat(np.arange(len(texts)), sizes)
         place = np.concatenate([np.empty(0, np.int64)] + [np.arange(n) for n in sizes])
-        return cls(np.array(owners, dtype=np.int64), texts, edits, shared, grams[order], owner[order], place[order], may)
+        return cls(np.array(owners, dtype=np.int64), texts, passages, edits, shared, grams[order], owner[order], place[order], may)
 
     def regions(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Segments and first diagonals of the bands that reach the bound of the q-gram lemma."""
         grams = _grams(data)
         at = np.flatnonzero(self.may[(grams * _SPREAD) >> np.uint64(65 - len(self.may).bit_length())])
         # a region has its shared grams within its length: leave out hits that have too few near them
-        fewest, widest = int(self.shared.min()), max(map(len, self.texts)) + int(self.edits.max())
+        fewest, widest = int(self.shared.min()), int(self.sizes.max() + self.edits.max())
         dense = np.flatnonzero(at[fewest - 1 :] - at[: len(at) - fewest + 1] < widest) if len(at) >= fewest else []
         cover = np.zeros(len(at) + 1, dtype=np.int64)
         np.add.at(cover, dense, 1)
@@ -105,17 +111,17 @@ class Segments:
         segment, band = segment[enough], band[enough]
         return segment, band * (self.edits[segment] + 1) - len(data)
 
-    def aligned(self, data: bytes, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Least edits between each segment and a part of the text within its band."""
+    def aligned(self, data: bytes, segment: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Least edits between the passage from ``start`` of each segment and a part of the text within its band."""
         text = np.frombuffer(data, dtype=np.uint8)
         best = np.empty(len(segment), dtype=np.int64)
-        lengths = np.array([len(self.texts[s]) for s in segment])
+        lengths = self.sizes[segment]
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             edits = int(self.edits[segment[rows[0]]])
             step = np.arange(2 * (edits + 1) + 2 * edits)
-            first = diagonal[rows, None] - edits + step
-            letters = np.stack([np.frombuffer(self.texts[s], dtype=np.uint8) for s in segment[rows]])
+            first = (diagonal + start)[rows, None] - edits + step
+            letters = np.stack([np.frombuffer(self.texts[s], np.uint8, length, a) for s, a in zip(segment[rows], start[rows])])
             cost = np.zeros(first.shape, dtype=np.int64)
             for i in range(length):
                 column = first + i
@@ -127,8 +133,24 @@ class Segments:
             best[rows] = cost.min(axis=1)
         return best
 
+    def nearest(self, data: bytes, segment: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the passage of each segment with the least edits begins, and its edits; more than the budget if none keeps it."""
+        last = np.array([len(self.texts[s]) for s in segment]) - self.sizes[segment]
+        starts, none = np.arange(last.max() + 1), int(self.sizes.max()) + 1
+        edits = np.full((len(segment), len(starts)), none)
+        least = np.where(starts > last[:, None], none, 0)
+        for stride in _STRIDES:
+            wanted = np.minimum(edits.min(axis=1), self.edits[segment] + 1)
+            row, start = np.nonzero((least < wanted[:, None]) & (starts % stride == 0))
+            edits[row, start] = self.aligned(data, segment[row], start, diagonal[row])
+            # the passage one byte further on has one edit more or less at most
+            for a in np.unique(start):
+                here = row[start == a]
+                least[here] = np.maximum(least[here], edits[here, a, None] - np.abs(starts - a))
+        return edits.argmin(axis=1), edits.min(axis=1)
+
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
-        """Text number, item number and edits of every segment found."""
+        """Text number, item number and edits of the nearest passage of every segment found."""
         if not self.texts:
             return
         overlap = 2 * max(map(len, self.texts)) + 2 * Q
@@ -143,9 +165,9 @@ class Segments:
                     joined = _GAP.join(pieces)
                     segment, diagonal = self.regions(joined)
                     if len(segment):
-                        edits = self.aligned(joined, segment, diagonal)
+                        start, edits = self.nearest(joined, segment, diagonal)
                         starts = np.cumsum([0] + [len(p) + Q for p in pieces[:-1]])
-                        middle = diagonal + np.array([len(self.texts[s]) // 2 for s in segment])
+                        middle = diagonal + start + self.sizes[segment] // 2
                         piece = np.searchsorted(starts, middle, "right") - 1
                         for k in np.flatnonzero(edits <= self.edits[segment]):
                             yield owners[piece[k]], int(self.items[segment[k]]), int(edits[k])
