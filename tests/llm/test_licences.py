@@ -33,11 +33,29 @@ def plain_dice(wording, text):
 def test_matches_a_plain_search(text):
     known = lc.Templates(TEMPLATES[6:], 0.8)
     grams, _ = lc.bigrams([text.encode()])
-    found = {n: d for d, n, _, _ in known.parts(grams[:-1])}
+    parts = {n: [p[0] for p in known.parts(grams[:-1], n, hits)] for n, hits in known.hits(grams[:-1])}
+    found = {n: max(dice) for n, dice in parts.items() if dice}
     expected = {n: plain_dice(w, text) for n, (_, w) in enumerate(TEMPLATES[6:])}
     assert found == pytest.approx({n: d for n, d in expected.items() if d >= 0.8})
 
 
+def licences(text, templates=TEMPLATES):
+    grams, _ = lc.bigrams([text.encode()])
+    return [found["licence"] for found in lc.Templates(templates, 0.8).licences(grams[:-1])]
+
+
+def test_every_place_of_a_text_counts():
+    notice = dict(TEMPLATES[:6])["GPL-3.0"]
+    older = notice.replace("either version 3 of the License, or", "version 2, or")
+    assert licences(older) == ["GPL-2.0"]
+    for text in (f"{notice} Some more words. {older}", f"{older} {notice}", f"{notice} {older} {notice} {older}"):
+        assert licences(text) == ["GPL-2.0", "GPL-3.0"]
+
+
+def test_many_notices_in_one_text():
+    assert licences("Released under the MIT License. Licensed under CC BY 4.0. " * 1000) == ["CC-BY-4.0", "MIT"]
+
+
 def test_documents(spark):
     mit = dict(reversed(TEMPLATES))["MIT"]
     rows = [

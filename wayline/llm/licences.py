@@ -8,7 +8,9 @@ is only compared where so many of its bigrams stand close enough together.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -38,46 +40,66 @@ class Templates:
         for _, wording in templates:
             found, _ = bigrams([wording.encode()])
             self.sets.append(np.unique(found[:-1]))
+        self.fewest = [int(np.ceil(least * len(t) / (2 - least) - 1e-9)) for t in self.sets]
+        self.widest = [int(len(t) * (2 - least) / least + 1e-9) for t in self.sets]
         self.all = np.unique(np.concatenate([np.empty(0, np.uint64), *self.sets]))
         self.may = np.zeros(1 << 16, dtype=bool)
         self.may[self.all >> np.uint64(48)] = True
 
-    def parts(self, grams: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
-        """Dice coefficient, template, and first and last bigram of the best part of a text for each template."""
+    def hits(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The templates that share enough bigrams with a text, and where the shared ones stand."""
         at = np.flatnonzero(self.may[grams >> np.uint64(48)])
         at = at[np.isin(grams[at], self.all)]
         for number, template in enumerate(self.sets):
-            size = len(template)
-            fewest = int(np.ceil(self.least * size / (2 - self.least) - 1e-9))
-            widest = int(size * (2 - self.least) / self.least + 1e-9)
-            if not size or len(at) < fewest:
-                continue
-            hits = at[np.isin(grams[at], template)]
-            if len(hits) < fewest:
-                continue
-            best = (0.0, number, 0, 0)
-            for i in np.flatnonzero(hits[fewest - 1 :] - hits[: len(hits) - fewest + 1] < widest):
-                inside = hits[i : np.searchsorted(hits, hits[i] + widest)]
-                # bigrams that occur again do not count again, neither as shared nor in the size of the part
-                _, first = np.unique(grams[inside], return_index=True)
-                new = np.zeros(len(inside), dtype=np.int64)
-                new[first] = 1
-                shared = np.cumsum(new)
-                again = np.arange(1, len(inside) + 1) - shared
-                dice = 2 * shared / (size + inside - inside[0] + 1 - again)
-                j = int(dice.argmax())
-                best = max(best, (float(dice[j]), number, int(inside[0]), int(inside[j])), key=lambda b: b[0])
+            if len(template) and len(at) >= self.fewest[number]:
+                hits = at[np.isin(grams[at], template)]
+                if len(hits) >= self.fewest[number]:
+                    yield number, hits
+
+    def part(self, grams: np.ndarray, number: int, hits: np.ndarray, first: int, end: int) -> tuple[float, int, int, int]:
+        """Dice coefficient, template, and first and last bigram of the best part from ``first`` on that ends before ``end``."""
+        inside = hits[np.searchsorted(hits, first) : np.searchsorted(hits, min(first + self.widest[number], end))]
+        # bigrams that occur again do not count again, neither as shared nor in the size of the part
+        _, new_at = np.unique(grams[inside], return_index=True)
+        new = np.zeros(len(inside), dtype=np.int64)
+        new[new_at] = 1
+        shared = np.cumsum(new)
+        again = np.arange(1, len(inside) + 1) - shared
+        dice = 2 * shared / (len(self.sets[number]) + inside - first + 1 - again)
+        j = int(dice.argmax())
+        return float(dice[j]), number, first, int(inside[j])
+
+    def parts(self, grams: np.ndarray, number: int, hits: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
+        """The best part from every place of a text on, where it is near enough to the template; see ``part``."""
+        fewest = self.fewest[number]
+        for i in np.flatnonzero(hits[fewest - 1 :] - hits[: len(hits) - fewest + 1] < self.widest[number]):
+            best = self.part(grams, number, hits, int(hits[i]), len(grams))
             if best[0] >= self.least:
                 yield best
 
     def licences(self, grams: np.ndarray) -> list[dict]:
-        """The licences found; of wordings that overlap only the nearest counts."""
-        kept: list[tuple[float, int, int, int]] = []
-        for part in sorted(self.parts(grams), key=lambda p: (-p[0], -len(self.sets[p[1]]), p[1])):
-            if all(part[3] < k[2] or part[2] > k[3] for k in kept):
-                kept.append(part)
+        """The licences found anywhere in a text; of wordings that overlap only the nearest counts."""
+
+        def ranked(part: tuple[float, int, int, int]) -> tuple:
+            return -part[0], -len(self.sets[part[1]]), part[1:], part[0]
+
+        hits = dict(self.hits(grams))
+        waiting = [ranked(part) for number, at in hits.items() for part in self.parts(grams, number, at)]
+        heapify(waiting)
+        taken: list[tuple[int, int]] = []
         found: dict[str, float] = {}
-        for dice, number, _, _ in kept:
+        while waiting:
+            _, _, (number, first, last), dice = heappop(waiting)
+            k = bisect_right(taken, (first, len(grams)))
+            if k and taken[k - 1][1] >= first:
+                continue
+            if k < len(taken) and taken[k][0] <= last:
+                # what stands before the nearer wording may still be near enough
+                part = self.part(grams, number, hits[number], first, taken[k][0])
+                if part[0] >= self.least:
+                    heappush(waiting, ranked(part))
+                continue
+            taken.insert(k, (first, last))
             found[self.names[number]] = max(dice, found.get(self.names[number], 0.0))
         return [{"licence": name, "dice": dice} for name, dice in sorted(found.items())]
 
