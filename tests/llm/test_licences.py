@@ -52,6 +52,30 @@ def test_every_place_of_a_text_counts():
         assert licences(text) == ["GPL-2.0", "GPL-3.0"]
 
 
+GNU = "it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize("licence, text", [
+    ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify " + GNU.format("Affero General Public License", 3)),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify " + GNU.format("Lesser General Public License", 2.1)),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify " + GNU.format("Lesser General Public License", 3)),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify " + GNU.format("General Public License", 2)),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify " + GNU.format("General Public License", 3)),
+    ("BSL-1.0", "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt or copy at\n// https://www.boost.org/LICENSE_1_0.txt)"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+])
+def test_the_nearest_licence_is_the_right_one(licence, text):
+    assert licences(f"Some words before. {text} Some words after.") == [licence]
+
+
+@pytest.mark.parametrize("number", range(len(TEMPLATES)))
+def test_each_wording_is_its_own_licence(number):
+    licence, wording = TEMPLATES[number]
+    assert licences(wording) == [licence]
+
+
 def test_many_notices_in_one_text():
     assert licences("Released under the MIT License. Licensed under CC BY 4.0. " * 1000) == ["CC-BY-4.0", "MIT"]
 
