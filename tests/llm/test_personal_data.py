@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from wayline.llm import personal_data as pd_
 
 SCHEMA = "doc_id long, text string, findings string"
@@ -42,8 +43,21 @@ def test_base_spans_match_the_plain_patterns():
         assert pd_.base_spans(text) == plain(text), text
 
 
+@pytest.mark.parametrize("text, numbers", [
+    ("Tel 212-555-0100 10.0.0.1", ["212-555-0100"]),
+    ("10.0.0.1 212-555-0100 a@b.example 1234567", ["212-555-0100", "1234567"]),
+    ("(212) 555-0100 (212) 555-0101", ["212) 555-0100", "212) 555-0101"]),
+    ("1 (212) 555-0100 078-05-1120 01 23 45 67 89 7654321", ["1 (212) 555-0100", "078-05-1120", "01 23 45 67 89", "7654321"]),
+    ("89 3704 0044 0532 0130 00", ["89 3704 0044 0532 0130 00"]),
+    ("555-123-4567-8901", ["555-123-4567-8901"]),
+])
+def test_numbers_beside_each_other_are_proposed_one_by_one(text, numbers):
+    # all numbers here are made up for the test
+    assert [text[a:b] for a, kind, b in pd_.proposed_spans(text) if kind == 5] == numbers
+
+
 def test_long_runs_take_linear_time():
-    for text in ["1" * 300_000, "a" * 300_000 + "@", "1." * 150_000, "+1" + "(" * 300_000, "1 " * 150_000, "a@" * 150_000]:
+    for text in ["1" * 300_000, "a" * 300_000 + "@", "1." * 150_000, "+1" + "(" * 300_000, "1 " * 150_000, "a@" * 150_000, "212-555-0100 " * 25_000, "212-555-0100 10.0.0.1 " * 15_000]:
         pd_.proposed_spans(text)
 
 

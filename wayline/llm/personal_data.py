@@ -36,7 +36,10 @@ _SPELLED = re.compile(r"(?<![\w.-])[\w.-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63
 _NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
 _DIGIT = re.compile("[0-9]")
 #: Layouts of phone numbers and of a common national identity number.
-_LAYOUTS = re.compile(r"[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|0[0-9]( ?[0-9]{2}){4}")
+_GROUPED = r"(?:1[ .-]\(?)?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+_LAYOUTS = re.compile(_GROUPED + "|0[0-9]( ?[0-9]{2}){4}")
+#: The same within a run of numbers, clear of its neighbours; pairs must be regular there, as account numbers have other groups.
+_IN_RUN = re.compile(rf"(?<![0-9])(?<![0-9][.-])(?:{_GROUPED}|0[0-9](?: [0-9]{{2}}){{4}}|0[0-9]{{9}})(?![.-]?[0-9])")
 _ENDINGS = frozenset("com org net edu gov info io eu uk de fr es it ch at us".split())
 _FOR = frozenset("phone tel telephone call mobile fax mail email contact ssn account iban telefon handy konto téléphone courriel teléfono correo cuenta".split())
 _AGAINST = frozenset("version isbn issn order invoice total page pages year years price id ref no nr figure table bestellung seite".split())
@@ -79,19 +82,34 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Numbers of seven digits or more between two places; a run of several is cut where one of a known layout begins and ends."""
+    for run in _NUMBER.finditer(text, start, end):
+        at = run.start()
+        for known in _IN_RUN.finditer(text, at, run.end()):
+            yield from (m.span() for m in _NUMBER.finditer(text, at, known.start()))
+            yield known.span()
+            at = known.end()
+        yield from (m.span() for m in _NUMBER.finditer(text, at, run.end()))
+
+
 def proposed_spans(text: str) -> list[tuple[int, int, int]]:
     """The base spans and, clear of them, those that are left to the classifier."""
     base = base_spans(text)
     more = [(m.start(), 4, m.end()) for m in _SPELLED.finditer(text)] if "at]" in text or "at)" in text else []
-    if _DIGIT.search(text):
-        more += [(m.start(), 5, m.end()) for m in _NUMBER.finditer(text)]
     spans, at, reached = list(base), 0, 0
-    for start, kind, end in sorted(more):
+    for start, kind, end in more:
         while at < len(base) and base[at][0] < end:
             reached = max(reached, base[at][2])
             at += 1
         if start >= reached:
             spans.append((start, kind, end))
+    if _DIGIT.search(text):
+        reached = 0
+        for start, _, end in [*base, (len(text), 0, 0)]:
+            if start > reached:
+                spans += [(a, 5, b) for a, b in _numbers(text, reached, start)]
+            reached = max(reached, end)
     return sorted(spans)
 
 
