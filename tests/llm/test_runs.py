@@ -5,6 +5,7 @@ import zlib
 import pytest
 from wayline.llm import runs
 
+from tests.llm.test_centroids import plain_clusters
 from tests.llm.test_personal_data import plain as plain_personal
 from tests.llm.test_secrets_ledger import plain_spans as plain_secrets
 
@@ -80,3 +81,8 @@ def test_licences_and_leaks(spark, small_dir, texts):
     squeeze = lambda t: " ".join(t.lower().split())
     bench = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
     assert leaks >= {(i, b["item_id"]) for i, t in texts.items() for b in bench if squeeze(b["text"]) in squeeze(t)}
+
+
+def test_vector_clusters(spark, small_dir):
+    rows = [tuple(r) for r in spark.read.parquet(f"{small_dir}/embeddings.parquet").select("vec_id", "embedding").collect()]
+    assert sorted(map(tuple, runs.vector_clusters(spark, small_dir).collect())) == plain_clusters(rows)

@@ -1,7 +1,7 @@
-"""Each corpus operator applied to the ``documents`` table of a folder.
+"""Corpus operators applied to the tables of a folder.
 
-Every function takes the session and the folder holding the Parquet tables and
-returns one row per document, texts reduced to digests and spans.
+Every function takes the session and the folder holding the Parquet tables. It
+returns one row per document or vector, texts reduced to digests and spans.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wayline.llm import maxent_lm, personal_data, secrets_ledger
 from wayline.llm.byte_pairs import decode, encode, rank_lines
+from wayline.llm.centroids import cluster_vectors
 from wayline.llm.decontamination import find_leaks
 from wayline.llm.exact_duplicates import exact_duplicates
 from wayline.llm.language_id import identify_languages, learn_languages
@@ -108,3 +109,8 @@ def licence_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences named or quoted in every document."""
     found = find_licences(documents(spark, sf_dir))
     return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embedding vectors in eight clusters, after ten rounds."""
+    return cluster_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
