@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from wayline.llm import near_duplicates as nd
 from wayline.llm.word_arrays import shingle_sets, word_hashes
 
@@ -90,6 +91,49 @@ def test_similar_sets_share_a_signature():
                 assert np.isin(nd.cell_signatures(a, bands), nd.cell_signatures(b, bands)).any()
 
 
+@pytest.mark.parametrize("percent", [51, 55, 60, 66, 70, 74, 75, 80, 90, 99, 100])
+def test_similar_sets_meet_at_every_threshold(percent):
+    rng, bands = np.random.default_rng(percent), nd.SizeBands(percent)
+    edges = [int(bands.lows[b]) + d for b in range(1, 13) for d in (-1, 0)]
+    for n in [*edges, *edges, 5000]:
+        a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        cut = n - max(1, -(-n * percent // 100))
+        extra = rng.integers(0, 1 << 63, cut).astype(np.uint64)
+        for b in (a[cut:], np.concatenate([a, extra]), np.concatenate([a[cut // 2 :], extra[: cut // 2]])):
+            b = np.unique(b)
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared < percent * (len(a) + len(b) - shared) or np.array_equal(a, b):
+                continue
+            assert np.isin(nd.cell_signatures(a, bands), nd.cell_signatures(b, bands)).any()
+
+
+def test_matches_brute_force_at_a_low_threshold(spark):
+    rows = made_up_documents()
+    df = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
+    assert {tuple(r) for r in nd.near_duplicates(df, percent=60).collect()} == brute_force(rows, 60)
+
+
+def test_short_texts_with_a_common_passage_are_split(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SPLIT_SETS", 20)
+    rng = random.Random(7)
+    common = " ".join(f"c{i}" for i in range(8))
+    rows = [(i, f"{common} {rng.randrange(10**6)} {rng.randrange(10**6)} x{i // 3}") for i in range(400)]
+    rows += [(1000 + i, f"{common} a b c d e f g h i j k l {i % 4} m n {i // 90}") for i in range(200)]
+    df = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
+    assert {tuple(r) for r in nd.near_duplicates(df).collect()} == brute_force(rows)
+
+
+def test_groups_of_unrelated_short_texts_do_not_grow(spark):
+    rng, largest = random.Random(8), []
+    for n in (1500, 6000):
+        sets = [(1, i, [*range(4), *(rng.randrange(10, 1 << 40) for _ in range(3))]) for i in range(n)]
+        sets += [(1, n + i, [*range(4), 5, 6, 7 + i % 2]) for i in range(3)]
+        df = spark.createDataFrame(sets, "grp long, set_key long, shingles array<long>")
+        groups = nd._split(df.select("grp", "set_key"), df, 80).groupBy("grp").count()
+        largest.append(groups.agg({"count": "max"}).first()[0])
+    assert largest == [3, 3]
+
+
 def test_word_hashes_split_on_blanks_only():
     hashes, offsets = word_hashes([b"Ab  ab\tAB\n", None, "É é".encode(), b""])
     assert list(np.diff(offsets)) == [3, 0, 2, 0]

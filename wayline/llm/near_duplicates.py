@@ -35,6 +35,9 @@ from wayline.llm.word_arrays import mix, shingle_sets
 
 #: Bytes of sketches or sets that one task compares at once; larger groups are dealt out in blocks.
 GROUP_BYTES = 64 << 20
+#: In groups of more sets, those of up to SHORT_SET shingles are split by their rarest shingles.
+SPLIT_SETS = 1000
+SHORT_SET = 32
 _REMEMBERED = 1 << 20
 
 
@@ -42,18 +45,33 @@ class SizeBands:
     """Size bands and the most shingles by which two similar sets can differ."""
 
     def __init__(self, percent: int):
-        if not 50 <= percent <= 100:
-            raise ValueError("percent must be from 50 to 100")
+        if not 51 <= percent <= 100:  # at 50, a set can be half of its partner: every cell may be spoilt
+            raise ValueError("percent must be from 51 to 100")
         self.percent = percent
         lows = [1]
         while lows[-1] < 1 << 40:
             lows.append(max(lows[-1] + 1, lows[-1] * 3 // 2, lows[-1] * 100 // percent))
         self.lows = np.array(lows)
+        self._cells: dict[int, int] = {}
 
     def difference(self, both: int) -> int:
         """The most shingles outside the intersection, for two sets of ``both`` shingles together."""
         return both * (100 - self.percent) // (100 + self.percent)
 
+    def cells(self, band: int) -> int:
+        """Cells enough for any set with partners in the band to fill more of them than may differ, about every other time."""
+        if band not in self._cells:
+            top = int(self.lows[band + 1]) - 1
+            widest = self.difference(2 * top)
+            cells = widest + 1 + widest // 30 + isqrt(widest // 30)
+            sizes = np.unique(np.linspace(-(-int(self.lows[band]) * self.percent // 100), top, 64).astype(np.int64))
+            most = np.array([self.difference(n + min(top, n * 100 // self.percent)) for n in sizes.tolist()])
+            sizes, most = sizes[most > 0], most[most > 0]
+            while np.any(-cells * np.expm1(sizes * np.log1p(-1 / cells)) < most + 0.5):
+                cells += cells // 4 + 1
+            self._cells[band] = cells
+        return self._cells[band]
+
     def of(self, n: int) -> Iterator[tuple[int, int, int]]:
         """Each band in which a set of n shingles can have partners: its number, its cells, and the most differing cells."""
         own = int(np.searchsorted(self.lows, n, side="right")) - 1
@@ -62,10 +80,9 @@ class SizeBands:
             if largest < self.lows[band]:
                 continue
             top = int(self.lows[band + 1]) - 1
-            widest = self.difference(2 * top)
             most = self.difference(n + min(top, largest))
             if most:
-                yield band, widest + 1 + widest // 30 + isqrt(widest // 30), most
+                yield band, self.cells(band), most
 
 
 def cell_signatures(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
@@ -112,8 +129,9 @@ def _measure(size: int) -> Callable:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([bit_sketch(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) if 0 < len(s) <= SHORT_SET else None for s in sets], pa.list_(pa.int64())),
                 ],
-                ["id", "n_shingles", "set_key", "sketch"],
+                ["id", "n_shingles", "set_key", "sketch", "shingles"],
             )
 
     return measure
@@ -143,6 +161,32 @@ def _sign(size: int, percent: int) -> Callable:
     return sign
 
 
+def _split(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (grp, set_key) with the short sets of large groups dealt to smaller ones.
+
+    A passage that many short texts share gives them equal cells, however little else
+    they have in common. Sets in order of how rare a shingle is in the group: two similar
+    ones share a shingle among the first that either could lack, and one more. So they
+    meet under a rare shingle, and texts with only the passage in common do not. Sets
+    that can have longer partners also stay in the large group.
+    """
+    large = stored(members.groupBy("grp").count().where(F.col("count") > SPLIT_SETS).select("grp"), "large-groups")
+    if large.isEmpty():
+        return members
+    short = sets.where("shingles IS NOT NULL").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+    within = members.join(large, "grp").join(short, "set_key", "left")
+    long_partner = F.floor(F.size("shingles") * 100 / percent) > SHORT_SET
+    staying = within.where(F.col("shingles").isNull() | long_partner).select("grp", "set_key")
+    each = within.select("grp", "set_key", F.explode("shingles").alias("shingle"))
+    ranked = each.join(each.groupBy("grp", "shingle").count(), ["grp", "shingle"]).groupBy("grp", "set_key").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked")  # SHORT_SET at most
+    )
+    first = F.size("ranked") - F.ceil(F.size("ranked") * percent / 100).cast("int") + 1
+    rare = F.explode(F.slice("ranked", F.lit(1), first))
+    split = ranked.select("grp", "set_key", rare.alias("rare")).select(F.xxhash64("grp", "rare.shingle").alias("grp"), "set_key")
+    return members.join(large, "grp", "left_anti").union(staying).union(split)
+
+
 def _spread(groups: DataFrame, weight: str) -> DataFrame:
     """Adds ``part``: groups over GROUP_BYTES meet in blocks, each pair of blocks in a part of its own."""
     sizes = groups.groupBy("grp").agg(F.ceil(F.sum(weight) / GROUP_BYTES).cast("int").alias("blocks"))
@@ -282,7 +326,8 @@ def near_duplicates(
     """
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(
-        docs.mapInArrow(_measure(size), "id long, n_shingles long, set_key long, sketch binary"), "shingle-sets"
+        docs.mapInArrow(_measure(size), "id long, n_shingles long, set_key long, sketch binary, shingles array<long>"),
+        "shingle-sets",
     )
     named = sets.where("id IS NOT NULL AND set_key IS NOT NULL")
 
@@ -292,6 +337,8 @@ def near_duplicates(
     families = stored(families, "families")
     members = families.union(families.select("grp", F.col("grp").alias("set_key")).distinct())
 
+    members = _split(members, named, percent)
+
     by_set = named.groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("data"))
     sketched = members.join(by_set.drop("id"), "set_key").withColumn("weight", F.length("data") + 100)
     blocks = components(_links_in_groups(_spread(sketched, "weight"), _near_sketches, percent))
