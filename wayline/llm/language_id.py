@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 13
 UNDETERMINED = "und"
 _TEXTS_AT_ONCE = 128
+_SLICE = 1 << 20
 
 _LETTER = np.full(256, 32, dtype=np.uint32)
 _LETTER[97:123] = np.arange(97, 123)
@@ -31,16 +32,24 @@ _LETTER[128:] = np.arange(128, 256)
 
 
 def ngram_counts(text: bytes) -> np.ndarray:
-    """Counts of the text's two-, three- and four-byte n-grams by hash bucket; all but letters count as blanks."""
-    x = _LETTER[np.frombuffer(b" " + text + b"   ", dtype=np.uint8)]
-    pairs = x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0x85EBCA6B)
-    triples = pairs[:-1] ^ x[2:] * np.uint32(0xC2B2AE35)
-    fours = triples[:-1] ^ x[3:] * np.uint32(0x27D4EB2F)
-    filled = x != 32
-    grams = [g[(filled[: len(g)]) | (filled[1 : len(g) + 1])] for g in (pairs, triples, fours)]
-    buckets = np.concatenate(grams)
-    buckets = (buckets ^ (buckets >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(19)
-    return np.bincount(buckets, minlength=FEATURES)
+    """Counts of the text's two-, three- and four-byte n-grams by hash bucket; all but letters count as blanks.
+
+    A long text is counted in slices, each with the three bytes after it.
+    """
+    counts = np.zeros(FEATURES, dtype=np.int64)
+    for start in range(0, len(text) + 1, _SLICE):
+        end = start + _SLICE + 2
+        data = b" "[start:] + text[max(0, start - 1) : end] + b"   "[: max(0, end - len(text))]
+        x = _LETTER[np.frombuffer(data, dtype=np.uint8)]
+        pairs = x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0x85EBCA6B)
+        triples = pairs[:-1] ^ x[2:] * np.uint32(0xC2B2AE35)
+        fours = triples[:-1] ^ x[3:] * np.uint32(0x27D4EB2F)
+        filled = x != 32
+        grams = [g[:_SLICE][(filled[: len(g)] | filled[1 : len(g) + 1])[:_SLICE]] for g in (pairs, triples, fours)]
+        buckets = np.concatenate(grams)
+        buckets = (buckets ^ (buckets >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(19)
+        counts += np.bincount(buckets, minlength=FEATURES)
+    return counts
 
 
 def codewords(languages: int) -> np.ndarray:
