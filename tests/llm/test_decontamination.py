@@ -73,8 +73,36 @@ def test_documents(spark, monkeypatch):
     df = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
     expected = [(4, 2, 0), (5, 3, 0), (5, 3, 0), (None, 4, 0)]
     assert sorted(map(tuple, dc.find_leaks(df, bench).collect()), key=str) == expected
-    monkeypatch.setattr(dc, "BLOCK_BYTES", 300)
+    clean_ids = [r["doc_id"] for r in dc.without_leaks(df, bench).collect()]
+    assert sorted(clean_ids) == [1, 2, 3] and dc.without_leaks(df, bench).columns == df.columns
+    monkeypatch.setattr(dc, "BLOCK_BYTES", 900)
     assert sorted(map(tuple, dc.find_leaks(df, bench).collect()), key=str) == expected
+    assert sorted(r["doc_id"] for r in dc.without_leaks(df, bench).collect()) == [1, 2, 3]
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, "What is 2 + 2?"), (2, "What  is"), (3, "gold"), (4, " \n"), (5, "é É é"), (6, "x " * 23)], "item_id long, text string")
+    texts = ["so WHAT is\n2 + 2? he said", "what island", "golden", "Gold", "what is", "É é é", "é É é!", "x " * 22, "x " * 30, None]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    words = lambda t: " ".join(t.encode().lower().decode().split())
+    expected = {
+        (i, b["item_id"], 0) for i, t in enumerate(texts) for b in bench.collect()
+        if t and words(b["text"]) and f" {words(b['text'])} " in f" {words(t)} "
+    }
+    assert len(expected) == 5
+    assert {tuple(r) for r in dc.find_leaks(docs, bench).collect()} == expected
+
+
+def test_no_block_of_a_large_benchmark_is_larger_than_others(spark, monkeypatch):
+    monkeypatch.setattr(dc, "BLOCK_BYTES", 4000)
+    rng, sizes, build = random.Random(9), [], dc.Segments.of
+    monkeypatch.setattr(dc.Segments, "of", lambda items, *rest: (sizes.append(sum(map(len, items))), build(items, *rest))[1])
+    items = [made_up(rng, 300) for _ in range(100)] + [made_up(rng, 20_000)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    quotes = [items[100][a : a + 110] for a in range(0, 19_000, 777)] + [i[50:200] for i in items[:100]]
+    docs = spark.createDataFrame([(i, q, "") for i, q in enumerate(quotes)], SCHEMA)
+    assert {r["doc_id"] for r in dc.find_leaks(docs, bench).collect()} == set(range(len(quotes)))
+    assert len(sizes) > 10 and max(sizes) < 3 * 4000
 
 
 def test_empty_tables(spark):

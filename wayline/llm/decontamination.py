@@ -6,12 +6,16 @@ shares at least ``length + 1 - q * (e + 1)`` of its character q-grams with it (t
 q-gram lemma), on diagonals that lie no more than e apart. So the q-grams shared with
 a segment are counted in overlapping bands of diagonals, and only for regions that
 reach the bound are the passages of the segment aligned, within their band.
+
+Items too short for this are looked for as whole sequences of words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,9 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.llm.stored import stored
+from wayline.llm.word_arrays import shingle_sets
+
 Q = 8
-#: Bytes of benchmark text that are sent to every task at once; larger benchmarks are searched in blocks.
-BLOCK_BYTES = 8 << 20
+#: Bytes of benchmark text that are searched at once; their index takes about 70 times as much. Larger
+#: benchmarks are searched in several passes over the documents, each stored before the next.
+BLOCK_BYTES = 1 << 20
 _SLICE = 1 << 21
 _GAP = b"\n" * Q  # occurs in no normalised text
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -174,42 +182,113 @@ class Segments:
                     pieces, owners, size = [], [], 0
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """Items under ``least`` bytes, by their number of words."""
+
+    wordings: dict[int, dict[int, list[tuple[int, bytes]]]]  # words, hash of the sequence, items
+
+    @classmethod
+    def of(cls, items: list[bytes], least: int) -> ShortItems:
+        wordings: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
+        for number, item in enumerate(items):
+            if item and len(item) < least:
+                words = item.count(b" ") + 1
+                key = int(shingle_sets([item], words)[0][0])
+                wordings.setdefault(words, {}).setdefault(key, []).append((number, item))
+        return cls(wordings)
+
+    def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
+        """Text number, item number and 0 for every item whose words follow each other in a text."""
+        for number, text in enumerate(texts if self.wordings else []):
+            data = b" " + normalised(text) + b" "
+            for words, wordings in self.wordings.items():
+                known = np.array(list(wordings), dtype=np.uint64)
+                for key in known[np.isin(known, shingle_sets([data], words)[0])]:
+                    for item, wording in wordings[int(key)]:
+                        if b" " + wording + b" " in data:
+                            yield number, item, 0
+
+
 def _searched(block: Broadcast) -> Callable[[Column], Column]:
     @F.pandas_udf("array<struct<item_id:long,edits:int>>")
     def search(texts: pd.Series) -> pd.Series:
-        ids, segments = block.value
+        ids, *searches = block.value
         least: list[dict[int, int]] = [{} for _ in range(len(texts))]
-        for number, item, edits in segments.search(texts.tolist()):
+        for number, item, edits in chain.from_iterable(s.search(texts.tolist()) for s in searches):
+            item = ids[item]
             least[number][item] = min(edits, least[number].get(item, edits))
-        return pd.Series([[{"item_id": ids[i], "edits": e} for i, e in sorted(x.items())] for x in least], dtype=object)
+        order = lambda x: sorted(x.items(), key=lambda i: (i[0] is not None, i[0]))
+        return pd.Series([[{"item_id": i, "edits": e} for i, e in order(x)] for x in least], dtype=object)
 
     return search
 
 
-def leaks_in(text: Column, benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text", length: int = 96, least: int = 48, edit_percent: int = 8) -> Column:
-    """The benchmark items of which a text holds a passage, as an array of ``item_id, edits``.
+def _pieces(benchmark: DataFrame, item_col: str, item_text_col: str, length: int) -> DataFrame:
+    """The items, ones longer than a block in pieces that overlap by a passage."""
+    text = F.regexp_replace(F.trim(F.col(item_text_col).cast("string")), r"\s+", " ")
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), text.alias("text")).where("text IS NOT NULL")
+    size = BLOCK_BYTES // 4 + length  # characters of up to four bytes
+    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - length, F.lit(0)), F.lit(size - length))
+    whole = items.withColumn("start", F.explode(starts))
+    return whole.select("item", F.substring(F.col("text"), F.col("start") + 1, F.lit(size)).alias("text"))
+
+
+def _searches(
+    benchmark: DataFrame, item_col: str, item_text_col: str, length: int, least: int, edit_percent: int
+) -> Iterator[tuple[Callable[[Column], Column], bool]]:
+    """A search for each block of the benchmark, and whether it is the last.
 
-    A passage is any ``length`` bytes of an item, or all of a shorter one, with up
-    to ``edit_percent`` edits per hundred bytes; case and the kind of white space
-    do not count. Items under ``least`` bytes are no evidence and are left out, as
-    are missing ones. A missing or empty text holds nothing.
+    A search is a function from a text column to an array of ``item_id, edits``. Finish the
+    work with one before asking for the next, so that no more than one index is held.
     """
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text")).where("text IS NOT NULL")
+    items = stored(_pieces(benchmark, item_col, item_text_col, length), "benchmark")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = total // BLOCK_BYTES + 1
     context = SparkSession.active().sparkContext
-    found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        segments = Segments.of([normalised(r["text"]) for r in rows], length, least, edit_percent)
-        found.append(_searched(context.broadcast(([r["item"] for r in rows], segments)))(text.cast("string")))
-    return F.concat(*found)
+        texts = [normalised(r["text"]) for r in rows]
+        sent = context.broadcast(
+            ([r["item"] for r in rows], Segments.of(texts, length, least, edit_percent), ShortItems.of(texts, least))
+        )
+        yield _searched(sent), block == blocks - 1
+        sent.unpersist()
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``documents`` and benchmark item found in it: the id, ``item_id`` and ``edits``.
+def find_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    length: int = 96,
+    least: int = 48,
+    edit_percent: int = 8,
+) -> DataFrame:
+    """One row per row of ``documents`` and benchmark item of which it holds a passage: the id, ``item_id`` and ``edits``.
 
-    Rows that hold no passage of the benchmark do not occur. See ``leaks_in``.
+    A passage is any ``length`` bytes of an item, or all of a shorter one, with up to
+    ``edit_percent`` edits per hundred bytes; case and the kind of white space do not
+    count. Items under ``least`` bytes must occur without edits, as whole words. Missing
+    and empty items are nowhere, and a missing or empty text holds nothing. Rows without
+    a passage do not occur in the result, and other columns are not looked at. An item of
+    over a quarter of BLOCK_BYTES characters is cut and may have a row for each piece.
     """
-    found = documents.select(F.col(id_col), leaks_in(F.col(text_col), benchmark).alias("leaks"))
-    return found.select(id_col, F.inline("leaks"))
+    found = []
+    for search, last in _searches(benchmark, item_col, item_text_col, length, least, edit_percent):
+        leaks = documents.select(F.col(id_col), search(F.col(text_col).cast("string")).alias("leaks")).select(id_col, F.inline("leaks"))
+        if last and not found:
+            return leaks
+        found.append(stored(leaks, "leaks"))
+    return reduce(DataFrame.union, found)
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", length: int = 96, least: int = 48, edit_percent: int = 8) -> DataFrame:
+    """The rows of ``documents`` that hold no passage of the benchmark (see ``find_leaks``), with all their columns."""
+    for search, last in _searches(benchmark, "item_id", "text", length, least, edit_percent):
+        documents = documents.where(F.size(search(F.col(text_col).cast("string"))) == 0)
+        if last:
+            return documents
+        documents = stored(documents, "decontaminated")
