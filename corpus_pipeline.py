@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.llm import decontamination
 from wayline.llm.byte_pairs import encode, rank_lines
-from wayline.llm.decontamination import leaks_in
 from wayline.llm.exact_duplicates import exact_duplicates
 from wayline.llm.language_id import UNDETERMINED, language_of, learn_languages
 from wayline.llm.near_duplicates import near_duplicates
@@ -55,7 +55,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(leaks_in(F.col("text"), benchmark)) == 0)
+    return decontamination.without_leaks(docs, benchmark)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
