@@ -139,3 +139,38 @@ def test_upsert_leaves_only_the_stored_table(spark, small_dir):
     _, resend, table, database = _setup(spark, small_dir)
     trip_jobs.upsert_resent_trips(resend, table)
     assert [t.name for t in spark.catalog.listTables(database)] == ["trips"]
+
+
+def test_an_indexed_upsert_reads_only_dates_that_can_hold_a_resent_trip(spark, monkeypatch):
+    from wayline.operators import merge
+
+    database = fresh_database(spark)
+    table, index = f"{database}.trips", f"{database}.trip_dates"
+    trips = spark.createDataFrame([_trip(i, i % 40) for i in range(4000)] + [_trip(None, 3), _trip(-7, None)], TRIPS)
+    trip_jobs.store_trips(trips, table, index)
+    read, in_partitions = [], merge._in_partitions
+
+    def watched(rows, column, partitions):
+        found = in_partitions(rows, column, partitions)
+        read.append({f.split("pickup_date=")[1].split("/")[0] for f in found.inputFiles()})
+        return found
+
+    monkeypatch.setattr(merge, "_in_partitions", watched)
+    for day in (50, 51):  # trip 5 moves on, and has to be found again where it moved
+        resend = spark.createDataFrame([_trip(5, day, 9.0), _trip(90_000, 8, 9.0)], TRIPS)
+        trip_jobs.upsert_resent_trips(resend, table, index)
+    assert read == [{"2010-01-06", "2010-01-09"}, {"2010-01-06", "2010-01-09", "2010-02-20"}]
+    changed = spark.table(table).where("fare_amount = 9").select("trip_id", F.col("pickup_date").cast("string")).collect()
+    assert sorted(map(tuple, changed)) == [(5, "2010-02-21"), (90_000, "2010-01-09")]
+    assert spark.table(table).count() == 4003
+
+
+def test_an_index_lookup_reads_only_the_ranges_of_the_keys(spark):
+    from wayline.operators import key_index
+
+    index = f"{fresh_database(spark)}.ids"
+    rows = spark.range(10_000).selectExpr("id - 5000 AS id", "id % 7 AS part")
+    key_index.build_key_index(rows, "id", "part", index)
+    keys = spark.createDataFrame([(-5000,), (77,), (123_456,), (None,)], "id long")
+    assert key_index.indexed_rows(spark, index, keys, "id").count() <= 2 * (10_000 // key_index.RANGES + 1)
+    assert sorted(r.part for r in key_index.partitions_of(spark, index, keys, "id", "part").collect()) == [0, 5077 % 7]

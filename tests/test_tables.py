@@ -104,3 +104,37 @@ def test_overwrites_leave_no_staging_tables_behind(spark):
         overwrite_table(failing, table)
     assert [t.name for t in spark.catalog.listTables(database) if not t.isTemporary] == ["summary"]
     assert spark.table(table).count() == 2
+
+
+def test_a_run_stopped_between_the_renames_loses_no_table(spark, monkeypatch):
+    from wayline.operators import tables
+    from wayline.workspace import fresh_database
+
+    class Stopped(BaseException):
+        """Ends the run where no handler looks."""
+
+    table = f"{fresh_database(spark)}.summary"
+    tables.overwrite_table(spark.range(3), table, partition_by=None)
+    rename = tables._rename
+
+    def stop_second(session, source, target):
+        if target == table:
+            raise Stopped
+        rename(session, source, target)
+
+    monkeypatch.setattr(tables, "_rename", stop_second)
+    with pytest.raises(Stopped):
+        tables.overwrite_table(spark.range(5), table)
+    monkeypatch.setattr(tables, "_rename", rename)
+    assert not tables.table_exists(spark, table)
+    tables.append_table(spark.range(3, 4), table)
+    assert sorted(r.id for r in spark.table(table).collect()) == [0, 1, 2, 3]
+    assert tables.restore_table(spark, table) is False
+
+    monkeypatch.setattr(tables, "_rename", stop_second)
+    with pytest.raises(Stopped):
+        tables.overwrite_table(spark.range(5), table)
+    monkeypatch.setattr(tables, "_rename", rename)
+    tables.reset_table(spark, table)  # a reset table starts empty
+    tables.append_table(spark.range(9, 10), table)
+    assert [r.id for r in spark.table(table).collect()] == [9]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators.matching import rows_with_values
+from wayline.operators.key_index import add_to_index, partitions_of
 from wayline.operators.tables import quote_table, replace_partitions, staging_name
 from wayline.workspace import quote_identifier
 
@@ -32,24 +32,27 @@ def _stage(df: DataFrame, table: str) -> tuple[DataFrame, str]:
     return spark.table(staging), staging
 
 
-def _overwrite_from_stage(rows: DataFrame, table: str, touched: DataFrame, column: str) -> None:
+def _in_partitions(rows: DataFrame, column: str, partitions: list) -> DataFrame:
+    """The rows of ``rows`` in the given partitions; no other is read."""
+    missing = F.col(column).isNull() if None in partitions else F.lit(False)
+    return rows.where(F.col(column).isin([p for p in partitions if p is not None]) | missing)
+
+
+def _overwrite_from_stage(rows: DataFrame, table: str, touched: list, column: str) -> None:
     """Make ``rows`` the whole content of the ``touched`` partitions of ``table``.
 
     A partition overwrite only replaces partitions that still have rows; those
     left without any are dropped afterwards."""
     spark = rows.sparkSession
-    emptied_name = staging_name(table, "emptied")
     staged, staging = _stage(_gathered(rows, table), table)
     try:
-        kept = staged.select(F.col(column).alias("_kept")).distinct()
-        emptied = touched.select(column).distinct().join(kept, F.col(column).eqNullSafe(F.col("_kept")), "left_anti")
-        emptied.write.format("parquet").saveAsTable(emptied_name)
+        kept = {r[0] for r in staged.select(column).distinct().collect()}
         replace_partitions(_gathered(staged, table), table)
-        for row in spark.table(emptied_name).select(F.col(column).cast("string")).toLocalIterator():
-            _drop_partition(spark, table, column, row[0])
+        for value in touched:
+            if value not in kept:
+                _drop_partition(spark, table, column, None if value is None else str(value))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(staging)}")
-        spark.sql(f"DROP TABLE IF EXISTS {quote_table(emptied_name)}")
 
 
 def _drop_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
@@ -72,20 +75,27 @@ def upsert_by_key(
     updates: DataFrame,
     key: str,
     partition_column: str,
+    index: str | None = None,
 ) -> None:
     """Merge ``updates`` into ``table`` by ``key``: every stored row of an
     updated key gives way to the key's update row(s); new keys are inserted;
     other rows stay.  ``updates`` must carry the partition column.
 
-    Only partitions holding an old or a new version of an updated key are
-    read and rewritten.  Idempotent: merging the same updates again gives
-    the same table."""
+    Only partitions that hold an old or a new version of an updated key are
+    rewritten. To find the old versions, the keys of the whole table are read
+    once, or with a key ``index`` of the table (see ``key_index``) only its
+    part for the updated keys.  Idempotent: merging the same updates again
+    gives the same table."""
     spark = updates.sparkSession
     stored = spark.table(table)
     keys = updates.select(key).distinct()
-    old_versions = stored.join(keys, key, "left_semi").select(partition_column)
-    touched = old_versions.unionByName(updates.select(partition_column))
-    scope = rows_with_values(stored, touched, partition_column)
-    kept = scope.join(keys, key, "left_anti").select(*stored.columns)
-    rewritten = kept.unionByName(updates.select(*stored.columns))
-    _overwrite_from_stage(rewritten, table, touched, partition_column)
+    if index:
+        old_versions = partitions_of(spark, index, keys, key, partition_column)
+    else:
+        old_versions = stored.join(keys, key, "left_semi").select(partition_column)
+    # the values of a partition column, which the catalog lists too
+    touched = [r[0] for r in old_versions.union(updates.select(partition_column)).distinct().collect()]
+    if index:
+        add_to_index(index, updates, key, partition_column)
+    kept = _in_partitions(stored, partition_column, touched).join(keys, key, "left_anti").select(*stored.columns)
+    _overwrite_from_stage(kept.unionByName(updates.select(*stored.columns)), table, touched, partition_column)

@@ -8,13 +8,20 @@ name and refuse extra columns.  Writers assume one writer per table.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayline.workspace import path_exists, quote_identifier
 
 
+#: Mark of the copies that an overwrite sets aside, and the property of those that are not to be restored.
+_RETIRED = "old"
+_OBSOLETE = "wayline.obsolete"
+
+
 class ExtraColumns(ValueError):
     """An append carries columns the target table does not have."""
 
@@ -64,10 +71,13 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 def reset_table(spark: SparkSession, table: str) -> None:
     """Create the table's database if missing and drop the table if present.
-    Names are bound as parameters; safe to repeat."""
+    Names are bound as parameters; safe to repeat. A copy left by a stopped
+    overwrite stays, but is no longer restored."""
     database, _ = split_name(table)
     if database:
         ensure_database(spark, database)
+    for copy in _retired_copies(spark, table):
+        spark.sql(f"ALTER TABLE {quote_table(copy)} SET TBLPROPERTIES ('{_OBSOLETE}' = 'true')")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
 
 
@@ -78,6 +88,30 @@ def staging_name(table: str, tag: str) -> str:
     return f"{database}.{staged}" if database else staged
 
 
+def _retired_copies(spark: SparkSession, table: str) -> list[str]:
+    """Copies set aside by overwrites that stopped before dropping them, the oldest first; not those marked obsolete."""
+    database, name = split_name(table)
+    if database and not spark.catalog.databaseExists(database):
+        return []
+    tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()
+    found = sorted(t.name for t in tables if t.name.lower().startswith(f"{name}__{_RETIRED}_".lower()))
+    copies = [f"{database}.{n}" if database else n for n in found]
+    return [c for c in copies if not spark.sql(f"SHOW TBLPROPERTIES {quote_table(c)}").where(F.col("key") == _OBSOLETE).count()]
+
+
+def restore_table(spark: SparkSession, table: str) -> bool:
+    """Bring back a table that a stopped overwrite has left without its name; whether there was one.
+
+    An overwrite sets the old table aside before the new one takes its name. Where a
+    run ends between the two, the copy is the last complete state of the table."""
+    if table_exists(spark, table):
+        return False
+    copies = _retired_copies(spark, table)
+    if copies:
+        _rename(spark, copies[-1], table)
+    return bool(copies)
+
+
 def overwrite_table(
     df: DataFrame,
     table: str,
@@ -87,10 +121,12 @@ def overwrite_table(
     """Replace ``table`` with ``df``.
 
     The rows are written to a staging table first; only after that write
-    succeeds are names swapped, so a failure leaves the old table intact.
+    succeeds are names swapped, so a failure leaves the old table intact. A
+    table that an earlier, stopped run left without its name is restored first.
     Partitioned tables are created with dynamic partition overwrite, so a
     later ``replace_partitions`` rewrites only the partitions it carries."""
     spark = df.sparkSession
+    restore_table(spark, table)
     staging = staging_name(table, "next")
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
@@ -98,7 +134,7 @@ def overwrite_table(
     writer.saveAsTable(staging)
     retired = None
     if table_exists(spark, table):
-        retired = staging_name(table, "old")
+        retired = staging_name(table, f"{_RETIRED}_{time.time_ns():020d}")
         _rename(spark, table, retired)
     try:
         _rename(spark, staging, table)
@@ -144,7 +180,7 @@ def append_table(
     name, ignoring case; an append with extra columns is refused before
     anything is written.  No de-duplication."""
     spark = df.sparkSession
-    if not table_exists(spark, table):
+    if not table_exists(spark, table) and not restore_table(spark, table):
         writer = df.write.format(fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

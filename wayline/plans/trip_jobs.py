@@ -15,6 +15,7 @@ from wayline.operators.aggregates import TRIP_MEASURES, trip_summary
 from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import CheckFailed, compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
+from wayline.operators.key_index import build_key_index
 from wayline.operators.matching import rows_with_values
 from wayline.operators.merge import replace_whole_partitions, upsert_by_key
 from wayline.operators.profiles import key_grain_profile
@@ -185,13 +186,16 @@ def daily_trip_refresh(trips: DataFrame, summary_table: str, fare_table: str) ->
 
 # --- redeliveries -----------------------------------------------------------
 
-def store_trips(trips: DataFrame, table: str) -> DataFrame:
+def store_trips(trips: DataFrame, table: str, index: str | None = None) -> DataFrame:
     """Store trips partitioned by pickup date (NULL dates in their own
     partition).  The rows are rebalanced by date before the write: adaptive
     execution splits a busy date over several tasks and merges quiet ones,
-    so files stay near the advisory size whatever the skew."""
+    so files stay near the advisory size whatever the skew.  ``index`` names a
+    table for the index from trip ids to pickup dates, which upserts use."""
     dated = trips.select(*TRIP_COLUMNS).withColumn("pickup_date", pickup_date())
     overwrite_table(dated.hint("rebalance", "pickup_date"), table, partition_by=["pickup_date"])
+    if index:
+        build_key_index(trips.sparkSession.table(table), "trip_id", "pickup_date", index)
     return stored_trips(trips.sparkSession, table)
 
 
@@ -212,11 +216,12 @@ def merge_resent_dates(resend: DataFrame, trips_table: str) -> DataFrame:
     return stored_trips(resend.sparkSession, trips_table)
 
 
-def upsert_resent_trips(resend: DataFrame, trips_table: str) -> DataFrame:
+def upsert_resent_trips(resend: DataFrame, trips_table: str, index: str | None = None) -> DataFrame:
     """Merge the redelivery by trip_id: stored rows of a resent id (repeats
     included) give way to its resent row, new ids are inserted, withdrawn
-    trips stay.  Idempotent on replay."""
-    upsert_by_key(trips_table, _dated(resend), "trip_id", "pickup_date")
+    trips stay.  Idempotent on replay.  With the ``index`` of the stored trips,
+    only the dates that can hold a resent trip are read."""
+    upsert_by_key(trips_table, _dated(resend), "trip_id", "pickup_date", index)
     return stored_trips(resend.sparkSession, trips_table)
 
 

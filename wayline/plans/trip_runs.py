@@ -136,17 +136,17 @@ def trip_resend_diff(spark: SparkSession, folder: str) -> DataFrame:
     return trip_jobs.resend_diff(_trips(spark, folder), _resend(spark, folder))
 
 
-def _stored_trips_table(spark: SparkSession, folder: str) -> str:
+def _stored_trips_table(spark: SparkSession, folder: str, index: str | None = None) -> str:
     database = fresh_database(spark, "trips")
     table = f"{database}.trips"
-    trip_jobs.store_trips(_trips(spark, folder), table)
+    trip_jobs.store_trips(_trips(spark, folder), table, index and f"{database}.{index}")
     return table
 
 
 def trip_resend_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the trips by date, then merge the redelivery by trip_id."""
-    table = _stored_trips_table(spark, folder)
-    return trip_jobs.upsert_resent_trips(_resend(spark, folder), table)
+    """Store the trips by date with an index of their ids, then merge the redelivery by trip_id."""
+    table = _stored_trips_table(spark, folder, "trip_dates")
+    return trip_jobs.upsert_resent_trips(_resend(spark, folder), table, f"{table.rpartition('.')[0]}.trip_dates")
 
 
 def trip_resend_merge(spark: SparkSession, folder: str) -> DataFrame:

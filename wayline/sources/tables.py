@@ -15,8 +15,3 @@ def stream_source_table(spark: SparkSession, folder: str, name: str) -> DataFram
     # a plain path must be a folder for a stream; a pattern may also match a single file
     pattern = f"{folder.rstrip('/')}/{name}.parque[t]"
     return spark.readStream.schema(read_source_table(spark, folder, name).schema).parquet(pattern)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by (optionally qualified) name."""
-    return spark.table(name)
