@@ -30,6 +30,12 @@ CASES = [
     (trip_runs.trip_summary_refresh_dates, tsql.TRIP_SUMMARY_REFRESH_DATES_SQL),
     (trip_runs.trip_redelivery_run, tsql.TRIP_REDELIVERY_RUN_SQL),
     (trip_runs.stream_trip_demand, tsql.STREAM_TRIP_DEMAND_SQL),
+    (trip_runs.trip_totals_all_levels, tsql.TRIP_TOTALS_ALL_LEVELS_SQL),
+    (trip_runs.trips_under_way_peaks, tsql.TRIPS_UNDER_WAY_PEAKS_SQL),
+    (trip_runs.trip_correction_diff, tsql.TRIP_CORRECTION_DIFF_SQL),
+    (trip_runs.trip_weekly_zip_overlap, tsql.TRIP_WEEKLY_ZIP_OVERLAP_SQL),
+    (flight_runs.aircraft_delay_chains, fsql.AIRCRAFT_DELAY_CHAINS_SQL),
+    (flight_runs.flight_type_drift, fsql.FLIGHT_TYPE_DRIFT_SQL),
     (flight_runs.delay_classification, fsql.DELAY_CLASSIFICATION_SQL),
     (flight_runs.flights_by_delay_type, fsql.FLIGHTS_BY_DELAY_TYPE_SQL),
     (flight_runs.reported_delay_causes, fsql.REPORTED_DELAY_CAUSES_SQL),

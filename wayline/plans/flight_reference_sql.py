@@ -178,3 +178,43 @@ FLIGHT_CLEAN_SQL = f"""
 SELECT DISTINCT * FROM (SELECT {_CLEAN_COLS}, {FLIGHT_DATE} AS flight_date, delay_type FROM ({LABELLED_SQL}) l) c
 WHERE flight_date IS NOT NULL
 """
+
+AIRCRAFT_DELAY_CHAINS_SQL = f"""
+WITH d AS (
+    SELECT TailNum, {FLIGHT_DATE} AS flight_date, CRSDepTime, Origin,
+           coalesce(max(CASE WHEN regexp_full_match(DepDelay, '[+-]?[0-9]+') THEN TRY_CAST(DepDelay AS INTEGER) END), 0) AS delay
+    FROM flight_records WHERE TailNum <> 'NA' AND CRSDepTime IS NOT NULL AND Origin IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+), n AS (
+    SELECT *, row_number() OVER a AS place, lag(flight_date) OVER a AS day_before FROM d WHERE flight_date IS NOT NULL
+    WINDOW a AS (PARTITION BY TailNum ORDER BY flight_date, CRSDepTime, Origin)
+), c AS (
+    -- late departures in a row have a constant difference of their two numbers
+    SELECT *, place - row_number() OVER l AS run, flight_date - day_before > 1 AS gap FROM n WHERE delay > 0
+    WINDOW l AS (PARTITION BY TailNum ORDER BY place)
+), g AS (
+    SELECT *, count(*) FILTER (WHERE gap) OVER (PARTITION BY TailNum, run ORDER BY place) AS part FROM c
+)
+SELECT TailNum, min(flight_date) AS flight_date, arg_min(CRSDepTime, place) AS CRSDepTime, arg_min(Origin, place) AS Origin,
+       max(flight_date) AS last_date, count(*) AS departures, CAST(sum(delay) AS BIGINT) AS delay_minutes, max(delay) AS peak_minutes
+FROM g GROUP BY TailNum, run, part
+"""
+
+_TYPED_VALUES = " UNION ALL ".join(
+    f"SELECT landing_file, '{name}' AS column_name, {name} AS v FROM flight_records" for name, kind in FLIGHT_LAYOUT if kind == "string"
+)
+FLIGHT_TYPE_DRIFT_SQL = f"""
+WITH t AS (
+    SELECT landing_file, column_name, CASE
+        WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL THEN 1
+        WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 2
+        WHEN regexp_full_match(v, '[+-]?[0-9]+([.][0-9]+)?') THEN 3 ELSE 4 END AS k
+    FROM ({_TYPED_VALUES}) WHERE v <> 'NA'
+), u AS (
+    SELECT column_name, k AS usual FROM t GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, k) = 1
+)
+SELECT landing_file, column_name, ['int', 'bigint', 'double', 'string'][usual] AS usual_type,
+       ['int', 'bigint', 'double', 'string'][max(k)] AS file_type, count(*) AS rows
+FROM t JOIN u USING (column_name) WHERE k > usual GROUP BY landing_file, column_name, usual
+"""

@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.dates import flight_date
 from wayline.functions.delay import CAUSE_PRIORITY, any_cause_reported, delay_type_is, with_delay_type
-from wayline.layout import FLIGHT_COLUMNS
-from wayline.operators import aggregates, diff, files, profiles
+from wayline.functions.rows import whole_number
+from wayline.layout import FLIGHT_COLUMNS, FLIGHT_STRING_COLUMNS
+from wayline.operators import aggregates, chains, diff, files, profiles, sketches
 from wayline.operators.caps import any_rows
+from wayline.operators.samples import stratified_sample
+from wayline.operators.tables import overwrite_table
+from wayline.operators.type_drift import type_drift
 from wayline.plans import flight_jobs
 from wayline.sources.tables import read_source_table
 from wayline.workspace import fresh_database
@@ -150,3 +155,26 @@ def flight_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the typed, labelled flight table, each flight once, from all landed rows."""
     database = fresh_database(spark, "flights")
     return flight_jobs.flight_clean_job(_flights(spark, folder), f"{database}.flights_clean", f"{database}.flights_rejected")
+
+
+def aircraft_delay_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of late departures of each aircraft: where a delay began and how long it dragged on."""
+    return chains.aircraft_delay_chains(_flights(spark, folder))
+
+
+def flight_stratified_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable sample with equally many flights per origin and month, for tests that cover rare airports."""
+    return stratified_sample(_flights(spark, folder).select(*FLIGHT_COLUMNS), ["Origin", "Year", "Month"], n, seed)
+
+
+def flight_type_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files whose values would change the inferred type of a column."""
+    return type_drift(_flights(spark, folder), list(FLIGHT_STRING_COLUMNS))
+
+
+def flight_delay_weekly_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each week's departure delays moved, from a stored sketch per flight date."""
+    delays = _flights(spark, folder).select(flight_date().alias("flight_date"), whole_number("DepDelay").alias("delay"))
+    table = f"{fresh_database(spark, 'flights')}.daily_delays"
+    overwrite_table(sketches.daily_distributions(delays, "flight_date", "delay"), table)
+    return sketches.weekly_shift(spark.table(table), "flight_date")

@@ -15,6 +15,7 @@ from wayline.operators.aggregates import TRIP_MEASURES, trip_summary
 from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import CheckFailed, compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
+from wayline.operators.digests import bucket_digests, diff_by_digest
 from wayline.operators.key_index import build_key_index
 from wayline.operators.matching import rows_with_values
 from wayline.operators.merge import replace_whole_partitions, upsert_by_key
@@ -250,6 +251,21 @@ def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
     return bag_diff(left.select(*TRIP_COLUMNS), resend.select(*TRIP_COLUMNS))
 
 
+def correction_diff(resend: DataFrame, before_table: str, trips_table: str, digests_table: str) -> DataFrame:
+    """Merge a redelivery into the stored trips by trip_id and list the rows that changed.
+
+    ``before_table`` keeps the earlier state. Its digests are stored before the merge and
+    compared with those after it; only dates and buckets that differ are read row by row
+    (``diff`` = earlier count - present count, never 0)."""
+    spark, columns = resend.sparkSession, list(TRIP_COLUMNS)
+    before = spark.table(before_table)
+    overwrite_table(bucket_digests(before, columns, "pickup_date"), digests_table)
+    upsert_resent_trips(resend, trips_table)
+    trips = spark.table(trips_table)
+    present = bucket_digests(trips, columns, "pickup_date")
+    return diff_by_digest(before, trips, columns, "pickup_date", spark.table(digests_table), present)
+
+
 def summary_faults(trips: DataFrame, summary: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Keys at which a summary disagrees with its trips: missing, doubled or unknown keys, and wrong sums.
 

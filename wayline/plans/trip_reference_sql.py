@@ -154,3 +154,45 @@ SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, pickup_zip,
        CAST(count(*) AS BIGINT) AS trips, sum(fare_amount) AS fare_amount
 FROM (SELECT DISTINCT {TRIP_COLS} FROM taxi_trips) t GROUP BY 1, 2
 """
+
+TRIP_TOTALS_ALL_LEVELS_SQL = """
+SELECT ['pair', 'pickup', 'dropoff', 'all'][1 + grouping_id(pickup_zip, dropoff_zip)] AS level, pickup_zip, dropoff_zip,
+       count(*) AS trips, sum(trip_distance) AS trip_distance, sum(fare_amount) AS fare_amount, median(fare_amount) AS fare_median
+FROM taxi_trips GROUP BY GROUPING SETS ((pickup_zip, dropoff_zip), (pickup_zip), (dropoff_zip), ())
+"""
+
+TRIPS_UNDER_WAY_PEAKS_SQL = f"""
+WITH t AS (
+    SELECT DISTINCT {TRIP_COLS} FROM taxi_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), d AS (
+    SELECT CAST(unnest(generate_series(date_trunc('day', tpep_pickup_datetime),
+                                       tpep_dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS DATE) AS trip_date,
+           tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b
+    FROM t
+), e AS (
+    SELECT trip_date, greatest(a, CAST(trip_date AS TIMESTAMP)) AS moment, 1 AS change, 1 AS trip FROM d
+    UNION ALL
+    SELECT trip_date, b, -1, 0 FROM d WHERE CAST(b AS DATE) = trip_date
+), m AS (
+    SELECT trip_date, moment, sum(trip) AS trips, sum(sum(change)) OVER (PARTITION BY trip_date ORDER BY moment) AS under_way
+    FROM e GROUP BY 1, 2
+)
+SELECT trip_date, CAST(sum(trips) AS BIGINT) AS trips, CAST(max(under_way) AS BIGINT) AS peak,
+       min(moment) FILTER (WHERE under_way = most) AS peak_at
+FROM (SELECT *, max(under_way) OVER (PARTITION BY trip_date) AS most FROM m) GROUP BY 1
+"""
+
+TRIP_CORRECTION_DIFF_SQL = f"""
+SELECT {TRIP_COLS}, CAST(sum(side) AS BIGINT) AS diff
+FROM (SELECT {TRIP_COLS}, 1 AS side FROM taxi_trips UNION ALL SELECT {TRIP_COLS}, -1 FROM ({TRIP_RESEND_UPSERT_SQL}))
+GROUP BY ALL HAVING sum(side) <> 0
+"""
+
+TRIP_WEEKLY_ZIP_OVERLAP_SQL = """
+WITH w AS (
+    SELECT DISTINCT CAST(date_trunc('week', tpep_pickup_datetime) AS DATE) AS week, pickup_zip FROM taxi_trips
+    WHERE tpep_pickup_datetime IS NOT NULL AND pickup_zip IS NOT NULL
+)
+SELECT n.week, count(*) AS "values", count(b.week) AS seen_before
+FROM w n LEFT JOIN w b ON b.week = n.week - 7 AND b.pickup_zip = n.pickup_zip GROUP BY 1
+"""

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.layout import TRIP_COLUMNS
-from wayline.operators import aggregates, diff, profiles
+from wayline.operators import aggregates, diff, profiles, sketches, trip_flows
 from wayline.operators.checks import raise_if_failed
+from wayline.operators.tables import overwrite_table
 from wayline.plans import trip_jobs
 from wayline.sources.sql_text import run_sql_over_frames
 from wayline.sources.tables import read_source_table, stream_source_table
@@ -194,3 +195,30 @@ def stream_trip_demand(spark: SparkSession, folder: str) -> DataFrame:
     start_trip_demand(trips, table, new_folder(spark, "demand-ckpt"), {"availableNow": True}).awaitTermination()
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def trip_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and fares between zips, with totals per pickup zip, per drop-off zip and overall."""
+    return trip_flows.trip_totals_all_levels(_trips(spark, folder))
+
+
+def trips_under_way_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips under way at once on every date, and when."""
+    return trip_flows.trips_under_way_peaks(_trips(spark, folder))
+
+
+def trip_correction_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the trips and their digests, merge the redelivery by trip_id, and list every stored row that changed."""
+    database = fresh_database(spark, "trips")
+    before, after = f"{database}.trips_before", f"{database}.trips"
+    for table in (before, after):
+        trip_jobs.store_trips(_trips(spark, folder), table)
+    return trip_jobs.correction_diff(_resend(spark, folder), before, after, f"{database}.trip_digests")
+
+
+def trip_weekly_zip_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pickup zips of each week and how many the week before had too, from a stored sketch per date."""
+    dated = _trips(spark, folder).select(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "pickup_zip")
+    table = f"{fresh_database(spark, 'trips')}.daily_zips"
+    overwrite_table(sketches.daily_sets(dated, "pickup_date", "pickup_zip"), table)
+    return sketches.weekly_overlap(spark.table(table), "pickup_date")
