@@ -35,6 +35,7 @@ CASES = [
     (trip_runs.trip_correction_diff, tsql.TRIP_CORRECTION_DIFF_SQL),
     (trip_runs.trip_weekly_zip_overlap, tsql.TRIP_WEEKLY_ZIP_OVERLAP_SQL),
     (flight_runs.aircraft_delay_chains, fsql.AIRCRAFT_DELAY_CHAINS_SQL),
+    (flight_runs.flight_daily_close, fsql.FLIGHT_DAILY_CLOSE_SQL),
     (flight_runs.flight_type_drift, fsql.FLIGHT_TYPE_DRIFT_SQL),
     (flight_runs.delay_classification, fsql.DELAY_CLASSIFICATION_SQL),
     (flight_runs.flights_by_delay_type, fsql.FLIGHTS_BY_DELAY_TYPE_SQL),

@@ -50,12 +50,13 @@ def _overwrite_from_stage(rows: DataFrame, table: str, touched: list, column: st
         replace_partitions(_gathered(staged, table), table)
         for value in touched:
             if value not in kept:
-                _drop_partition(spark, table, column, None if value is None else str(value))
+                drop_partition(spark, table, column, None if value is None else str(value))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(staging)}")
 
 
-def _drop_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+def drop_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+    """Remove one partition of a table partitioned by ``column``, if it is there."""
     literal = "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     spark.sql(f"ALTER TABLE {quote_table(table)} DROP IF EXISTS PARTITION ({quote_identifier(column)} = {literal})")
 

@@ -218,3 +218,20 @@ SELECT landing_file, column_name, ['int', 'bigint', 'double', 'string'][usual] A
        ['int', 'bigint', 'double', 'string'][max(k)] AS file_type, count(*) AS rows
 FROM t JOIN u USING (column_name) WHERE k > usual GROUP BY landing_file, column_name, usual
 """
+
+FLIGHT_DAILY_CLOSE_SQL = f"""
+WITH d AS (
+    SELECT *, {FLIGHT_DATE} AS flight_date FROM flight_records
+), l AS (
+    SELECT *, CAST(landed_at AS DATE) - flight_date > 7 AS late FROM d
+    WHERE flight_date < (SELECT max(CAST(landed_at AS DATE)) FROM flight_records) - 7
+)
+SELECT flight_date, CAST(coalesce(sum(flights), 0) AS BIGINT) AS flights, CAST(coalesce(sum(cancelled), 0) AS BIGINT) AS cancelled,
+       CAST(coalesce(sum(late_rows), 0) AS BIGINT) AS late_rows
+FROM (
+    SELECT flight_date, count(*) AS flights, count(*) FILTER (WHERE Cancelled = 1) AS cancelled, 0 AS late_rows
+    FROM (SELECT DISTINCT flight_date, {FLIGHT_COLS} FROM l WHERE NOT late) GROUP BY 1
+    UNION ALL
+    SELECT flight_date, 0, 0, count(*) FROM l WHERE late GROUP BY 1
+) GROUP BY 1
+"""

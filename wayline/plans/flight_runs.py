@@ -20,8 +20,9 @@ from wayline.operators.samples import stratified_sample
 from wayline.operators.tables import overwrite_table
 from wayline.operators.type_drift import type_drift
 from wayline.plans import flight_jobs
-from wayline.sources.tables import read_source_table
-from wayline.workspace import fresh_database
+from wayline.sources.tables import read_source_table, stream_source_table
+from wayline.streaming.daily_close import DailyClose, start_daily_close
+from wayline.workspace import fresh_database, new_folder
 
 # The flag and code columns whose raw values are profiled; for the cause
 # columns only values that are not plain minutes are listed.
@@ -178,3 +179,11 @@ def flight_delay_weekly_shift(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{fresh_database(spark, 'flights')}.daily_delays"
     overwrite_table(sketches.daily_distributions(delays, "flight_date", "delay"), table)
     return sketches.weekly_shift(spark.table(table), "flight_date")
+
+
+def flight_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every closed flight date, published by a stream over the landed flights, with the number of late rows."""
+    close = DailyClose(fresh_database(spark, "flights"))
+    flights = stream_source_table(spark, folder, "flight_records")
+    start_daily_close(flights, close, new_folder(spark, "daily-ckpt"), {"availableNow": True}).awaitTermination()
+    return close.figures(spark)
