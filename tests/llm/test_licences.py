@@ -45,7 +45,7 @@ def licences(text, templates=TEMPLATES):
 
 
 def test_every_place_of_a_text_counts():
-    notice = dict(TEMPLATES[:6])["GPL-3.0"]
+    notice = next(wording for name, wording in TEMPLATES if name == "GPL-3.0" and "redistribute" in wording)
     older = notice.replace("either version 3 of the License, or", "version 2, or")
     assert licences(older) == ["GPL-2.0"]
     for text in (f"{notice} Some more words. {older}", f"{older} {notice}", f"{notice} {older} {notice} {older}"):
@@ -65,6 +65,11 @@ GNU = "it under the terms of the GNU {} as published by the Free Software Founda
     ("BSL-1.0", "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt or copy at\n// https://www.boost.org/LICENSE_1_0.txt)"),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("MIT", "// SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim copies\nof this license document, but changing it is not allowed.\n\nPreamble"),
 ])
 def test_the_nearest_licence_is_the_right_one(licence, text):
     assert licences(f"Some words before. {text} Some words after.") == [licence]

@@ -78,3 +78,36 @@ def test_a_labeler_that_contradicts_the_others_loses_weight():
     votes = np.array([[1, 1, -1], [-1, -1, 1], [0, 0, 1], [0, 0, -1]])
     belief = pd_.reliabilities(votes, np.array([100.0, 100.0, 5.0, 5.0]))
     assert belief[0] > 0.9 > 0.1 > belief[1] and belief[3] > belief[2]
+
+
+@pytest.mark.parametrize("text, kind, span", [
+    ("pay to GB29NWBK60161331926819 today", "account", "GB29NWBK60161331926819"),
+    ("IBAN DE89 3704 0044 0532 0130 00.", "account", "DE89 3704 0044 0532 0130 00"),
+    ("from 2001:db8::8a2e:370:7334 at 12:30:45", "ipv6", "2001:db8::8a2e:370:7334"),
+    ("write to jane dot doe at example dot com soon", "spelled_email", "jane dot doe at example dot com"),
+    ("lives at 12 Old Mill Road, upstairs", "street", "12 Old Mill Road"),
+    ("wohnt Lindenstraße 7a im Hof", "street", "Lindenstraße 7a"),
+    ("habite 5 rue de la Paix", "street", "5 rue de la Paix"),
+    ("vive en Calle del Sol 14", "street", "Calle del Sol 14"),
+    ("said Sarah Miller to him", "name", "Sarah Miller"),
+    ("Frau Gerda Blum kommt", "name", "Gerda Blum"),
+])
+def test_further_kinds_are_proposed_whole(text, kind, span):
+    # all names, addresses and numbers here are made up for the test or are published examples
+    assert [(pd_.KINDS[k], text[a:b]) for a, k, b in pd_.proposed_spans(text)] == [(kind, span)]
+
+
+def test_what_is_no_personal_data_is_not_proposed():
+    text = "The Old Mill opens at 12:30:45, see std::vector and a :: b. Meet at noon dot. Version GB29 is out."
+    assert pd_.proposed_spans(text) == []
+
+
+def test_labelers_judge_the_further_kinds(spark):
+    # made up for the test; the second account number has wrong check digits
+    texts = [
+        "iban GB29NWBK60161331926819 please", "code GB30NWBK60161331926819 page", "contact Sarah Miller now", "address 12 Old Mill Road here",
+        "host 2001:db8::8a2e:370:7334 up", "phone 555-123-4567 now", "order 1234567 of", "mail jane dot doe at example dot com now",
+    ]
+    found = pd_.find_personal_data(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts * 30)], SCHEMA)).collect()
+    kinds = {r["doc_id"]: [f["kind"] for f in r["findings"]] for r in found if r["doc_id"] < len(texts)}
+    assert [kinds[i] for i in range(len(texts))] == [["account"], [], ["name"], ["street"], ["ipv6"], ["number"], [], ["spelled_email"]]

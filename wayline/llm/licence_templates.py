@@ -16,9 +16,19 @@ this list of conditions and the following disclaimer. Redistributions in binary
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
 materials provided with the distribution."""
 
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 
+_APACHE_TEXT = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,
+REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document."""
+
+_GNU_TEXT = """GNU {name} Version {version} Copyright (C) {holder} Everyone is permitted to copy and distribute verbatim
+copies of this license document, but changing it is not allowed."""
+
 _GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
@@ -79,8 +89,20 @@ rights to this software to the public domain worldwide. This software is distrib
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
     ("ISC", _ISC),
-    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} {_BSD_NAMES}"),
     ("Apache-2.0", _APACHE),
+    ("Apache-2.0", _APACHE_TEXT),
+    *(
+        (licence, _GNU_TEXT.format(name=name, version=version, holder=holder))
+        for licence, name, version, holder in (
+            ("GPL-2.0", "GENERAL PUBLIC LICENSE", "2, June 1991", "1989, 1991 Free Software Foundation, Inc."),
+            ("GPL-3.0", "GENERAL PUBLIC LICENSE", "3, 29 June 2007", "2007 Free Software Foundation, Inc. <https://fsf.org/>"),
+            ("AGPL-3.0", "AFFERO GENERAL PUBLIC LICENSE", "3, 19 November 2007", "2007 Free Software Foundation, Inc. <https://fsf.org/>"),
+            ("LGPL-2.1", "LESSER GENERAL PUBLIC LICENSE", "2.1, February 1999", "1991, 1999 Free Software Foundation, Inc."),
+            ("LGPL-3.0", "LESSER GENERAL PUBLIC LICENSE", "3, 29 June 2007", "2007 Free Software Foundation, Inc. <https://fsf.org/>"),
+        )
+    ),
     ("GPL-2.0", _GNU.format(work="program", name="General Public License", version=2)),
     ("GPL-3.0", _GNU.format(work="program", name="General Public License", version=3)),
     ("AGPL-3.0", _GNU.format(work="program", name="Affero General Public License", version=3)),
@@ -123,4 +145,22 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
             ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
         )
     ),
+    *(
+        (licence, f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+        for licence, name in (
+            ("CC-BY-4.0", "Attribution"),
+            ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+            ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+            ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+            ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+            ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"),
+        )
+    ),
+    *(
+        (licence, f"SPDX-License-Identifier: {licence}")
+        for licence in (
+            "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0",
+            "MPL-2.0", "BSL-1.0", "Zlib", "Unlicense", "EPL-1.0", "EPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+        )
+    ),
 )

@@ -219,7 +219,13 @@ def _score(model: Broadcast) -> Callable:
             logs = np.where(known, log_counts[at], 0.0) if len(frequent) else np.zeros(len(hashes))
             model_logs = classes_log[contexts, classes] - within[classes]
             starts = offsets[:-1]
-            rest = np.concatenate([[0], np.cumsum(~known)])[offsets].astype(np.int32)
+            # each word once a text, so one that a long text repeats is no hot key
+            text = np.repeat(np.arange(len(starts)), np.diff(offsets))[~known]
+            order = np.lexsort((hashes[~known], text))
+            text, rest = text[order], hashes[~known][order]
+            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (rest[1:] != rest[:-1]))[: len(rest)])
+            times = np.diff(np.append(first, len(rest)))
+            bounds = pa.array(np.searchsorted(text[first], np.arange(len(starts) + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -227,9 +233,10 @@ def _score(model: Broadcast) -> Callable:
                     pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                     pa.array(np.add.reduceat(logs, starts)),
                     pa.array(np.add.reduceat(model_logs, starts)),
-                    pa.ListArray.from_arrays(pa.array(rest), pa.array(hashes[~known])),
+                    pa.ListArray.from_arrays(bounds, pa.array(rest[first])),
+                    pa.ListArray.from_arrays(bounds, pa.array(times)),
                 ],
-                ["id", "n_tokens", "n_known", "log_counts", "log_classes", "rest"],
+                ["id", "n_tokens", "n_known", "log_counts", "log_classes", "word", "times"],
             )
 
     return run
@@ -246,12 +253,13 @@ def score(documents: DataFrame, model: MaxentModel, id_col: str = "doc_id", text
     shared = documents.sparkSession.sparkContext.broadcast((model.classes, model.within, model.frequent))
     rows = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     parts = rows.mapInArrow(
-        _score(shared), "id long, n_tokens long, n_known long, log_counts double, log_classes double, rest array<long>"
+        _score(shared), "id long, n_tokens long, n_known long, log_counts double, log_classes double, word array<long>, times array<long>"
     )
     parts = stored(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
-    found = parts.select("row", F.explode("rest").alias("word")).join(model.counts, "word", "left")
+    found = parts.select("row", F.inline(F.arrays_zip("word", "times"))).join(model.counts, "word", "left")
     rest = found.groupBy("row").agg(
-        F.count("n").alias("rest_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rest_logs")
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rest_known"),
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rest_logs"),
     )
     logs = F.col("log_counts") + F.coalesce("rest_logs", F.lit(0.0))
     every = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))

@@ -10,6 +10,7 @@ kinds are certain by definition and stay; of the others the classifier decides.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE = ("email", "ip", "card", "phone")
-#: Kinds the classifier decides on: addresses with spelled-out signs, and other numbers of seven digits or more.
-ADDED = ("spelled_email", "number")
+#: Kinds the classifier decides on: addresses with spelled-out signs, other numbers of seven digits or more,
+#: international account numbers, IPv6 addresses, street addresses and names.
+ADDED = ("spelled_email", "number", "account", "ipv6", "street", "name")
 KINDS = BASE + ADDED
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -33,6 +35,20 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED = re.compile(r"(?<![\w.-])[\w.-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63})+", re.ASCII)
+_SPOKEN = re.compile(r"(?<![\w.-])(?:[\w-]{1,64} dot ){0,3}[\w-]{1,64} at (?:[A-Za-z0-9-]{1,63} dot ){1,3}[A-Za-z]{2,10}(?!\w)", re.ASCII)
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IPV6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
+#: Street addresses as they are written in English, German, French and Spanish.
+_STREET = re.compile(
+    r"(?<!\w)(?:[0-9]{1,5}[A-Za-z]? (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Court|Square)"
+    r"|[A-ZÄÖÜ][a-zäöüß]{1,30}(?:straße|strasse|weg|platz|allee|gasse) [0-9]{1,4}[a-z]?"
+    r"|[0-9]{1,4},? (?:rue|avenue|boulevard|place|chemin) (?:de |du |des |la ){0,2}[A-ZÉ]\w{1,20}"
+    r"|(?:Calle|Avenida|Plaza) (?:de |del |la ){0,2}[A-ZÁÉÍÓÚ]\w{1,20},? [0-9]{1,4})(?!\w)"
+)
+_NAME = re.compile(
+    r"(?<![\w-])(?:(Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora)\.? )?"
+    r"(([A-ZÀ-Þ][a-zß-ÿ]{1,20})(?:-[A-Z][a-z]{1,20})? [A-ZÀ-Þ][a-zß-ÿ]{1,20}(?:-[A-Z][a-z]{1,20})?)(?![\w-])"
+)
 _NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
 _DIGIT = re.compile("[0-9]")
 #: Layouts of phone numbers and of a common national identity number.
@@ -41,7 +57,17 @@ _LAYOUTS = re.compile(_GROUPED + "|0[0-9]( ?[0-9]{2}){4}")
 #: The same within a run of numbers, clear of its neighbours; pairs must be regular there, as account numbers have other groups.
 _IN_RUN = re.compile(rf"(?<![0-9])(?<![0-9][.-])(?:{_GROUPED}|0[0-9](?: [0-9]{{2}}){{4}}|0[0-9]{{9}})(?![.-]?[0-9])")
 _ENDINGS = frozenset("com org net edu gov info io eu uk de fr es it ch at us".split())
-_FOR = frozenset("phone tel telephone call mobile fax mail email contact ssn account iban telefon handy konto téléphone courriel teléfono correo cuenta".split())
+#: First names common in English, German, French and Spanish.
+_FIRST_NAMES = frozenset(
+    """Alice Andrew Anna Anne Anthony Barbara Brian Charles Christopher Daniel David Deborah Donald Dorothy Edward Elizabeth Emily Emma
+    George Helen James Jane Jennifer Jessica John Joseph Joshua Karen Kevin Laura Linda Lisa Margaret Mark Mary Matthew Michael Nancy
+    Patricia Paul Peter Richard Robert Ryan Sandra Sarah Steven Susan Thomas William Andreas Birgit Claudia Dieter Felix Franz Hans Heike
+    Ingrid Jürgen Katharina Klaus Lukas Maximilian Monika Petra Sabine Stefan Ursula Uwe Wolfgang Camille Céline Chloé Claire François
+    Guillaume Hélène Isabelle Jacques Jean Julien Louis Marie Nathalie Nicolas Philippe Pierre Sophie Thierry Alejandro Ana Antonio Carlos
+    Carmen Diego Fernando Francisco Isabel Javier José Juan Lucía Luis Manuel María Miguel Pablo Pedro Pilar Rosa""".split()
+)
+_CUES = frozenset("name named contact".split())
+_FOR = frozenset("address adresse dirección mr mrs ms dr prof herr frau monsieur madame mme señor señora name phone tel telephone call mobile fax mail email contact ssn account iban telefon handy konto téléphone courriel teléfono correo cuenta".split())
 _AGAINST = frozenset("version isbn issn order invoice total page pages year years price id ref no nr figure table bestellung seite".split())
 
 
@@ -50,6 +76,39 @@ def _luhn(digits: str) -> bool:
     return (sum(values[0::2]) + sum(v * 2 - 9 * (v > 4) for v in values[1::2])) % 10 == 0
 
 
+def _valid_account(text: str) -> bool:
+    """Whether the check digits of an international account number are right."""
+    compact = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+
+
+def _is_ipv6(text: str) -> bool:
+    try:
+        return sum(map(bool, text.split(":"))) > 1 and bool(ipaddress.IPv6Address(text))
+    except ValueError:
+        return False
+
+
+def _words_before(text: str, start: int) -> list[str]:
+    return re.findall(r"[^\W\d_]+", text[max(0, start - 40) : start].lower())[-3:]
+
+
+def _patterned(text: str) -> Iterator[tuple[int, int, int]]:
+    """Spans of the kinds that a pattern proposes, numbers left out."""
+    if "at]" in text or "at)" in text:
+        yield from ((m.start(), 4, m.end()) for m in _SPELLED.finditer(text))
+    if " dot " in text and " at " in text:
+        yield from ((m.start(), 4, m.end()) for m in _SPOKEN.finditer(text))
+    if _DIGIT.search(text):
+        yield from ((m.start(), 6, m.end()) for m in _ACCOUNT.finditer(text))
+        yield from ((m.start(), 8, m.end()) for m in _STREET.finditer(text))
+    if ":" in text:
+        yield from ((m.start(), 7, m.end()) for m in _IPV6.finditer(text) if _is_ipv6(m[0]))
+    for m in _NAME.finditer(text):
+        if m[1] or m[3] in _FIRST_NAMES or _CUES.intersection(_words_before(text, m.start())[-1:]):
+            yield m.start(2), 9, m.end()
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     free, at = 0, text.find("@")
     while at >= 0:
@@ -96,17 +155,17 @@ def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
 def proposed_spans(text: str) -> list[tuple[int, int, int]]:
     """The base spans and, clear of them, those that are left to the classifier."""
     base = base_spans(text)
-    more = [(m.start(), 4, m.end()) for m in _SPELLED.finditer(text)] if "at]" in text or "at)" in text else []
     spans, at, reached = list(base), 0, 0
-    for start, kind, end in more:
+    for start, kind, end in sorted(_patterned(text)):
         while at < len(base) and base[at][0] < end:
             reached = max(reached, base[at][2])
             at += 1
         if start >= reached:
             spans.append((start, kind, end))
+            reached = end
     if _DIGIT.search(text):
         reached = 0
-        for start, _, end in [*base, (len(text), 0, 0)]:
+        for start, _, end in [*sorted(spans), (len(text), 0, 0)]:
             if start > reached:
                 spans += [(a, 5, b) for a, b in _numbers(text, reached, start)]
             reached = max(reached, end)
@@ -117,10 +176,16 @@ def describe(text: str, start: int, kind: int, end: int) -> tuple[tuple[int, ...
     """Votes of the labelers (1 personal, -1 not, 0 no opinion) and the features of a span."""
     span = text[start:end]
     digits = "".join(c for c in span if "0" <= c <= "9")
-    before = re.findall(r"[^\W\d_]+", text[max(0, start - 40) : start].lower())[-3:]
-    layout = 1 if kind in (0, 1, 3) or _LAYOUTS.fullmatch(span) else 0
-    checked = (1 if _luhn(digits) else -1) if 12 <= len(digits) <= 19 and kind != 3 else 0
+    before = _words_before(text, start)
+    layout = 1 if kind in (0, 1, 3, 7, 8) or _LAYOUTS.fullmatch(span) else 0
+    checked = (1 if _luhn(digits) else -1) if 12 <= len(digits) <= 19 and kind in (2, 5) else 0
     listed = (1 if re.split(r"[^A-Za-z0-9]+", span.rstrip("])"))[-1].lower() in _ENDINGS else -1) if kind in (0, 4) else 0
+    if kind == 6:
+        checked = layout = int(_valid_account(span))
+        checked = checked or -1
+    elif kind == 9:
+        layout = int(re.split("[ -]", span)[0] in _FIRST_NAMES)
+        listed = layout or -1
     context = 1 if _FOR.intersection(before) else -1 if _AGAINST.intersection(before) else 0
     plain = -1 if kind == 5 and (len(span) == len(digits) or len(set(digits)) < 4) else int(kind != 5)
     follows = text[end : end + 1]
