@@ -148,14 +148,14 @@ def test_an_indexed_upsert_reads_only_dates_that_can_hold_a_resent_trip(spark, m
     table, index = f"{database}.trips", f"{database}.trip_dates"
     trips = spark.createDataFrame([_trip(i, i % 40) for i in range(4000)] + [_trip(None, 3), _trip(-7, None)], TRIPS)
     trip_jobs.store_trips(trips, table, index)
-    read, in_partitions = [], merge._in_partitions
+    read, in_partitions = [], merge.in_partitions
 
     def watched(rows, column, partitions):
         found = in_partitions(rows, column, partitions)
         read.append({f.split("pickup_date=")[1].split("/")[0] for f in found.inputFiles()})
         return found
 
-    monkeypatch.setattr(merge, "_in_partitions", watched)
+    monkeypatch.setattr(merge, "in_partitions", watched)
     for day in (50, 51):  # trip 5 moves on, and has to be found again where it moved
         resend = spark.createDataFrame([_trip(5, day, 9.0), _trip(90_000, 8, 9.0)], TRIPS)
         trip_jobs.upsert_resent_trips(resend, table, index)
@@ -174,3 +174,9 @@ def test_an_index_lookup_reads_only_the_ranges_of_the_keys(spark):
     keys = spark.createDataFrame([(-5000,), (77,), (123_456,), (None,)], "id long")
     assert key_index.indexed_rows(spark, index, keys, "id").count() <= 2 * (10_000 // key_index.RANGES + 1)
     assert sorted(r.part for r in key_index.partitions_of(spark, index, keys, "id", "part").collect()) == [0, 5077 % 7]
+
+
+def test_taking_in_the_last_delivery_again_changes_nothing(spark, odd_dir):
+    trips, resend = (read_source_table(spark, odd_dir, t) for t in ("taxi_trips", "trip_resend"))
+    table = f"{fresh_database(spark)}.trip_history"
+    assert_same_bag(trip_jobs.trip_history(trips, resend, table, (1, 2, 2)), odd_dir, sql.TRIP_HISTORY_SQL)

@@ -34,6 +34,7 @@ CASES = [
     (trip_runs.trips_under_way_peaks, tsql.TRIPS_UNDER_WAY_PEAKS_SQL),
     (trip_runs.trip_correction_diff, tsql.TRIP_CORRECTION_DIFF_SQL),
     (trip_runs.trip_weekly_zip_overlap, tsql.TRIP_WEEKLY_ZIP_OVERLAP_SQL),
+    (trip_runs.trip_history_load, tsql.TRIP_HISTORY_SQL),
     (flight_runs.aircraft_delay_chains, fsql.AIRCRAFT_DELAY_CHAINS_SQL),
     (flight_runs.flight_daily_close, fsql.FLIGHT_DAILY_CLOSE_SQL),
     (flight_runs.flight_type_drift, fsql.FLIGHT_TYPE_DRIFT_SQL),

@@ -32,13 +32,13 @@ def _stage(df: DataFrame, table: str) -> tuple[DataFrame, str]:
     return spark.table(staging), staging
 
 
-def _in_partitions(rows: DataFrame, column: str, partitions: list) -> DataFrame:
+def in_partitions(rows: DataFrame, column: str, partitions: list) -> DataFrame:
     """The rows of ``rows`` in the given partitions; no other is read."""
     missing = F.col(column).isNull() if None in partitions else F.lit(False)
     return rows.where(F.col(column).isin([p for p in partitions if p is not None]) | missing)
 
 
-def _overwrite_from_stage(rows: DataFrame, table: str, touched: list, column: str) -> None:
+def overwrite_from_stage(rows: DataFrame, table: str, touched: list, column: str) -> None:
     """Make ``rows`` the whole content of the ``touched`` partitions of ``table``.
 
     A partition overwrite only replaces partitions that still have rows; those
@@ -98,5 +98,5 @@ def upsert_by_key(
     touched = [r[0] for r in old_versions.union(updates.select(partition_column)).distinct().collect()]
     if index:
         add_to_index(index, updates, key, partition_column)
-    kept = _in_partitions(stored, partition_column, touched).join(keys, key, "left_anti").select(*stored.columns)
-    _overwrite_from_stage(kept.unionByName(updates.select(*stored.columns)), table, touched, partition_column)
+    kept = in_partitions(stored, partition_column, touched).join(keys, key, "left_anti").select(*stored.columns)
+    overwrite_from_stage(kept.unionByName(updates.select(*stored.columns)), table, touched, partition_column)

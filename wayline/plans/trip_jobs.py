@@ -16,6 +16,7 @@ from wayline.operators.caps import smallest_rows
 from wayline.operators.checks import CheckFailed, compare_metrics, raise_if_failed, relative_close
 from wayline.operators.diff import bag_diff
 from wayline.operators.digests import bucket_digests, diff_by_digest
+from wayline.operators.history import take_in_delivery
 from wayline.operators.key_index import build_key_index
 from wayline.operators.matching import rows_with_values
 from wayline.operators.merge import replace_whole_partitions, upsert_by_key
@@ -251,6 +252,15 @@ def resend_diff(trips: DataFrame, resend: DataFrame) -> DataFrame:
     return bag_diff(left.select(*TRIP_COLUMNS), resend.select(*TRIP_COLUMNS))
 
 
+def trip_history(trips: DataFrame, resend: DataFrame, table: str, deliveries: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Keep every version of every trip: the first delivery, then the redelivery of whole pickup dates.
+
+    ``deliveries`` are taken in one after the other; a repeated last one changes nothing."""
+    for delivery in deliveries:
+        take_in_delivery(table, _dated(trips if delivery == 1 else resend), delivery, "pickup_date")
+    return trips.sparkSession.table(table).select(*TRIP_COLUMNS, "valid_from", "valid_to")
+
+
 def correction_diff(resend: DataFrame, before_table: str, trips_table: str, digests_table: str) -> DataFrame:
     """Merge a redelivery into the stored trips by trip_id and list the rows that changed.
 

@@ -196,3 +196,13 @@ WITH w AS (
 SELECT n.week, count(*) AS "values", count(b.week) AS seen_before
 FROM w n LEFT JOIN w b ON b.week = n.week - 7 AND b.pickup_zip = n.pickup_zip GROUP BY 1
 """
+
+TRIP_HISTORY_SQL = f"""
+WITH v AS (
+    SELECT {TRIP_COLS}, min(delivery) AS valid_from, max(delivery) AS latest
+    FROM (SELECT *, 1 AS delivery FROM taxi_trips UNION ALL SELECT *, 2 FROM trip_resend) GROUP BY ALL
+)
+SELECT {TRIP_COLS}, valid_from,
+       CASE WHEN latest = 1 AND CAST(tpep_pickup_datetime AS DATE) IN ({RESENT_DATES_SQL}) THEN 2 END AS valid_to
+FROM v
+"""

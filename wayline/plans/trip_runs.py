@@ -222,3 +222,9 @@ def trip_weekly_zip_overlap(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{fresh_database(spark, 'trips')}.daily_zips"
     overwrite_table(sketches.daily_sets(dated, "pickup_date", "pickup_zip"), table)
     return sketches.weekly_overlap(spark.table(table), "pickup_date")
+
+
+def trip_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every trip across the first delivery and the redelivery, to report figures as they stood before and after."""
+    table = f"{fresh_database(spark, 'trips')}.trip_history"
+    return trip_jobs.trip_history(_trips(spark, folder), _resend(spark, folder), table)
