@@ -117,7 +117,9 @@ SELECT landing_file, original_file, rows FROM ranked WHERE landing_file <> origi
 """
 
 DEPARTURE_DELAY_QUANTILES_BY_ORIGIN_SQL = """
-WITH d AS (SELECT Origin, TRY_CAST(DepDelay AS INTEGER) AS v FROM flight_records),
+WITH d AS (
+  SELECT Origin, CASE WHEN regexp_full_match(DepDelay, '[+-]?[0-9]+') THEN TRY_CAST(DepDelay AS INTEGER) END AS v FROM flight_records
+),
 r AS (
   SELECT Origin, v, row_number() OVER (PARTITION BY Origin ORDER BY v) AS rk,
          count(*) OVER (PARTITION BY Origin) AS n

@@ -131,9 +131,7 @@ def departure_delay_quantiles_by_origin(spark: SparkSession, folder: str) -> Dat
     """Per origin airport: flights with a numeric departure delay, and the
     exact median and 90th percentile of those delays in minutes.  ``NA``,
     NULL and other non-numeric texts are left out."""
-    flights = _flights(spark, folder).select(
-        "Origin", F.expr("try_cast(DepDelay AS INT)").alias("dep_delay")
-    )
+    flights = _flights(spark, folder).select("Origin", whole_number("DepDelay").alias("dep_delay"))
     quantiles = aggregates.exact_quantiles_by_group(
         flights, ["Origin"], "dep_delay", {"median_dep_delay": 0.5, "p90_dep_delay": 0.9}
     )
