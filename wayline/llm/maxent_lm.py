@@ -3,9 +3,11 @@
 The probability of a token is that of its class given the context, times that of
 the token within its class. Classes come from a hash of a word's ending. A softmax
 over features of the context (the previous word, hashed; its class with the class
-before it; the class before it alone, a skip feature) gives the class; counts over
-all training documents give the token within its class, each class keeping a share
-for words never seen. The text ends with a token of its own.
+before it; the class before it alone, a skip feature) gives the class. A second
+softmax (``slot_softmax``) splits the words of a class into slots by the previous
+word and the one before it. Counts over all training documents give the token within
+its slot, each slot keeping a share for words never seen. The text ends with a token
+of its own.
 
 Word counts grow with the corpus and never leave Spark's tables. Only the counts
 of a fixed number of frequent words go to every task; all other words of a text
@@ -23,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.llm.slot_softmax import SLOTS, SlotSoftmax, count_slots, learn_slots, neighbours
 from wayline.llm.stored import stored
 from wayline.llm.word_arrays import ending_hashes, words
 
@@ -37,6 +40,7 @@ FREQUENT = 1 << 17
 #: Count added to every word, and to one unseen word.
 ADDED = 0.1
 _END_HASH = np.uint64(0x5851F42D4C957F2D)
+_SLOT_SHIFT = 40
 _HELD = 1 << 22
 _FEATURES = (_BEFORE * BUCKETS, _BEFORE * _BEFORE, _BEFORE)
 
@@ -154,6 +158,21 @@ def _train(contexts: DataFrame, updates: int) -> list[np.ndarray]:
     return best
 
 
+def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            if batch.num_rows:
+                hashes, classes, _, offsets = _tokens(batch.column(0).cast(pa.binary()).to_pylist())
+                inner = classes != _END
+                yield tuple(part[inner] for part in (classes, _slots(hashes), *neighbours(hashes, offsets)))
+
+    return count_slots(tokens())
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(_SLOT_SHIFT)).astype(np.int64) % SLOTS
+
+
 def _frequent(counts: DataFrame) -> DataFrame:
     """The most frequent words, at most FREQUENT of them: all with counts from some bound on."""
     level = F.floor(F.log2("n") * 16)
@@ -172,7 +191,8 @@ class MaxentModel:
 
     counts: DataFrame  # word, n
     classes: np.ndarray  # log10 probability by context and class
-    within: np.ndarray  # log10 of the total count of each class, with ADDED for its words and an unseen one
+    slots: SlotSoftmax  # probability of a slot within its class
+    within: np.ndarray  # log10 of the total count by class and slot, with ADDED for its words and an unseen one
     frequent: tuple[np.ndarray, np.ndarray]  # words in order, and their counts
     tokens: int
     distinct: int
@@ -188,17 +208,23 @@ def learn(documents: DataFrame, text_col: str = "text", updates: int = 20) -> Ma
     weights = _train(contexts, updates)
 
     in_class = F.when(F.col("word") == int(_END_HASH), _END).otherwise(F.col("word").bitwiseAND(WORD_CLASSES - 1))
-    sizes = np.zeros((_CLASSES, 2))
-    for row in counts.groupBy(in_class.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        sizes[row["class"]] = row["n"], row["words"]
+    in_slot = F.shiftrightunsigned("word", _SLOT_SHIFT).bitwiseAND(SLOTS - 1)
+    sizes = np.zeros((_CLASSES, SLOTS, 2))
+    cells = counts.groupBy(in_class.alias("class"), in_slot.alias("slot")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
+    for row in cells.collect():
+        sizes[row["class"], row["slot"]] = row["n"], row["words"]
+    totals = sizes[..., 0] + ADDED * (sizes[..., 1] + 1)
+    totals[_END] = sizes[_END, :, 0].sum() + ADDED  # the end is the only token of its class
+    slots = learn_slots(texts.mapInArrow(_count_neighbours, "row long, place long, n long"), totals[:WORD_CLASSES])
     top = _frequent(counts).toPandas().sort_values("word")
     return MaxentModel(
         counts,
         class_log_probabilities(weights, np.arange(CONTEXTS)) / np.log(10),
-        np.log10(sizes[:, 0] + ADDED * (sizes[:, 1] + 1)),
+        slots,
+        np.log10(totals),
         (top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)),
-        int(sizes[:, 0].sum()),
-        int(sizes[:, 1].sum()),
+        int(sizes[..., 0].sum()),
+        int(sizes[..., 1].sum()),
     )
 
 
@@ -206,18 +232,21 @@ def _score(model: Broadcast) -> Callable:
     """Per text what the small tables give, and the words left to look up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes_log, within, (frequent, counts) = model.value
+        classes_log, slots, within, (frequent, counts) = model.value
         log_counts = np.log10(counts + ADDED)
         for batch in batches:
             if not batch.num_rows:
                 continue
             hashes, classes, contexts, offsets = _tokens(batch.column(1).cast(pa.binary()).to_pylist())
+            in_slot, inner = _slots(hashes), classes != _END
+            model_logs = classes_log[contexts, classes] - within[classes, in_slot]
+            last, skip = neighbours(hashes, offsets)
+            model_logs[inner] += slots.log_probabilities(classes[inner], in_slot[inner], last[inner], skip[inner])
             hashes = hashes.view(np.int64)
             at = np.searchsorted(frequent, hashes)
             at[at == len(frequent)] = 0
             known = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), dtype=bool)
             logs = np.where(known, log_counts[at], 0.0) if len(frequent) else np.zeros(len(hashes))
-            model_logs = classes_log[contexts, classes] - within[classes]
             starts = offsets[:-1]
             # each word once a text, so one that a long text repeats is no hot key
             text = np.repeat(np.arange(len(starts)), np.diff(offsets))[~known]
@@ -250,7 +279,7 @@ def score(documents: DataFrame, model: MaxentModel, id_col: str = "doc_id", text
     and ``score``. A missing text is an empty one, which consists of its end.
     Repeated rows and rows without an id are scored like any other.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.classes, model.within, model.frequent))
+    shared = documents.sparkSession.sparkContext.broadcast((model.classes, model.slots, model.within, model.frequent))
     rows = documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     parts = rows.mapInArrow(
         _score(shared), "id long, n_tokens long, n_known long, log_counts double, log_classes double, word array<long>, times array<long>"
