@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wayline.layout import TRIP_COLUMNS
 from wayline.operators import aggregates, diff, profiles, sketches, trip_flows
 from wayline.operators.checks import raise_if_failed
+from wayline.operators.fares import expected_fares
 from wayline.operators.tables import overwrite_table
 from wayline.plans import trip_jobs
 from wayline.sources.sql_text import run_sql_over_frames
@@ -228,3 +229,8 @@ def trip_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every trip across the first delivery and the redelivery, to report figures as they stood before and after."""
     table = f"{fresh_database(spark, 'trips')}.trip_history"
     return trip_jobs.trip_history(_trips(spark, folder), _resend(spark, folder), table)
+
+
+def trip_fare_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """What each trip usually costs, to fill in missing fares and find mischarged trips."""
+    return expected_fares(_trips(spark, folder))
