@@ -62,9 +62,17 @@ def bag_diff(left: DataFrame, right: DataFrame, columns: list[str] | None = None
 
 def duplicate_rows(df: DataFrame, columns: list[str], alias: str = "copies") -> DataFrame:
     """Distinct rows (over ``columns``) occurring at least twice, with their
-    number of occurrences."""
+    number of occurrences.
+
+    A count per row hash first tells which rows can have copies, so only their
+    hashes are held in memory; those rows alone are then grouped whole, which
+    keeps different rows with the same hash apart."""
+    hashed = df.withColumn("_row_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_row_hash")
+    # the few repeated hashes are the side to hash; the whole rows stream past, unsorted
+    candidates = hashed.join(repeated.hint("shuffle_hash"), "_row_hash", "left_semi")
     return (
-        _group_exact(df, columns, F.count(F.lit(1)).alias(alias))
+        _group_exact(candidates, columns, F.count(F.lit(1)).alias(alias))
         .where(F.col(alias) >= 2)
     )
 
