@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_bag
+from tests.flight_rows import SCHEMA_DDL, flight
 from wayline.plans.flight_reference_sql import FLIGHT_DAILY_CLOSE_SQL
 from wayline.sources import read_source_table
-from wayline.streaming.daily_close import DailyClose, start_daily_close
+from wayline.streaming.daily_close import DailyClose, _distinct_flights, start_daily_close
 from wayline.workspace import fresh_database, new_folder
 
 
@@ -40,3 +41,11 @@ def test_batches_restarts_and_a_repeated_batch(spark, odd_dir, monkeypatch):
 def test_a_checkpoint_is_required(spark, odd_dir):
     with pytest.raises(ValueError, match="checkpoint"):
         start_daily_close(read_source_table(spark, odd_dir, "flight_records"), DailyClose("x"), "")
+
+
+def test_equal_flights_count_once(spark):
+    numbers = [(1, 0), (1, 0), (1, 0), (2, 1), (2, 1), (3, 1), (4, None), (4, None)]
+    rows = spark.createDataFrame([flight(FlightNum=n, Cancelled=c) for n, c in numbers], SCHEMA_DDL)
+    figures = _distinct_flights(rows.withColumn("flight_date", F.lit("2024-05-06").cast("date")))
+    assert [tuple(r)[1:] for r in figures.collect()] == [(4, 2)]
+    assert "Join LeftSemi" in figures._jdf.queryExecution().optimizedPlan().toString()

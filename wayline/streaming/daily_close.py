@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.dates import flight_date
 from wayline.layout import FLIGHT_COLUMNS
+from wayline.operators.diff import duplicate_rows
 from wayline.operators.merge import drop_partition
 from wayline.operators.tables import overwrite_table, replace_partitions, table_exists
 
@@ -72,7 +73,7 @@ class DailyClose:
         late = F.datediff(F.to_date("landed_at"), "flight_date") > self.grace_days
         replace_partitions(dated.where(late).drop("flight_date").withColumn("batch", F.lit(batch_id).cast("bigint")), self.late)
 
-        done = spark.table(self.published).select("flight_date")
+        done = F.broadcast(spark.table(self.published).select("flight_date"))  # one row a date
         slot = F.concat_ws("_", F.col("flight_date").cast("string"), F.lit(str(batch_id)))
         in_time = dated.where(~late).join(done, "flight_date", "left_anti").withColumn("slot", slot)
         replace_partitions(in_time.hint("rebalance", "slot"), self.open)
@@ -86,10 +87,7 @@ class DailyClose:
         slots = [r["slot"] for r in closed.select("slot").distinct().collect()]
         if slots:
             flights = closed.where(F.col("slot").isin(slots)).join(done, "flight_date", "left_anti")
-            figures = flights.select("flight_date", *FLIGHT_COLUMNS).distinct().groupBy("flight_date").agg(
-                F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Cancelled") == 1).alias("cancelled")
-            )
-            replace_partitions(figures.coalesce(1), self.published)
+            replace_partitions(_distinct_flights(flights).coalesce(1), self.published)
         for name in slots:
             drop_partition(spark, self.open, "slot", name)
 
@@ -102,6 +100,16 @@ class DailyClose:
         return spark.table(self.published).join(late, "flight_date", "full").select("flight_date", *counts)
 
 
+def _distinct_flights(flights: DataFrame) -> DataFrame:
+    """Flights and cancellations per flight date, equal rows counted once: all rows, less the further copies of repeated ones."""
+    columns = ["flight_date", *FLIGHT_COLUMNS]
+    rows = flights.select("flight_date", "Cancelled", F.lit(1).cast("bigint").alias("_n"))
+    further = duplicate_rows(flights.select(*columns), columns, "_copies").select("flight_date", "Cancelled", 1 - F.col("_copies"))
+    return rows.groupBy("flight_date", "Cancelled").agg(F.sum("_n").alias("_n")).union(further).groupBy("flight_date").agg(
+        F.sum("_n").alias("flights"), F.sum(F.when(F.col("Cancelled") == 1, F.col("_n")).otherwise(0)).alias("cancelled")
+    )
+
+
 def start_daily_close(flights: DataFrame, close: DailyClose, checkpoint_location: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the tables of ``close`` up to date with a stream of flights that have ``landed_at``."""
     if not checkpoint_location:
