@@ -60,6 +60,20 @@ def test_replayed_files_need_the_same_bag(spark):
     assert got == {("f2.csv", "f1.csv", 3), ("f0.csv", "f1.csv", 3)}
 
 
+def test_replayed_files_fingerprint_every_flight_once(spark):
+    t = dt.datetime(2024, 3, 1, 10, 0)
+    flights = _landed(spark, {f"f{i}.csv": (t, [flight(FlightNum=i), flight(FlightNum=-i)]) for i in range(1, 6)})
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    assert replayed_files(flights.withColumn("landing_file", counted("landing_file"))) is not None
+    assert read.value == 10  # rows are compared one by one only when the result is read
+
+
 def test_late_files(spark):
     landed = dt.datetime(2024, 3, 20, 8, 0)
     files = {

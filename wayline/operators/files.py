@@ -120,7 +120,10 @@ def replayed_files(flights: DataFrame, columns: tuple[str, ...] = FLIGHT_COLUMNS
     row by row, reading only the files involved."""
     cols = list(columns)
     spark = flights.sparkSession
-    per_file = file_fingerprints(flights, cols)
+    # Read twice below. Computed in place, each of the two would read every flight.
+    prints = new_folder(spark, "file-fingerprints")
+    file_fingerprints(flights, cols).write.parquet(prints)
+    per_file = spark.read.parquet(prints)
     fingerprint = ["rows"] + [f"_s{i}" for i in range(4)]
     first = per_file.groupBy(*fingerprint).agg(F.min(F.struct("landed_at", "landing_file")).alias("_first"))
     found = (
