@@ -3,6 +3,7 @@
 from tests.flight_rows import csv_line, flight, write_file
 from wayline.layout import FLIGHT_COLUMNS, flight_schema
 from wayline.plans.flight_jobs import flight_schema_check
+from wayline.sources import flight_csv
 from wayline.sources.flight_csv import inferred_flight_layout, read_flight_csv
 from wayline.functions.stamps import with_source_file
 
@@ -115,3 +116,22 @@ def test_quarantine_and_loaded_rows_add_up_to_the_folder(spark, scratch_dir):
     loaded = header_row_quarantine_load(spark, scratch_dir, "clean_probe", "quarantine_probe")
     assert [r.FlightNum for r in loaded.collect()] == [1]
     assert [r.DepTime for r in spark.table("quarantine_probe").collect()] == ["DepTime", "DepTime"]
+
+
+def test_a_stream_lists_many_files_in_a_task(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(flight_csv, "_LISTING_TASKS", 1)
+    spark.conf.unset(flight_csv._LISTING_SETTING)
+    files = 60 + spark.sparkContext.defaultParallelism
+    for n in range(files):
+        write_file(f"{scratch_dir}/landing", f"{n}.csv", [csv_line(flight(FlightNum=n))])
+    try:
+        stream = flight_csv.flight_file_stream(spark, f"{scratch_dir}/landing")
+        query = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/ckpt").start()
+        query.processAllAvailable()
+        query.stop()
+        assert query.recentProgress[0]["numInputRows"] == files
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < files
+    finally:
+        spark.conf.unset(flight_csv._LISTING_SETTING)
